@@ -632,7 +632,7 @@ def new_relationship_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     parts = [holding_flags(t, w) for w in windows]
     report = parts[0].unionByName(parts[1]).unionByName(parts[2])
     write_history(report, f"{root}/households", ["cohort_month"])
-    stored = spark.read.parquet(f"{root}/households")
+    stored = spark.read.schema(report.schema).parquet(f"{root}/households")
     months = [_lit_date(w.cohort.first_day) for w in windows]
     result = stored.where(F.col("cohort_month").isin(*months)).select(*FLAG_COLUMNS)
 

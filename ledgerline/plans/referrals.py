@@ -306,7 +306,7 @@ def friend_referral_payouts_query(spark, data_dir, as_of=DEFAULT_AS_OF, out_root
     root = _history_root(spark, data_dir, out_root)
     rows = _friend_rows(spark, t, as_of, root)
     write_history(rows, f"{root}/friend_payouts", ["as_of"])
-    stored = spark.read.parquet(f"{root}/friend_payouts").where(F.col("as_of") == _lit(as_of))
+    stored = spark.read.schema(rows.schema).parquet(f"{root}/friend_payouts").where(F.col("as_of") == _lit(as_of))
     result = stored.select(
         "customer_id", "account_id", "referrer_customer_id", "code", "product_id", "cost_center_id",
         "avg_balance", "open_date", "amount_due", "as_of",
@@ -324,7 +324,7 @@ def referrer_capped_ledger_query(spark, data_dir, as_of=DEFAULT_AS_OF, out_root=
     history = read_history(spark, f"{root}/referrer_ledger")
     ledger = capped_ledger(friends, t["customers"], history, as_of)
     write_history(ledger, f"{root}/referrer_ledger", ["as_of"])
-    stored = spark.read.parquet(f"{root}/referrer_ledger").where(F.col("as_of") == _lit(as_of))
+    stored = spark.read.schema(ledger.schema).parquet(f"{root}/referrer_ledger").where(F.col("as_of") == _lit(as_of))
     return stored.select(
         "referrer_customer_id", "code", "friends_this_month", "paid_friends", "tally", "amount_due", "as_of"
     )
