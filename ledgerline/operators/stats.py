@@ -146,7 +146,14 @@ def box_stats(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included) over pairwise
-    non-null rows, null when either column is constant; one aggregate pass."""
+    non-null rows, null when either column is constant.
+
+    Without missing values one pass of sums (x, x^2, x y) serves every pair;
+    otherwise each pair is aggregated over its own complete rows.
+    """
+    nulls = df.agg(*[F.count(F.when(F.col(c).isNull() | F.isnan(F.col(c).cast("double")), 1)).alias(c) for c in cols]).first()
+    if all(nulls[c] == 0 for c in cols):
+        return _correlations_from_sums(df, cols)
     aggs = []
     pairs = []
     for i, a in enumerate(cols):
@@ -166,6 +173,25 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.a", "_r.b", "_r.r")
 
 
+def _correlations_from_sums(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Correlations from one pass of centred co-moments (two-pass stable:
+    means first, then sums of products of deviations)."""
+    means = df.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    n = means["_n"]
+    dev = [F.col(c).cast("double") - F.lit(means[c]) for c in cols]
+    sums = df.agg(*[F.sum(dev[i] * dev[j]).alias(f"c{i}_{j}") for i in range(len(cols)) for j in range(i, len(cols))]).first()
+    out = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            lo, hi = min(i, j), max(i, j)
+            cij, cii, cjj = sums[f"c{lo}_{hi}"], sums[f"c{i}_{i}"], sums[f"c{j}_{j}"]
+            r = None
+            if n and n > 1 and cii and cjj and cii > 0 and cjj > 0:
+                r = float(cij / (cii * cjj) ** 0.5)
+            out.append((a, b, r))
+    return df.sparkSession.createDataFrame(out, "a string, b string, r double")
+
+
 def histogram(df: DataFrame, cols: list[str], bins: int = 10, by: str | None = None) -> DataFrame:
     """Equal-width bins from each column's min to max; the last bin holds the max."""
     keys = [by] if by else []

@@ -131,6 +131,27 @@ def _lit_date(d):
     return F.lit(d).cast("date")
 
 
+def with_xref_slice(t: BankTables, windows: list[CohortWindow]) -> BankTables:
+    """The tables with the typed cross-reference cut to what the cohorts read
+    (snapshots from the earliest prior month to the horizon, and credit cards
+    of any snapshot), parsed once and checkpointed: every later step reuses it
+    instead of re-parsing the workbook rows."""
+    start = min(w.prior.first_day for w in windows)
+    end = max(w.horizon for w in windows)
+    sliced = t.xref.where(
+        F.col("snapshot_date").between(_lit_date(start), _lit_date(end)) | F.col("product_code").isin(*CREDIT_CARD_CODES)
+    ).checkpoint(eager=True)
+    return BankTables(
+        products=t.products,
+        customers=t.customers,
+        accounts=t.accounts,
+        xref=sliced,
+        household_months=t.household_months,
+        account_months=t.account_months,
+        customer_services=t.customer_services,
+    )
+
+
 def _xref_at(xref: DataFrame, snapshot) -> DataFrame:
     """Typed cross-reference rows of one snapshot, with the account key as a long."""
     return xref.where(F.col("snapshot_date") == _lit_date(snapshot)).withColumn(
@@ -417,6 +438,8 @@ def holding_flags(t: BankTables, w: CohortWindow, cohort: DataFrame | None = Non
     checking and no core product are dropped.
     """
     cohort = cohort if cohort is not None else new_relationship_cohort(t, w)
+    # One row per new household: small, and read by four branches below.
+    cohort = cohort.checkpoint(eager=True)
     opened = cohort.select("cohort_month", "household_id", F.col("open_date").alias("_checking_open_date"))
     products = (
         product_holdings(t, w, cohort)
@@ -528,7 +551,8 @@ def reconciliation_summary(recon: DataFrame) -> DataFrame:
 
 
 def _setup(spark: SparkSession, data_dir: str, as_of, n: int):
-    return bank_tables(spark, data_dir), cohort_window(as_of, n)
+    w = cohort_window(as_of, n)
+    return with_xref_slice(bank_tables(spark, data_dir), [w]), w
 
 
 def base_households_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
@@ -626,9 +650,9 @@ def new_relationship_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     cross-sell and penetration tables, and the store and associate files.
     Returns the stored history rows of the three cohort months.
     """
-    t = bank_tables(spark, data_dir)
     root = out_root or output_dir(spark, "new_relationships")
     windows = [cohort_window(as_of, n) for n in (3, 2, 1)]
+    t = with_xref_slice(bank_tables(spark, data_dir), windows)
     parts = [holding_flags(t, w) for w in windows]
     report = parts[0].unionByName(parts[1]).unionByName(parts[2])
     write_history(report, f"{root}/households", ["cohort_month"])
