@@ -107,3 +107,60 @@ def stable_hash01(*cols, seed: int = 42) -> Column:
     partitioning and row order. xxhash64 is Spark's built-in 64-bit hash."""
     h = F.xxhash64(F.lit(seed), *[col(c) for c in cols])
     return (F.pmod(h, F.lit(1 << 52)).cast("double")) / float(1 << 52)
+
+
+def month_bounds(day) -> tuple[Column, Column]:
+    """First and last day of the month of ``day``."""
+    return F.trunc(col(day), "month"), F.last_day(col(day))
+
+
+def add_days(day, n: int) -> Column:
+    return F.date_add(col(day), n)
+
+
+def days_between(later, earlier) -> Column:
+    return F.datediff(col(later), col(earlier))
+
+
+def is_adult(birth, at, days: int = 6570) -> Column:
+    """Born at least ``days`` days before ``at`` (18 years of 365 days)."""
+    return col(birth).isNotNull() & (F.datediff(col(at), col(birth)) >= days)
+
+
+def period_label(day, n: int | None = None) -> Column:
+    """'March Month 3' with a position, else '03 Mar' (report folder names)."""
+    if n is not None:
+        return F.concat(F.date_format(col(day), "MMMM"), F.lit(f" Month {n}"))
+    return F.date_format(col(day), "MM MMM")
+
+
+def parse_timestamp(c, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Lenient timestamp parse: bad input gives null."""
+    return F.try_to_timestamp(col(c), F.lit(fmt))
+
+
+def parse_date(c, fmt: str = "yyyy-MM-dd") -> Column:
+    return F.to_date(F.try_to_timestamp(col(c), F.lit(fmt)))
+
+
+def to_number(c, type_: str = "double") -> Column:
+    """Lenient numeric cast: bad input gives null."""
+    return col(c).try_cast(type_)
+
+
+def row_total(cols: list[str]) -> Column:
+    """Sum across flag columns (nulls count as 0)."""
+    total = None
+    for c in cols:
+        term = F.coalesce(col(c), F.lit(0))
+        total = term if total is None else total + term
+    return total
+
+
+def account_status(opened, closed, horizon) -> tuple[Column, Column]:
+    """'Open' unless closed by the horizon; days open is the true span when
+    closed and the constant 90 when open."""
+    is_closed = col(closed).isNotNull() & (col(closed) <= F.lit(horizon).cast("date"))
+    status = F.when(is_closed, "Closed").otherwise("Open")
+    days = F.when(is_closed, F.datediff(col(closed), col(opened))).otherwise(F.lit(90))
+    return status, days
