@@ -131,15 +131,74 @@ def _lit_date(d):
     return F.lit(d).cast("date")
 
 
-def with_xref_slice(t: BankTables, windows: list[CohortWindow]) -> BankTables:
+@dataclass(frozen=True)
+class Cohorts:
+    """The cohort months a run reports on, as literal bounds (for scan
+    pruning) and as a calendar DataFrame with one row per cohort month."""
+
+    windows: tuple[CohortWindow, ...]
+
+    @property
+    def first(self):
+        return min(w.cohort.first_day for w in self.windows)
+
+    @property
+    def last(self):
+        return max(w.cohort.last_day for w in self.windows)
+
+    @property
+    def horizon(self):
+        return self.windows[0].horizon
+
+    @property
+    def m1_snapshot(self):
+        return self.windows[0].m1.snapshot_date
+
+    def snapshots(self, *which: str) -> list:
+        out = set()
+        for w in self.windows:
+            for name in which:
+                out.add({"c": w.cohort, "p": w.prior, "p2": w.prior2}[name].snapshot_date)
+        return sorted(out)
+
+    def calendar(self, spark: SparkSession) -> DataFrame:
+        rows = [
+            (
+                w.cohort.first_day,
+                w.cohort.last_day,
+                w.cohort.snapshot_date,
+                w.cohort.label,
+                w.prior.first_day,
+                w.prior.snapshot_date,
+                w.prior2.snapshot_date,
+                w.horizon,
+            )
+            for w in self.windows
+        ]
+        schema = (
+            "cohort_month date, c_last date, c_snap date, report_label string, "
+            "p_first date, p_snap date, p2_snap date, horizon date"
+        )
+        # One row per cohort month (at most three): a bounded broadcast side.
+        return F.broadcast(spark.createDataFrame(rows, schema))
+
+
+def cohorts_for(as_of, months=(3,)) -> Cohorts:
+    windows = tuple(cohort_window(as_of, n) for n in months)
+    if len({w.horizon for w in windows}) != 1:
+        raise ValueError("cohorts of one run share the horizon")
+    return Cohorts(windows)
+
+
+def with_xref_slice(t: BankTables, cohorts: Cohorts) -> BankTables:
     """The tables with the typed cross-reference cut to what the cohorts read
     (snapshots from the earliest prior month to the horizon, and credit cards
     of any snapshot), parsed once and checkpointed: every later step reuses it
     instead of re-parsing the workbook rows."""
-    start = min(w.prior.first_day for w in windows)
-    end = max(w.horizon for w in windows)
+    start = min(w.prior.first_day for w in cohorts.windows)
     sliced = t.xref.where(
-        F.col("snapshot_date").between(_lit_date(start), _lit_date(end)) | F.col("product_code").isin(*CREDIT_CARD_CODES)
+        F.col("snapshot_date").between(_lit_date(start), _lit_date(cohorts.horizon))
+        | F.col("product_code").isin(*CREDIT_CARD_CODES)
     ).checkpoint(eager=True)
     return BankTables(
         products=t.products,
@@ -152,53 +211,52 @@ def with_xref_slice(t: BankTables, windows: list[CohortWindow]) -> BankTables:
     )
 
 
-def _xref_at(xref: DataFrame, snapshot) -> DataFrame:
-    """Typed cross-reference rows of one snapshot, with the account key as a long."""
-    return xref.where(F.col("snapshot_date") == _lit_date(snapshot)).withColumn(
+def _xref_at(xref: DataFrame, snapshots: list) -> DataFrame:
+    """Typed cross-reference rows of some snapshots, with the account key as a long."""
+    return xref.where(F.col("snapshot_date").isin(*[_lit_date(s) for s in snapshots])).withColumn(
         "xref_account_id", F.col("account_key").try_cast("long")
     )
 
 
-def period_average_balances(account_months: DataFrame, accounts: DataFrame, start, end) -> DataFrame:
-    """Mean month-end balance per account of ``accounts`` over [start, end].
-
-    Repeated monthly rows count once. Rows are first reduced to the wanted
-    accounts (a semi-join) so only their months are shuffled.
-    """
-    months = (
-        account_months.where(
-            F.col("month_date").between(_lit_date(start), _lit_date(end)) & F.col("avg_balance").isNotNull()
+def qualifying_accounts(t: BankTables, cc: Cohorts) -> DataFrame:
+    """Consumer checking opened in a cohort month, open at its end, with its
+    primary individual or joint holders at that month's snapshot, status at
+    the horizon and mean balance from the cohort month to the horizon."""
+    spark = t.accounts.sparkSession
+    cal = cc.calendar(spark)
+    accounts = (
+        t.accounts.where(
+            F.col("product_id").isin(*CHECKING_PRODUCTS)
+            & (F.col("datasource_id") == 1)
+            & F.col("open_date").between(_lit_date(cc.first), _lit_date(cc.last))
         )
-        .select("account_id", "month_date", "avg_balance")
-        .join(accounts.select("account_id"), "account_id", "left_semi")
-        .distinct()
+        .select("account_id", "cost_center_id", "associate_id", "open_date", "closed_date")
+        .withColumn("cohort_month", F.trunc("open_date", "month"))
+        .join(cal.select("cohort_month", "c_last", "c_snap", "horizon"), "cohort_month")
+        .where(F.col("closed_date").isNull() | (F.col("closed_date") > F.col("c_last")))
     )
-    return months.groupBy("account_id").agg(F.avg("avg_balance").alias("avg_balance"))
-
-
-def qualifying_accounts(t: BankTables, w: CohortWindow) -> DataFrame:
-    """Consumer checking opened in c, open at c's end, with its primary individual
-    or joint holders at c's snapshot, status at the horizon and mean balance."""
-    c = w.cohort
-    accounts = t.accounts.where(
-        F.col("product_id").isin(*CHECKING_PRODUCTS)
-        & (F.col("datasource_id") == 1)
-        & F.col("open_date").between(_lit_date(c.first_day), _lit_date(c.last_day))
-        & (F.col("closed_date").isNull() | (F.col("closed_date") > _lit_date(c.last_day)))
-    ).select("account_id", "cost_center_id", "associate_id", "open_date", "closed_date")
     holders = (
-        _xref_at(t.xref, c.snapshot_date)
+        _xref_at(t.xref, cc.snapshots("c"))
         .where((F.col("primary_code") == "P") & F.col("role").isin(*HOLDER_ROLES))
-        .select(F.col("xref_account_id").alias("account_id"), "customer_id", "household_id")
+        .select(F.col("xref_account_id").alias("account_id"), F.col("snapshot_date").alias("c_snap"), "customer_id", "household_id")
+        .distinct()
+    )
+    months = (
+        t.account_months.where(
+            F.col("month_date").between(_lit_date(cc.first), _lit_date(cc.horizon)) & F.col("avg_balance").isNotNull()
+        )
+        .select("account_id", "month_date", "avg_balance")
+        .join(accounts.select("account_id", "cohort_month"), "account_id")
+        .where(F.col("month_date") >= F.col("cohort_month"))
         .distinct()
     )
-    balances = period_average_balances(t.account_months, accounts, c.first_day, w.horizon)
-    closed = F.col("closed_date").isNotNull() & (F.col("closed_date") <= _lit_date(w.horizon))
+    balances = months.groupBy("account_id", "cohort_month").agg(F.avg("avg_balance").alias("avg_balance"))
+    closed = F.col("closed_date").isNotNull() & (F.col("closed_date") <= F.col("horizon"))
     return (
-        accounts.join(holders, "account_id")
-        .join(balances, "account_id", "left")
+        accounts.join(holders, ["account_id", "c_snap"])
+        .join(balances, ["account_id", "cohort_month"], "left")
         .select(
-            _lit_date(c.first_day).alias("cohort_month"),
+            "cohort_month",
             "account_id",
             "customer_id",
             "household_id",
@@ -212,111 +270,133 @@ def qualifying_accounts(t: BankTables, w: CohortWindow) -> DataFrame:
     )
 
 
-def prior_relationships(t: BankTables, w: CohortWindow) -> DataFrame:
-    """Customers and households that already held consumer checking before c."""
-    c, p = w.cohort, w.prior
+def prior_relationships(t: BankTables, cc: Cohorts) -> DataFrame:
+    """Customers and households that already held consumer checking before
+    each cohort month: in the prior month's snapshot and unclosed (or closed
+    from the prior month's start to the cohort month's end), or in the cohort
+    month's snapshot as open and opened before it."""
+    cal = cc.calendar(t.accounts.sparkSession)
     checking = (
         t.accounts.where(F.col("datasource_id") == 1)
         .join(
-            t.products.where(F.col("type_id").isin(*CONSUMER_CHECKING_TYPES)).select("product_id"),
+            F.broadcast(t.products.where(F.col("type_id").isin(*CONSUMER_CHECKING_TYPES)).select("product_id")),
             "product_id",
             "left_semi",
         )
         .select("account_id", F.col("open_date").alias("account_open_date"), "closed_date")
     )
+    roles = cal.select(
+        "cohort_month",
+        "c_last",
+        "p_first",
+        F.explode(
+            F.array(
+                F.struct(F.col("p_snap").alias("snap"), F.lit("prior").alias("kind")),
+                F.struct(F.col("c_snap").alias("snap"), F.lit("cohort").alias("kind")),
+            )
+        ).alias("r"),
+    ).select("cohort_month", "c_last", "p_first", F.col("r.snap").alias("snapshot_date"), F.col("r.kind").alias("kind"))
     rows = (
-        t.xref.where(F.col("snapshot_date").isin(_lit_date(p.snapshot_date), _lit_date(c.snapshot_date)))
-        .withColumn("account_id", F.col("account_key").try_cast("long"))
+        _xref_at(t.xref, cc.snapshots("p", "c"))
+        .withColumnRenamed("xref_account_id", "account_id")
         .join(checking, "account_id")
+        .join(F.broadcast(roles), "snapshot_date")
     )
-    held_in_prior = (F.col("snapshot_date") == _lit_date(p.snapshot_date)) & (
-        F.col("closed_date").isNull() | F.col("closed_date").between(_lit_date(p.first_day), _lit_date(c.last_day))
+    held_in_prior = (F.col("kind") == "prior") & (
+        F.col("closed_date").isNull() | F.col("closed_date").between(F.col("p_first"), F.col("c_last"))
     )
     opened_before = (
-        (F.col("snapshot_date") == _lit_date(c.snapshot_date))
-        & (F.col("open_closed_code") == "O")
-        & (F.col("account_open_date") < _lit_date(c.first_day))
+        (F.col("kind") == "cohort") & (F.col("open_closed_code") == "O") & (F.col("account_open_date") < F.col("cohort_month"))
     )
     return (
         rows.where((held_in_prior | opened_before) & F.col("customer_id").isNotNull() & F.col("household_id").isNotNull())
-        .select(_lit_date(c.first_day).alias("cohort_month"), "customer_id", "household_id")
+        .select("cohort_month", "customer_id", "household_id")
         .distinct()
     )
 
 
-def base_households(t: BankTables, w: CohortWindow) -> DataFrame:
-    """Retail consumer or mixed households holding checking at c's snapshot."""
-    c = w.cohort
+def base_households(t: BankTables, cc: Cohorts) -> DataFrame:
+    """Retail consumer or mixed households holding checking at each cohort snapshot."""
+    cal = cc.calendar(t.household_months.sparkSession)
     return (
         t.household_months.where(
-            (F.col("snapshot_date") == _lit_date(c.snapshot_date))
+            F.col("snapshot_date").isin(*[_lit_date(s) for s in cc.snapshots("c")])
             & (F.lower(F.trim("line_of_business")) == "retail banking")
             & (F.col("has_checking") == 1)
             & F.lower(F.trim("household_type")).isin("consumer", "mixed")
         )
-        .select(_lit_date(c.first_day).alias("cohort_month"), "household_id")
+        .join(cal.select("cohort_month", F.col("c_snap").alias("snapshot_date")), "snapshot_date")
+        .select("cohort_month", "household_id")
         .distinct()
     )
 
 
-def role_conflicts(t: BankTables, w: CohortWindow, qualifying: DataFrame | None = None) -> DataFrame:
+def role_conflicts(t: BankTables, cc: Cohorts, qualifying: DataFrame | None = None) -> DataFrame:
     """Households whose qualifying account carries two or more of the
-    individual, trust and trustee roles at c's snapshot."""
-    c = w.cohort
-    qualifying = qualifying if qualifying is not None else qualifying_accounts(t, w)
-    keys = qualifying.select("account_id", "household_id").distinct()
+    individual, trust and trustee roles at the cohort snapshot."""
+    cal = cc.calendar(t.xref.sparkSession)
+    qualifying = qualifying if qualifying is not None else qualifying_accounts(t, cc)
+    keys = qualifying.select("cohort_month", "account_id", "household_id").distinct()
     roles = (
-        _xref_at(t.xref, c.snapshot_date)
+        _xref_at(t.xref, cc.snapshots("c"))
         .where(F.col("role").isin(*CONFLICT_ROLES))
-        .select(F.col("xref_account_id").alias("account_id"), "role")
-        .join(keys.select("account_id").distinct(), "account_id", "left_semi")
-        .groupBy("account_id")
+        .select(F.col("xref_account_id").alias("account_id"), "role", "snapshot_date")
+        .join(cal.select("cohort_month", F.col("c_snap").alias("snapshot_date")), "snapshot_date")
+        .join(keys.select("cohort_month", "account_id").distinct(), ["cohort_month", "account_id"], "left_semi")
+        .groupBy("cohort_month", "account_id")
         .agg(F.sort_array(F.collect_set("role")).alias("roles"))
         .where(F.size("roles") >= 2)
     )
-    return keys.join(roles, "account_id").select(
-        _lit_date(c.first_day).alias("cohort_month"),
-        "household_id",
-        "account_id",
-        F.array_join("roles", ", ").alias("roles"),
-    )
-
-
-def lapsed_or_active(t: BankTables, w: CohortWindow) -> DataFrame:
-    """Retail households holding checking in the month before c (active), or
-    holding it two months before and not one month before (lapsed). A missing
-    row or null flag is not 'not holding'."""
-    s1, s2 = _lit_date(w.prior.snapshot_date), _lit_date(w.prior2.snapshot_date)
+    return keys.join(roles, ["cohort_month", "account_id"]).select(
+        "cohort_month", "household_id", "account_id", F.array_join("roles", ", ").alias("roles")
+    )
+
+
+def lapsed_or_active(t: BankTables, cc: Cohorts) -> DataFrame:
+    """Retail households holding checking in the month before the cohort month
+    (active), or holding it two months before and not one month before
+    (lapsed). A missing row or null flag is not 'not holding'."""
+    cal = cc.calendar(t.household_months.sparkSession)
+    snaps = cal.select(
+        "cohort_month",
+        F.explode(
+            F.array(
+                F.struct(F.col("p_snap").alias("snap"), F.lit(1).alias("back")),
+                F.struct(F.col("p2_snap").alias("snap"), F.lit(2).alias("back")),
+            )
+        ).alias("s"),
+    ).select("cohort_month", F.col("s.snap").alias("snapshot_date"), F.col("s.back").alias("back"))
     retail = t.household_months.where(
-        F.col("snapshot_date").isin(s1, s2) & (F.lower(F.trim("line_of_business")) == "retail banking")
-    )
-    at1, at2 = F.col("snapshot_date") == s1, F.col("snapshot_date") == s2
-    flags = retail.groupBy("household_id").agg(
+        F.col("snapshot_date").isin(*[_lit_date(s) for s in cc.snapshots("p", "p2")])
+        & (F.lower(F.trim("line_of_business")) == "retail banking")
+    ).join(F.broadcast(snaps), "snapshot_date")
+    at1, at2 = F.col("back") == 1, F.col("back") == 2
+    flags = retail.groupBy("cohort_month", "household_id").agg(
         F.max(at1 & (F.col("has_checking") == 1)).alias("active"),
         F.max(at1 & (F.col("has_checking") == 0)).alias("dropped"),
         F.max(at2 & (F.col("has_checking") == 1)).alias("held_before"),
     )
     return flags.where(F.col("active") | (F.col("held_before") & F.col("dropped"))).select(
-        _lit_date(w.cohort.first_day).alias("cohort_month"),
-        "household_id",
-        F.when(F.col("active"), "active").otherwise("lapsed").alias("status"),
+        "cohort_month", "household_id", F.when(F.col("active"), "active").otherwise("lapsed").alias("status")
     )
 
 
-def new_relationship_cohort(t: BankTables, w: CohortWindow) -> DataFrame:
-    """New checking households of cohort month c, one account each."""
-    qualifying = qualifying_accounts(t, w)
-    prior = prior_relationships(t, w)
-    remaining = qualifying.join(prior.select("household_id").distinct(), "household_id", "left_anti").join(
-        prior.select("customer_id").distinct(), "customer_id", "left_anti"
-    )
-    first = Window.partitionBy("household_id").orderBy("open_date", "account_id", "customer_id")
+def new_relationship_cohort(t: BankTables, cc: Cohorts) -> DataFrame:
+    """New checking households of each cohort month, one account each."""
+    cal = cc.calendar(t.accounts.sparkSession)
+    qualifying = qualifying_accounts(t, cc)
+    prior = prior_relationships(t, cc)
+    remaining = qualifying.join(
+        prior.select("cohort_month", "household_id").distinct(), ["cohort_month", "household_id"], "left_anti"
+    ).join(prior.select("cohort_month", "customer_id").distinct(), ["cohort_month", "customer_id"], "left_anti")
+    first = Window.partitionBy("cohort_month", "household_id").orderBy("open_date", "account_id", "customer_id")
     one = remaining.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
+    keys = ["cohort_month", "household_id"]
     return (
-        one.join(base_households(t, w).select("household_id"), "household_id", "left_semi")
-        .join(role_conflicts(t, w, qualifying).select("household_id"), "household_id", "left_anti")
-        .join(lapsed_or_active(t, w).select("household_id"), "household_id", "left_anti")
-        .withColumn("report_label", F.lit(w.cohort.label))
+        one.join(base_households(t, cc), keys, "left_semi")
+        .join(role_conflicts(t, cc, qualifying).select(*keys), keys, "left_anti")
+        .join(lapsed_or_active(t, cc).select(*keys), keys, "left_anti")
+        .join(cal.select("cohort_month", "report_label"), "cohort_month")
         .select(*COHORT_COLUMNS)
     )
 
@@ -327,13 +407,13 @@ def _families(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def product_holdings(t: BankTables, w: CohortWindow, cohort: DataFrame) -> DataFrame:
-    """Deposit and loan accounts cohort customers opened in [c, horizon] and
-    still hold at the horizon, by product family."""
-    start, end = _lit_date(w.cohort.first_day), _lit_date(w.horizon)
+def product_holdings(t: BankTables, cc: Cohorts, cohort: DataFrame) -> DataFrame:
+    """Deposit and loan accounts cohort customers opened from the cohort month
+    to the horizon and still hold at the horizon, by product family."""
+    start, end = _lit_date(cc.first), _lit_date(cc.horizon)
     spark = cohort.sparkSession
     owners = (
-        _xref_at(t.xref, w.m1.snapshot_date)
+        _xref_at(t.xref, [cc.m1_snapshot])
         .where(F.col("role").isin(*HOLDER_ROLES) & F.col("customer_id").isNotNull())
         .select("customer_id")
         .distinct()
@@ -347,22 +427,18 @@ def product_holdings(t: BankTables, w: CohortWindow, cohort: DataFrame) -> DataF
         .join(F.broadcast(_families(spark)), "product_id")
         .select(F.col("primary_customer_id").alias("customer_id"), "account_id", "family", "open_date")
     )
-    held = people.join(opened, "customer_id")
-    loan_ok = (
-        t.account_months.where(
-            F.col("month_date").between(start, end)
-            & F.col("reporting_group_id").between(*CONSUMER_LOAN_GROUPS)
-        )
-        .select("account_id")
-        .distinct()
-        .withColumn("_loan_ok", F.lit(True))
-    )
-    return (
-        held.join(loan_ok, "account_id", "left")
-        .where((F.col("family") != "loan") | F.col("_loan_ok").isNotNull())
-        .select("cohort_month", "household_id", "account_id", "family", "open_date")
-        .distinct()
+    held = people.join(opened, "customer_id").where(F.col("open_date") >= F.col("cohort_month"))
+    loan_months = t.account_months.where(
+        F.col("month_date").between(start, end) & F.col("reporting_group_id").between(*CONSUMER_LOAN_GROUPS)
+    ).select("account_id", "month_date")
+    loans = (
+        held.where(F.col("family") == "loan")
+        .join(loan_months, "account_id")
+        .where(F.col("month_date") >= F.col("cohort_month"))
+        .drop("month_date")
     )
+    cols = ["cohort_month", "household_id", "account_id", "family", "open_date"]
+    return held.where(F.col("family") != "loan").select(*cols).unionByName(loans.select(*cols)).distinct()
 
 
 def _service_name(c):
@@ -372,17 +448,21 @@ def _service_name(c):
     return expr
 
 
-def service_enrolments(t: BankTables, w: CohortWindow, cohort: DataFrame) -> DataFrame:
-    """Services cohort customers enrolled in during [c, horizon], plus online
-    banking and bill service from the workbooks, by household."""
-    start, end = _lit_date(w.cohort.first_day), _lit_date(w.horizon)
+def service_enrolments(t: BankTables, cc: Cohorts, cohort: DataFrame) -> DataFrame:
+    """Services cohort customers enrolled in from the cohort month to the
+    horizon, plus online banking and bill service from the workbooks, by household."""
+    start, end = _lit_date(cc.first), _lit_date(cc.horizon)
     enrolled = (
         t.customer_services.where(F.col("service_id").isin(*SERVICE_IDS))
         .withColumn("created_on", created_date("created"))
         .where(F.col("created_on").between(start, end))
-        .select("customer_id", _service_name(F.col("service_id")).alias("service"))
+        .select("customer_id", "created_on", _service_name(F.col("service_id")).alias("service"))
+    )
+    by_customer = (
+        cohort.select("cohort_month", "household_id", "customer_id")
+        .join(enrolled, "customer_id")
+        .where(F.col("created_on") >= F.col("cohort_month"))
     )
-    by_customer = cohort.select("cohort_month", "household_id", "customer_id").join(enrolled, "customer_id")
     xref_services = t.xref.where(
         F.col("snapshot_date").between(start, end)
         & F.col("product_code").isin(*XREF_SERVICES)
@@ -390,9 +470,16 @@ def service_enrolments(t: BankTables, w: CohortWindow, cohort: DataFrame) -> Dat
         & F.col("open_date").between(start, end)
     ).select(
         "household_id",
+        "snapshot_date",
+        "open_date",
         F.when(F.col("product_code") == "QDCX", XREF_SERVICES["QDCX"]).otherwise(XREF_SERVICES["GOTO"]).alias("service"),
     )
-    by_household = cohort.select("cohort_month", "household_id").distinct().join(xref_services, "household_id")
+    by_household = (
+        cohort.select("cohort_month", "household_id")
+        .distinct()
+        .join(xref_services, "household_id")
+        .where((F.col("snapshot_date") >= F.col("cohort_month")) & (F.col("open_date") >= F.col("cohort_month")))
+    )
     return (
         by_customer.select("cohort_month", "household_id", "service")
         .unionByName(by_household.select("cohort_month", "household_id", "service"))
@@ -400,18 +487,18 @@ def service_enrolments(t: BankTables, w: CohortWindow, cohort: DataFrame) -> Dat
     )
 
 
-def card_holdings(t: BankTables, w: CohortWindow, cohort: DataFrame) -> DataFrame:
-    """Credit cards opened by cohort households (workbooks, any snapshot) and cash
-    cards last received by cohort customers, in [c, horizon]."""
-    start, end = _lit_date(w.cohort.first_day), _lit_date(w.horizon)
-    credit = (
-        t.xref.where(F.col("product_code").isin(*CREDIT_CARD_CODES) & F.col("open_date").between(start, end))
-        .select("household_id", F.col("open_date").alias("card_date"))
+def card_holdings(t: BankTables, cc: Cohorts, cohort: DataFrame) -> DataFrame:
+    """Credit cards opened by cohort households (workbooks, any snapshot) and
+    cash cards last received by cohort customers, from the cohort month to the horizon."""
+    start, end = _lit_date(cc.first), _lit_date(cc.horizon)
+    credit = t.xref.where(F.col("product_code").isin(*CREDIT_CARD_CODES) & F.col("open_date").between(start, end)).select(
+        "household_id", F.col("open_date").alias("card_date")
     )
     credit_rows = (
         cohort.select("cohort_month", "household_id")
         .distinct()
         .join(credit, "household_id")
+        .where(F.col("card_date") >= F.col("cohort_month"))
         .groupBy("cohort_month", "household_id")
         .agg(F.min("card_date").alias("card_open_date"))
         .withColumn("card_type", F.lit("credit_card"))
@@ -422,6 +509,7 @@ def card_holdings(t: BankTables, w: CohortWindow, cohort: DataFrame) -> DataFram
     cash_rows = (
         cohort.select("cohort_month", "household_id", "customer_id")
         .join(cash, "customer_id")
+        .where(F.col("card_date") >= F.col("cohort_month"))
         .groupBy("cohort_month", "household_id")
         .agg(F.min("card_date").alias("card_open_date"))
         .withColumn("card_type", F.lit("cash_card"))
@@ -430,26 +518,26 @@ def card_holdings(t: BankTables, w: CohortWindow, cohort: DataFrame) -> DataFram
     return credit_rows.select(*cols).unionByName(cash_rows.select(*cols))
 
 
-def holding_flags(t: BankTables, w: CohortWindow, cohort: DataFrame | None = None) -> DataFrame:
+def holding_flags(t: BankTables, cc: Cohorts, cohort: DataFrame | None = None) -> DataFrame:
     """Sixteen 0/1 holding flags and total services per cohort household.
 
     Holdings, services and cards become (household, flag) rows; one grouped
     conditional aggregate turns them into flag columns. Households with closed
     checking and no core product are dropped.
     """
-    cohort = cohort if cohort is not None else new_relationship_cohort(t, w)
+    cohort = cohort if cohort is not None else new_relationship_cohort(t, cc)
     # One row per new household: small, and read by four branches below.
     cohort = cohort.checkpoint(eager=True)
     opened = cohort.select("cohort_month", "household_id", F.col("open_date").alias("_checking_open_date"))
     products = (
-        product_holdings(t, w, cohort)
+        product_holdings(t, cc, cohort)
         .join(opened, ["cohort_month", "household_id"])
         .where(F.col("open_date") >= F.col("_checking_open_date"))
         .select("cohort_month", "household_id", F.col("family").alias("flag"))
     )
-    services = service_enrolments(t, w, cohort).select("cohort_month", "household_id", F.col("service").alias("flag"))
+    services = service_enrolments(t, cc, cohort).select("cohort_month", "household_id", F.col("service").alias("flag"))
     cards = (
-        card_holdings(t, w, cohort)
+        card_holdings(t, cc, cohort)
         .join(opened, ["cohort_month", "household_id"])
         .where((F.col("card_type") == "cash_card") | (F.col("card_open_date") >= F.col("_checking_open_date")))
         .select("cohort_month", "household_id", F.col("card_type").alias("flag"))
@@ -466,11 +554,7 @@ def holding_flags(t: BankTables, w: CohortWindow, cohort: DataFrame | None = Non
     )
     total = sum((F.col(f) for f in HOLDING_FLAGS[1:]), F.col(HOLDING_FLAGS[0]))
     core_any = sum((F.col(f) for f in CORE_FLAGS[1:]), F.col(CORE_FLAGS[0]))
-    return (
-        flagged.withColumn("total_services", total.cast("int"))
-        .where(core_any > 0)
-        .select(*FLAG_COLUMNS)
-    )
+    return flagged.withColumn("total_services", total.cast("int")).where(core_any > 0).select(*FLAG_COLUMNS)
 
 
 def cross_sell_ratio(flags: DataFrame, snapshot_date) -> DataFrame:
@@ -502,10 +586,9 @@ def product_penetration(flags: DataFrame) -> DataFrame:
 
 def unit_report(flags: DataFrame, report_date, store_allow: DataFrame | None = None) -> DataFrame:
     """New households and services per store (cost centre) and per associate."""
-    stores = flags.where(F.col("cost_center_id").isNotNull()).withColumn(
-        "unit", F.col("cost_center_id").cast("string")
-    )
+    stores = flags.where(F.col("cost_center_id").isNotNull()).withColumn("unit", F.col("cost_center_id").cast("string"))
     if store_allow is not None:
+        # The allow-list is a fixed list of stores.
         stores = stores.join(F.broadcast(store_allow.select(F.col("unit").cast("string")).distinct()), "unit", "left_semi")
     associates = flags.withColumn("unit", norm_code("associate_id")).where(F.col("unit").isNotNull())
 
@@ -551,86 +634,88 @@ def reconciliation_summary(recon: DataFrame) -> DataFrame:
 
 
 def _setup(spark: SparkSession, data_dir: str, as_of, n: int):
-    w = cohort_window(as_of, n)
-    return with_xref_slice(bank_tables(spark, data_dir), [w]), w
+    cc = cohorts_for(as_of, (n,))
+    return with_xref_slice(bank_tables(spark, data_dir), cc), cc
 
 
 def base_households_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, w = _setup(spark, data_dir, as_of, n)
-    return base_households(t, w)
+    t, cc = _setup(spark, data_dir, as_of, n)
+    return base_households(t, cc)
 
 
 def qualifying_checking_accounts_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, w = _setup(spark, data_dir, as_of, n)
-    return qualifying_accounts(t, w)
+    t, cc = _setup(spark, data_dir, as_of, n)
+    return qualifying_accounts(t, cc)
 
 
 def prior_checking_relationships_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, w = _setup(spark, data_dir, as_of, n)
-    return prior_relationships(t, w)
+    t, cc = _setup(spark, data_dir, as_of, n)
+    return prior_relationships(t, cc)
 
 
 def household_role_conflicts_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, w = _setup(spark, data_dir, as_of, n)
-    return role_conflicts(t, w)
+    t, cc = _setup(spark, data_dir, as_of, n)
+    return role_conflicts(t, cc)
 
 
 def lapsed_or_active_households_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, w = _setup(spark, data_dir, as_of, n)
-    return lapsed_or_active(t, w)
+    t, cc = _setup(spark, data_dir, as_of, n)
+    return lapsed_or_active(t, cc)
 
 
 def new_relationship_cohort_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, w = _setup(spark, data_dir, as_of, n)
-    return new_relationship_cohort(t, w)
+    t, cc = _setup(spark, data_dir, as_of, n)
+    return new_relationship_cohort(t, cc)
 
 
 def household_product_holdings_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, w = _setup(spark, data_dir, as_of, n)
-    return product_holdings(t, w, new_relationship_cohort(t, w))
+    t, cc = _setup(spark, data_dir, as_of, n)
+    return product_holdings(t, cc, new_relationship_cohort(t, cc))
 
 
 def household_service_enrolments_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, w = _setup(spark, data_dir, as_of, n)
-    return service_enrolments(t, w, new_relationship_cohort(t, w))
+    t, cc = _setup(spark, data_dir, as_of, n)
+    return service_enrolments(t, cc, new_relationship_cohort(t, cc))
 
 
 def household_card_holdings_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, w = _setup(spark, data_dir, as_of, n)
-    return card_holdings(t, w, new_relationship_cohort(t, w))
+    t, cc = _setup(spark, data_dir, as_of, n)
+    return card_holdings(t, cc, new_relationship_cohort(t, cc))
 
 
 def household_holding_flags_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, w = _setup(spark, data_dir, as_of, n)
-    return holding_flags(t, w)
+    t, cc = _setup(spark, data_dir, as_of, n)
+    return holding_flags(t, cc)
 
 
 def associate_cross_sell_ratio_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, w = _setup(spark, data_dir, as_of, n)
-    return cross_sell_ratio(holding_flags(t, w), w.cohort.snapshot_date)
+    t, cc = _setup(spark, data_dir, as_of, n)
+    return cross_sell_ratio(holding_flags(t, cc), cc.windows[0].cohort.snapshot_date)
 
 
 def associate_product_penetration_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, w = _setup(spark, data_dir, as_of, n)
-    return product_penetration(holding_flags(t, w))
+    t, cc = _setup(spark, data_dir, as_of, n)
+    return product_penetration(holding_flags(t, cc))
 
 
 def store_unit_report_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3, store_allow=None, out_root=None):
     """Unit report rows; also writes one tab-separated file per level under
     ``<out_root>/<yyyy>/<MM Mon>/``."""
-    t, w = _setup(spark, data_dir, as_of, n)
-    report = unit_report(holding_flags(t, w), w.cohort.snapshot_date, store_allow).persist()
+    t, cc = _setup(spark, data_dir, as_of, n)
+    snapshot = cc.windows[0].cohort.snapshot_date
+    report = unit_report(holding_flags(t, cc), snapshot, store_allow).checkpoint(eager=True)
     root = out_root or output_dir(spark, "unit_reports")
     for level in ("store", "associate"):
-        write_report_tsv(report.where(F.col("level") == level), root, w.cohort.snapshot_date, f"{level}_report")
+        write_report_tsv(report.where(F.col("level") == level), root, snapshot, f"{level}_report")
     return report
 
 
 def cohort_reconciliation_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3, out_root=None):
     """Households of the cohort against the legacy new-this-month flag; the
     summary row (counts, error rate) is written beside the report files."""
-    t, w = _setup(spark, data_dir, as_of, n)
-    actual = new_relationship_cohort(t, w)
+    t, cc = _setup(spark, data_dir, as_of, n)
+    w = cc.windows[0]
+    actual = new_relationship_cohort(t, cc)
     expected = t.household_months.where(
         (F.col("snapshot_date") == _lit_date(w.cohort.snapshot_date)) & (norm_code("new_this_month") == "Y")
     )
@@ -643,7 +728,8 @@ def cohort_reconciliation_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3, out_r
 
 
 def new_relationship_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_root=None) -> DataFrame:
-    """Flagged cohort households of M3, M2 and M1, all against the M1 horizon.
+    """Flagged cohort households of M3, M2 and M1, all against the M1 horizon,
+    computed in one plan with the cohort month as a column.
 
     Writes the household history partitioned by cohort month (a rerun
     overwrites those partitions), the M3 account history, the M3 associate
@@ -651,16 +737,15 @@ def new_relationship_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     Returns the stored history rows of the three cohort months.
     """
     root = out_root or output_dir(spark, "new_relationships")
-    windows = [cohort_window(as_of, n) for n in (3, 2, 1)]
-    t = with_xref_slice(bank_tables(spark, data_dir), windows)
-    parts = [holding_flags(t, w) for w in windows]
-    report = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    cc = cohorts_for(as_of, (3, 2, 1))
+    t = with_xref_slice(bank_tables(spark, data_dir), cc)
+    report = holding_flags(t, cc)
     write_history(report, f"{root}/households", ["cohort_month"])
     stored = spark.read.schema(report.schema).parquet(f"{root}/households")
-    months = [_lit_date(w.cohort.first_day) for w in windows]
+    months = [_lit_date(w.cohort.first_day) for w in cc.windows]
     result = stored.where(F.col("cohort_month").isin(*months)).select(*FLAG_COLUMNS)
 
-    m3 = windows[0]
+    m3 = cc.windows[0]
     m3_flags = result.where(F.col("cohort_month") == months[0])
     accounts = m3_flags.select("cohort_month", "household_id", "customer_id", "account_id", "cost_center_id", "associate_id")
     write_history(accounts, f"{root}/accounts", ["cohort_month"])
