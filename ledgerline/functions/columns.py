@@ -164,3 +164,4 @@ def account_status(opened, closed, horizon) -> tuple[Column, Column]:
     status = F.when(is_closed, "Closed").otherwise("Open")
     days = F.when(is_closed, F.datediff(col(closed), col(opened))).otherwise(F.lit(90))
     return status, days
+

@@ -17,6 +17,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark.ml.feature import Bucketizer
+
 from ..functions.columns import stable_hash01
 
 
@@ -25,6 +27,26 @@ def with_hash(df: DataFrame, seed: int = 42, cols: list[str] | None = None, name
     return df.withColumn(name, stable_hash01(*(cols or df.columns), seed=seed))
 
 
+def bucketize(df: DataFrame, cols: list[str], cuts: list[list[float]], outs: list[str]) -> DataFrame:
+    """Bucket index = number of cut values <= x, per column, by a JVM binary
+    search (MLlib ``Bucketizer``) over sorted distinct cut points. Nulls and
+    NaN get their own bucket; callers drop them."""
+    splits = [[float("-inf")] + sorted(set(float(c) for c in cs)) + [float("inf")] for cs in cuts]
+    prepared = df.select(
+        "*", *[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))).alias(f"_in_{i}") for i, c in enumerate(cols)]
+    )
+    b = Bucketizer(
+        splitsArray=splits,
+        inputCols=[f"_in_{i}" for i in range(len(cols))],
+        outputCols=outs,
+        handleInvalid="keep",
+    )
+    out = b.transform(prepared)
+    return out.drop(*[f"_in_{i}" for i in range(len(cols))]).select(
+        *[F.col(c) for c in df.columns], *[F.col(o).cast("int").alias(o) for o in outs]
+    )
+
+
 def distributed_rank(
     df: DataFrame,
     order_cols: list[str],
@@ -43,20 +65,12 @@ def distributed_rank(
     if uniform:
         bucketed = df.withColumn("_bucket", F.least(F.floor(F.col(key) * buckets), F.lit(buckets - 1)).cast("int"))
     elif parts:
-        cuts = df.groupBy(*parts).agg(
-            F.array_distinct(F.percentile_approx(F.col(key).cast("double"), [i / buckets for i in range(1, buckets)], 10 * buckets)).alias("_cuts")
-        )
-        # One row per group holding a parameter-sized array, materialised once
-        # so both uses below see the same cut points.
-        cuts = cuts.checkpoint(eager=True)
-        bucketed = df.join(F.broadcast(cuts), parts).withColumn(
-            "_bucket", F.size(F.filter("_cuts", lambda b: b <= F.col(key).cast("double")))
-        ).drop("_cuts")
+        raise ValueError("ranks within groups need a uniform order key (a hash)")
     else:
-        # At most ``buckets - 1`` cut values: they enter the plan as literals.
-        found = df.agg(F.percentile_approx(F.col(key).cast("double"), [i / buckets for i in range(1, buckets)], 10 * buckets).alias("c")).first()["c"] or []
-        cut_array = F.array(*[F.lit(float(c)) for c in sorted(set(found))]) if found else F.array().cast("array<double>")
-        bucketed = df.withColumn("_bucket", F.size(F.filter(cut_array, lambda b: b <= F.col(key).cast("double"))))
+        # At most ``buckets - 1`` cut values come back to the driver.
+        probs = [i / buckets for i in range(1, buckets)]
+        found = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10 * buckets).alias("c")).first()["c"] or []
+        bucketed = bucketize(df, [key], [found], ["_bucket"])
     counts = bucketed.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1) if parts else Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")

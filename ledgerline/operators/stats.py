@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .sampling import bucketize
+
 
 def long_values(df: DataFrame, cols: list[str], value: str = "value") -> DataFrame:
     """``(column_name, value)`` rows, one per input cell of ``cols``, as double."""
@@ -31,30 +33,48 @@ def present(c) -> F.Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-def exact_quantiles(values: DataFrame, probs: list[float], buckets: int = 1000) -> DataFrame:
-    """Exact linear-interpolation quantiles per ``column_name`` of a long
-    ``(column_name, value)`` table (nulls and NaN excluded by the caller).
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], buckets: int = 1000) -> DataFrame:
+    """Exact linear-interpolation quantiles of each column (nulls and NaN
+    ignored), as ``(column_name, p, q)``.
 
     For each wanted probability p the two order statistics around
     ``p * (n - 1)`` are located through bucket counts; only rows of the
     buckets that hold them are sorted, so no task holds a whole column.
-    Returns ``(column_name, p, q)``.
     """
     probs = list(probs)
     cuts = [i / buckets for i in range(1, buckets)]
-    bounds = values.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", cuts, 10 * buckets).alias("cuts"),
-    )
-    # Bucket = number of distinct cut values below or at x; both sides are
-    # per-column arrays of a fixed, parameter-sized length.
-    # Materialised once so that counting and ranking see the same cut points.
-    cut_table = bounds.select("column_name", "n", F.array_distinct("cuts").alias("cuts")).checkpoint(eager=True)
-    bucketed = values.join(F.broadcast(cut_table), "column_name").select(
-        "column_name",
-        "value",
-        "n",
-        F.size(F.filter("cuts", lambda b: b <= F.col("value"))).alias("bucket"),
+    # Per column at most ``buckets - 1`` cut values come back to the driver.
+    found = {
+        r["column_name"]: r
+        for r in long_values(df, cols)
+        .where(present("value"))
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("value", cuts, 10 * buckets).alias("cuts"))
+        .collect()
+    }
+    if not found:
+        return df.sparkSession.createDataFrame([], "column_name string, p double, q double")
+    present_cols = [c for c in cols if c in found]
+    outs = [f"_b{i}" for i in range(len(present_cols))]
+    wide = bucketize(df.select(*present_cols), present_cols, [found[c]["cuts"] or [] for c in present_cols], outs)
+    bucketed = (
+        wide.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(c).alias("column_name"),
+                            F.col(c).cast("double").alias("value"),
+                            F.col(o).alias("bucket"),
+                            F.lit(found[c]["n"]).alias("n"),
+                        )
+                        for c, o in zip(present_cols, outs)
+                    ]
+                )
+            ).alias("_kv")
+        )
+        .select("_kv.*")
+        .where(present("value"))
     )
     counts = bucketed.groupBy("column_name", "bucket").agg(F.count(F.lit(1)).alias("cnt"), F.first("n").alias("n"))
     running = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -94,9 +114,9 @@ def exact_quantiles(values: DataFrame, probs: list[float], buckets: int = 1000)
     )
 
 
-def quantile_columns(values: DataFrame, probs: dict[str, float], buckets: int = 1000) -> DataFrame:
+def quantile_columns(df: DataFrame, cols: list[str], probs: dict[str, float], buckets: int = 1000) -> DataFrame:
     """Exact quantiles pivoted to one column per name: ``{"q25": 0.25, ...}``."""
-    q = exact_quantiles(values, list(probs.values()), buckets)
+    q = exact_quantiles(df, cols, list(probs.values()), buckets)
     return q.groupBy("column_name").agg(
         *[F.max(F.when(F.abs(F.col("p") - p) < 1e-12, F.col("q"))).alias(name) for name, p in probs.items()]
     )
@@ -112,7 +132,7 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quarts = quantile_columns(values, {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    quarts = quantile_columns(df, cols, {"q25": 0.25, "q50": 0.5, "q75": 0.75})
     return moments.join(quarts, "column_name", "left").select(
         "column_name", "count", "mean", "sd", "min", "q25", "q50", "q75", "max"
     )
@@ -121,7 +141,7 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
 def box_stats(df: DataFrame, cols: list[str]) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, outlier counts."""
     values = long_values(df, cols).where(present("value"))
-    quarts = quantile_columns(values, {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumn(
+    quarts = quantile_columns(df, cols, {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumn(
         "iqr", F.col("q3") - F.col("q1")
     )
     # One row per column: a bounded, broadcastable side.
