@@ -73,23 +73,32 @@ def qualifying_deposits(
     """Accounts with an inbound transfer of at least ``min_amount`` posted after
     ``since`` and no later than ``days`` after opening (earlier postings count).
 
-    The filters reach the Parquet scan; min, max and distinct count are immune
-    to repeated loads, so no separate deduplication shuffle is needed.
+    The filters reach the Parquet scan. Repeated loads are removed on
+    ``txn_id`` (an even key), then deposits are pre-aggregated per account
+    and posting day before meeting the accounts, so a very busy account
+    reaches the join as at most one row per day.
     """
-    deposits = transactions.where(
-        (F.col("txn_code") == DEPOSIT_TXN_CODE)
-        & (F.col("amount") >= F.lit(min_amount))
-        & (F.col("posting_date") > F.lit(since).cast("date"))
-    ).select("txn_id", "account_id", "posting_date", "amount")
+    deposits = (
+        transactions.where(
+            (F.col("txn_code") == DEPOSIT_TXN_CODE)
+            & (F.col("amount") >= F.lit(min_amount))
+            & (F.col("posting_date") > F.lit(since).cast("date"))
+        )
+        .select("txn_id", "account_id", "posting_date", "amount")
+        .dropDuplicates(["txn_id"])
+    )
+    per_day = deposits.groupBy("account_id", "posting_date").agg(
+        F.count(F.lit(1)).alias("n"), F.max("amount").alias("max_amount")
+    )
     opened = accounts.select("account_id", "open_date")
     return (
-        deposits.join(opened, "account_id")
+        per_day.join(opened, "account_id")
         .where(F.col("posting_date") <= F.date_add("open_date", days))
         .groupBy("account_id")
         .agg(
             F.min("posting_date").alias("first_posting_date"),
-            F.max("amount").alias("max_amount"),
-            F.countDistinct("txn_id").alias("deposits"),
+            F.max("max_amount").alias("max_amount"),
+            F.sum("n").cast("long").alias("deposits"),
         )
     )
 
