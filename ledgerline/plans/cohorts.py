@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ..functions.columns import created_date, norm_code, round_half_even
-from ..session import output_dir
+from ..session import materialize, output_dir
 from ..sources.history import write_history, write_report_tsv
 from ..sources.tables import read_table
 from .calendar import CohortWindow, cohort_window
@@ -196,10 +196,12 @@ def with_xref_slice(t: BankTables, cohorts: Cohorts) -> BankTables:
     of any snapshot), parsed once and checkpointed: every later step reuses it
     instead of re-parsing the workbook rows."""
     start = min(w.prior.first_day for w in cohorts.windows)
-    sliced = t.xref.where(
-        F.col("snapshot_date").between(_lit_date(start), _lit_date(cohorts.horizon))
-        | F.col("product_code").isin(*CREDIT_CARD_CODES)
-    ).checkpoint(eager=True)
+    sliced = materialize(
+        t.xref.where(
+            F.col("snapshot_date").between(_lit_date(start), _lit_date(cohorts.horizon))
+            | F.col("product_code").isin(*CREDIT_CARD_CODES)
+        )
+    )
     return BankTables(
         products=t.products,
         customers=t.customers,
@@ -527,7 +529,7 @@ def holding_flags(t: BankTables, cc: Cohorts, cohort: DataFrame | None = None) -
     """
     cohort = cohort if cohort is not None else new_relationship_cohort(t, cc)
     # One row per new household: small, and read by four branches below.
-    cohort = cohort.checkpoint(eager=True)
+    cohort = materialize(cohort)
     opened = cohort.select("cohort_month", "household_id", F.col("open_date").alias("_checking_open_date"))
     products = (
         product_holdings(t, cc, cohort)
@@ -703,7 +705,7 @@ def store_unit_report_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3, store_all
     ``<out_root>/<yyyy>/<MM Mon>/``."""
     t, cc = _setup(spark, data_dir, as_of, n)
     snapshot = cc.windows[0].cohort.snapshot_date
-    report = unit_report(holding_flags(t, cc), snapshot, store_allow).checkpoint(eager=True)
+    report = materialize(unit_report(holding_flags(t, cc), snapshot, store_allow))
     root = out_root or output_dir(spark, "unit_reports")
     for level in ("store", "associate"):
         write_report_tsv(report.where(F.col("level") == level), root, snapshot, f"{level}_report")

@@ -71,3 +71,16 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     if not root:
         root = ensure_checkpoint_dir(spark).rstrip("/") + "/ledgerline"
     return "/".join([root.rstrip("/"), *parts])
+
+
+def materialize(df):
+    """Reliable checkpoint into the shared checkpoint folder, computing the
+    rows once: they are persisted for the checkpoint write and released
+    afterwards. Cuts lineage so a lost executor never forces a long replay."""
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
