@@ -112,3 +112,41 @@ def test_pca_matches_numpy(spark):
     vals = np.sort(np.linalg.eigvalsh(np.cov(z, rowvar=False, bias=True)))[::-1]
     assert np.allclose([r["eigenvalue"] for r in table], vals, atol=1e-8)
     assert table[-1]["cumulative_pct"] == pytest.approx(100.0)
+
+
+def test_keyword_matches_whole_words_ignoring_case(spark):
+    # Made-up posts for the test.
+    rows = [
+        (1, 10, "u1", "Lumen is here", "en"),
+        (2, 11, "u2", "#lumen rocks", "en"),
+        (3, 12, "u3", "lumen's best", "en"),
+        (4, 13, "u4", "so many lumens", "en"),
+        (5, 14, "u5", "lumen en francais", "fr"),
+    ]
+    posts_df = spark.createDataFrame(rows, "msg_offset long, post_id long, username string, post_text string, lang string")
+    got = {r["msg_offset"]: r["keywords"] for r in stream.keyword_matches(posts_df).collect()}
+    assert got == {1: ["lumen"], 2: ["lumen"], 3: ["lumen"]}
+
+
+def test_stream_scoring_equals_batch_scoring(spark):
+    import datetime as dt
+
+    from ledgerline.plans import post_models
+
+    # Made-up training texts and posts for the test.
+    corpus = spark.createDataFrame(
+        [(i, "good great day" if i % 2 else "bad awful day", i % 2) for i in range(40)], "post_id long, clean string, label int"
+    )
+    model = post_models.text_pipeline().fit(corpus)
+    out = tempfile.mkdtemp(prefix="run-")
+    t = dt.datetime(2021, 5, 3)
+    posts_rows = [(1, 100, t, None, "a", "A good day!", "en"), (2, 101, t, None, "b", "bad, awful", "en"), (3, 102, t, None, "c", "", "en")]
+    posts_df = spark.createDataFrame(posts_rows, stream.POST_SCHEMA)
+    posts_df.write.parquet(out + "/posts")
+    scored = post_models.score(model, stream.post_stream(spark, out + "/posts"))
+    stream.append_stream(scored, out + "/scores", out + "/_ck").awaitTermination()
+    streamed = sorted(tuple(r) for r in spark.read.parquet(out + "/scores").collect())
+    batch = sorted(tuple(r) for r in post_models.score(model, posts_df).collect())
+    assert streamed == batch
+    probs = {r[0]: r[3] for r in batch}
+    assert probs[1] > 0.5 > probs[2]
