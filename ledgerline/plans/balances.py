@@ -119,7 +119,7 @@ def _d(x) -> str:
     return f"DATE '{dt.date.fromisoformat(str(x)).isoformat()}'"
 
 
-# Oracle: mean month-end balances over the default range.
+# DuckDB SQL: mean month-end balances over the default range.
 MONTHLY_AVERAGE_BALANCES_SQL = f"""
 SELECT account_id, count(*) AS months,
        CAST(CAST(sum(avg_balance) AS DOUBLE) / count(*) AS DECIMAL(22,6)) AS avg_balance,
@@ -128,7 +128,7 @@ FROM (SELECT DISTINCT account_id, month_date, avg_balance FROM account_months
       WHERE month_date BETWEEN {_d(DEFAULT_BALANCE_START)} AND {_d(DEFAULT_BALANCE_END)} AND avg_balance IS NOT NULL)
 GROUP BY account_id"""
 
-# Oracle: monthly activity per account and code.
+# DuckDB SQL: monthly activity per account and code.
 TRANSACTION_MONTHLY_SUMMARY_SQL = f"""
 SELECT account_id, CAST(date_trunc('month', posting_date) AS DATE) AS month, txn_code, count(*) AS txns,
        CAST(sum(amount) AS DECIMAL(28,2)) AS total, min(amount) AS min_amount, max(amount) AS max_amount,
@@ -136,7 +136,7 @@ SELECT account_id, CAST(date_trunc('month', posting_date) AS DATE) AS month, txn
 FROM (SELECT DISTINCT ON (txn_id) * FROM transactions)
 GROUP BY 1, 2, 3"""
 
-# Oracle: accounts passing the referral deposit test.
+# DuckDB SQL: accounts passing the referral deposit test.
 QUALIFYING_DEPOSITS_SQL = f"""
 SELECT t.account_id, min(t.posting_date) AS first_posting_date, max(t.amount) AS max_amount,
        count(DISTINCT t.txn_id) AS deposits

@@ -766,7 +766,7 @@ def new_relationship_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 
 
 # ---------------------------------------------------------------------------
-# DuckDB oracles (the same tables registered as views), for as_of 2020-07-15
+# DuckDB SQL of the same queries (the tables registered as views), for as_of 2020-07-15
 # and cohort M3, mirroring the plans above step by step.
 
 
@@ -945,38 +945,38 @@ flags AS (
 
 _M3 = cohort_window(DEFAULT_AS_OF, 3)
 
-# Oracle: base households of M3.
+# DuckDB SQL: base households of M3.
 BASE_HOUSEHOLDS_SQL = cohort_sql() + " SELECT * FROM base"
-# Oracle: qualifying checking accounts of M3.
+# DuckDB SQL: qualifying checking accounts of M3.
 QUALIFYING_CHECKING_ACCOUNTS_SQL = cohort_sql() + " SELECT * FROM qualifying"
-# Oracle: prior checking holders of M3.
+# DuckDB SQL: prior checking holders of M3.
 PRIOR_CHECKING_RELATIONSHIPS_SQL = cohort_sql() + " SELECT * FROM prior"
-# Oracle: role conflicts of M3.
+# DuckDB SQL: role conflicts of M3.
 HOUSEHOLD_ROLE_CONFLICTS_SQL = cohort_sql() + " SELECT * FROM conflicts"
-# Oracle: lapsed or active households of M3.
+# DuckDB SQL: lapsed or active households of M3.
 LAPSED_OR_ACTIVE_HOUSEHOLDS_SQL = cohort_sql() + " SELECT * FROM lapsed"
-# Oracle: new-relationship households of M3.
+# DuckDB SQL: new-relationship households of M3.
 NEW_RELATIONSHIP_COHORT_SQL = cohort_sql() + " SELECT * FROM cohort"
-# Oracle: product holdings of the M3 cohort.
+# DuckDB SQL: product holdings of the M3 cohort.
 HOUSEHOLD_PRODUCT_HOLDINGS_SQL = cohort_sql() + " SELECT * FROM holdings"
-# Oracle: service enrolments of the M3 cohort.
+# DuckDB SQL: service enrolments of the M3 cohort.
 HOUSEHOLD_SERVICE_ENROLMENTS_SQL = cohort_sql() + " SELECT * FROM services"
-# Oracle: card holdings of the M3 cohort.
+# DuckDB SQL: card holdings of the M3 cohort.
 HOUSEHOLD_CARD_HOLDINGS_SQL = cohort_sql() + " SELECT cohort_month, household_id, card_type, card_open_date FROM cards"
-# Oracle: holding flags of the M3 cohort.
+# DuckDB SQL: holding flags of the M3 cohort.
 HOUSEHOLD_HOLDING_FLAGS_SQL = cohort_sql() + " SELECT * FROM flags"
-# Oracle: associate cross-sell ratios of the M3 cohort.
+# DuckDB SQL: associate cross-sell ratios of the M3 cohort.
 ASSOCIATE_CROSS_SELL_RATIO_SQL = cohort_sql() + f"""
 SELECT upper(trim(associate_id)) AS associate, count(*) AS households, CAST(sum(total_services) AS BIGINT) AS services,
        round_even(sum(total_services) / count(*), 2) AS ratio, DATE '{_M3.cohort.snapshot_date.isoformat()}' AS snapshot_date
 FROM flags GROUP BY 1"""
-# Oracle: associate product penetration of the M3 cohort.
+# DuckDB SQL: associate product penetration of the M3 cohort.
 ASSOCIATE_PRODUCT_PENETRATION_SQL = cohort_sql() + " " + " UNION ALL ".join(
     f"SELECT upper(trim(associate_id)) AS associate, '{f}' AS flag, CAST(sum({f}) AS BIGINT) AS holders, "
     f"count(*) AS households FROM flags GROUP BY 1"
     for f in HOLDING_FLAGS
 )
-# Oracle: store and associate unit report of the M3 cohort.
+# DuckDB SQL: store and associate unit report of the M3 cohort.
 STORE_UNIT_REPORT_SQL = cohort_sql() + f"""
 SELECT 'store' AS level, CAST(cost_center_id AS VARCHAR) AS unit, DATE '{_M3.cohort.snapshot_date.isoformat()}' AS report_date,
        count(*) AS households, CAST(sum(total_services) AS BIGINT) AS services
@@ -985,7 +985,7 @@ UNION ALL
 SELECT 'associate', upper(trim(associate_id)), DATE '{_M3.cohort.snapshot_date.isoformat()}', count(*),
        CAST(sum(total_services) AS BIGINT)
 FROM flags WHERE associate_id IS NOT NULL GROUP BY 2"""
-# Oracle: reconciliation of the M3 cohort against the legacy flag.
+# DuckDB SQL: reconciliation of the M3 cohort against the legacy flag.
 COHORT_RECONCILIATION_SQL = cohort_sql() + f""",
 expected AS (
   SELECT DISTINCT household_id FROM household_months
@@ -1006,5 +1006,5 @@ def new_relationship_report_sql(as_of=DEFAULT_AS_OF) -> str:
     return " UNION ALL ".join(parts)
 
 
-# Oracle: the three cohorts of the monthly report.
+# DuckDB SQL: the three cohorts of the monthly report.
 NEW_RELATIONSHIP_REPORT_SQL = new_relationship_report_sql()

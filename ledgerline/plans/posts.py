@@ -213,7 +213,7 @@ def batch_trim(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# DuckDB oracles.
+# DuckDB SQL of the same queries, used by the tests.
 
 _INGEST_SQL = """
 WITH ingested AS (
@@ -230,7 +230,7 @@ WITH ingested AS (
 )
 """
 
-# Oracle: ingested posts.
+# DuckDB SQL: ingested posts.
 POST_STREAM_INGEST_SQL = _INGEST_SQL + " SELECT * FROM ingested"
 
 _STOP = ", ".join(f"'{w}'" for w in text.REVIEW_STOP_WORDS)
@@ -253,7 +253,7 @@ cleaned AS (
 )
 """
 
-# Oracle: both cleaning variants.
+# DuckDB SQL: both cleaning variants.
 POST_TEXT_CLEANING_SQL = _CLEANED_SQL + " SELECT msg_offset, clean_all, clean_nostop FROM cleaned"
 
 _LEX = ", ".join(f"'{w}': {p}" for w, p in DEFAULT_LEXICON.items())
@@ -268,12 +268,12 @@ def _score_sql(col: str) -> str:
     return f"(CASE WHEN len({pol}) > 0 THEN list_sum({pol}) / len({pol}) ELSE 0.0 END)"
 
 
-# Oracle: weak sentiment labels.
+# DuckDB SQL: weak sentiment labels.
 POST_SENTIMENT_LABELS_SQL = _CLEANED_SQL + f"""
 SELECT msg_offset, CAST({_score_sql('clean_all')} AS DOUBLE) AS score, CAST(sign({_score_sql('clean_all')}) AS INTEGER) AS sa
 FROM cleaned"""
 
-# Oracle: crosstab of the two labelling variants with margins.
+# DuckDB SQL: crosstab of the two labelling variants with margins.
 LABELLING_VARIANT_COMPARISON_SQL = _CLEANED_SQL + f""",
 labs AS (SELECT CAST(CAST(sign({_score_sql('clean_all')}) AS INTEGER) AS VARCHAR) AS sa_all,
                 CAST(CAST(sign({_score_sql('clean_nostop')}) AS INTEGER) AS VARCHAR) AS sa_nostop FROM cleaned)
@@ -281,7 +281,7 @@ SELECT CASE WHEN grouping(sa_all) = 1 THEN 'All' ELSE sa_all END AS sa_all,
        CASE WHEN grouping(sa_nostop) = 1 THEN 'All' ELSE sa_nostop END AS sa_nostop, count(*) AS n
 FROM labs GROUP BY CUBE (sa_all, sa_nostop)"""
 
-# Oracle: profile of the ingested posts.
+# DuckDB SQL: profile of the ingested posts.
 POST_PROFILE_SQL = _INGEST_SQL + " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name,
   CAST(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct,

@@ -336,7 +336,7 @@ def referral_eligibility_report_query(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 
 # ---------------------------------------------------------------------------
-# DuckDB oracles for as_of 2020-04-15 and an empty payout history.
+# DuckDB SQL of the same queries, for as_of 2020-04-15 and an empty payout history.
 
 
 def referral_sql(as_of=DEFAULT_AS_OF) -> str:
@@ -435,13 +435,13 @@ report AS (
 """
 
 
-# Oracle: qualified referrals at the default as_of.
+# DuckDB SQL: qualified referrals at the default as_of.
 QUALIFIED_REFERRALS_SQL = referral_sql() + " SELECT * FROM referrals"
-# Oracle: pre-existing friends at the default as_of.
+# DuckDB SQL: pre-existing friends at the default as_of.
 PREEXISTING_RELATIONSHIPS_SQL = referral_sql() + " SELECT * FROM preexisting"
-# Oracle: friend payouts of a first run at the default as_of.
+# DuckDB SQL: friend payouts of a first run at the default as_of.
 FRIEND_REFERRAL_PAYOUTS_SQL = referral_sql() + " SELECT * FROM friends"
-# Oracle: referrer ledger of a first run at the default as_of.
+# DuckDB SQL: referrer ledger of a first run at the default as_of.
 REFERRER_CAPPED_LEDGER_SQL = referral_sql() + " SELECT * FROM ledger"
-# Oracle: full eligibility report at the default as_of.
+# DuckDB SQL: full eligibility report at the default as_of.
 REFERRAL_ELIGIBILITY_REPORT_SQL = referral_sql() + " SELECT * FROM report"

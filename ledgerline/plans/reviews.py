@@ -198,7 +198,7 @@ def review_rating_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB oracles.
+# DuckDB SQL of the same queries, used by the tests.
 
 _UNIQUE = "(SELECT DISTINCT ON (review_id) * FROM reviews)"
 _STOP = ", ".join(f"'{w}'" for w in text.REVIEW_STOP_WORDS)
@@ -218,7 +218,7 @@ clean AS (
 )
 """
 
-# Oracle: cleaned review text.
+# DuckDB SQL: cleaned review text.
 REVIEW_TEXT_CLEANING_SQL = _CLEAN_SQL + " SELECT review_id, clean FROM clean"
 
 _NGRAM_SQL = _CLEAN_SQL + f""",
@@ -246,22 +246,22 @@ tw AS (
 tfidf AS (SELECT review_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY review_id)) AS weight FROM tw)
 """
 
-# Oracle: pruned unigram and bigram counts.
+# DuckDB SQL: pruned unigram and bigram counts.
 REVIEW_NGRAM_COUNTS_SQL = _NGRAM_SQL + " SELECT * FROM ngrams"
-# Oracle: TF-IDF weights.
+# DuckDB SQL: TF-IDF weights.
 REVIEW_TFIDF_SQL = _NGRAM_SQL + " SELECT * FROM tfidf"
-# Oracle: top keyword per review.
+# DuckDB SQL: top keyword per review.
 REVIEW_KEYWORDS_SQL = _NGRAM_SQL + """
 SELECT review_id, arg_min(term, (-weight, term)) AS top_term, max(weight) AS top_weight, sum(weight) AS weight_sum
 FROM tfidf GROUP BY review_id"""
-# Oracle: top terms by count and by mean weight.
+# DuckDB SQL: top terms by count and by mean weight.
 REVIEW_TOP_TERMS_SQL = _NGRAM_SQL + f"""
 (SELECT 'count' AS ranking, CAST(row_number() OVER (ORDER BY value DESC, term) AS INTEGER) AS rank, term, value
 FROM (SELECT term, CAST(sum(count) AS DOUBLE) AS value FROM ngrams GROUP BY term) ORDER BY value DESC, term LIMIT {TOP_TERMS})
 UNION ALL
 (SELECT 'weight', CAST(row_number() OVER (ORDER BY value DESC, term) AS INTEGER), term, value
 FROM (SELECT term, sum(weight) / (SELECT count(*) FROM docs) AS value FROM tfidf GROUP BY term) ORDER BY value DESC, term LIMIT {TOP_TERMS})"""
-# Oracle: corpus statistics.
+# DuckDB SQL: corpus statistics.
 CORPUS_STATS_SQL = _NGRAM_SQL + """
 SELECT (SELECT count(*) FROM docs) AS documents, (SELECT CAST(sum(len(toks)) AS BIGINT) FROM docs) AS tokens,
        (SELECT count(DISTINCT t) FROM (SELECT unnest(toks) AS t FROM docs)) AS vocabulary,
@@ -271,13 +271,13 @@ SELECT (SELECT count(*) FROM docs) AS documents, (SELECT CAST(sum(len(toks)) AS
        (SELECT CAST(min(len(toks)) AS INTEGER) FROM docs) AS min_tokens,
        (SELECT CAST(max(len(toks)) AS INTEGER) FROM docs) AS max_tokens"""
 
-# Oracle: per-item review summary.
+# DuckDB SQL: per-item review summary.
 PRODUCT_REVIEW_SUMMARY_SQL = f"""
 SELECT clothing_id, count(*) AS reviews, avg(rating) AS mean_rating, avg(recommended) AS recommend_rate,
        avg(age) AS mean_age, CAST(sum(positive_feedback_count) AS BIGINT) AS feedback
 FROM {_UNIQUE} GROUP BY clothing_id"""
 
-# Oracle: class balance and category frequencies.
+# DuckDB SQL: class balance and category frequencies.
 REVIEW_CLASS_BALANCE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS n, "
     f"count(*) / (SELECT count(*) FROM {_UNIQUE}) AS share FROM {_UNIQUE} GROUP BY 2"
@@ -288,7 +288,7 @@ _BAND_CASE = " ".join(
     f"WHEN age > {lo} AND age <= {hi} THEN '({lo}, {hi}]'" for lo, hi in zip(AGE_EDGES[:-1], AGE_EDGES[1:])
 )
 
-# Oracle: age bands by recommendation.
+# DuckDB SQL: age bands by recommendation.
 REVIEW_AGE_BANDS_BY_RECOMMENDATION_SQL = f"""
 SELECT CASE {_BAND_CASE} END AS band, count(*) FILTER (WHERE recommended = 0) AS not_recommended,
        count(*) FILTER (WHERE recommended = 1) AS recommended
@@ -301,12 +301,12 @@ c AS (SELECT rating, pos, neg, sum(pos) OVER (ORDER BY rating DESC) AS cp, sum(n
              (SELECT sum(pos) FROM s) AS P, (SELECT sum(neg) FROM s) AS N FROM s)
 """
 
-# Oracle: precision-recall by rating threshold.
+# DuckDB SQL: precision-recall by rating threshold.
 REVIEW_RATING_PR_CURVE_SQL = _CURVE_SQL + """
 SELECT CAST(rating AS INTEGER) AS threshold, CASE WHEN cp + cn = 0 THEN 0.0 ELSE cp / (cp + cn) END AS precision,
        CASE WHEN P = 0 THEN 0.0 ELSE cp / P END AS recall, CAST(cp + cn AS BIGINT) AS predicted FROM c"""
 
-# Oracle: ROC points and area by rating threshold.
+# DuckDB SQL: ROC points and area by rating threshold.
 REVIEW_RATING_ROC_SQL = _CURVE_SQL + """,
 pts AS (SELECT CAST(rating AS DOUBLE) AS threshold, cn / N AS fpr, cp / P AS tpr,
                ((cn / N) - ((cn - neg) / N)) * ((cp / P) + ((cp - pos) / P)) / 2 AS area FROM c)

@@ -144,7 +144,7 @@ def account_key_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# DuckDB SQL of the typed cross-reference rows, used by the oracle queries below.
+# DuckDB SQL of the typed cross-reference rows, used by the SQL below.
 TYPED_XREF_CTE = r"""
 xref_customers AS (
   SELECT customer_number, min(customer_id) AS customer_id
@@ -183,17 +183,17 @@ xref AS (
 )
 """
 
-# Oracle: the typed rows of every workbook load.
+# DuckDB SQL: the typed rows of every workbook load.
 XREF_WORKBOOK_LOAD_SQL = "WITH " + TYPED_XREF_CTE + " SELECT * FROM xref"
 
-# Oracle: rows of the newest snapshot.
+# DuckDB SQL: rows of the newest snapshot.
 LATEST_XREF_SNAPSHOT_SQL = (
     "WITH " + TYPED_XREF_CTE + """
 SELECT file_name, sheet_no, row_no, account_key, customer_id, household_id, role, snapshot_date
 FROM xref WHERE snapshot_date = (SELECT max(snapshot_date) FROM xref)"""
 )
 
-# Oracle: 11-character account keys and their cross-reference match counts.
+# DuckDB SQL: 11-character account keys and their cross-reference match counts.
 ACCOUNT_KEY_NORMALIZATION_SQL = (
     "WITH " + TYPED_XREF_CTE + """,
 keyed AS (
