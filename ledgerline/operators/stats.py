@@ -235,14 +235,15 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 10, by: str | None = N
 
 
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Frequencies of every value of each column (as text), with shares."""
-    total = df.count()
+    """Frequencies of every value of each column (as text), with shares; one
+    scan, and the totals come from the small aggregated table."""
     long = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])).alias("_kv")
     ).select("_kv.column_name", "_kv.value")
-    return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "share", F.col("n") / F.lit(float(total))
-    )
+    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # One row per distinct value of a column: the per-column total is a small window.
+    total = F.sum("n").over(Window.partitionBy("column_name"))
+    return counts.withColumn("share", F.col("n") / total.cast("double"))
 
 
 def profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
