@@ -22,6 +22,11 @@ from pyspark.ml.feature import Bucketizer
 from ..functions.columns import stable_hash01
 
 
+# Rows one task sorts when ranking; the bucket count follows the data.
+ROWS_PER_BUCKET = 500_000
+MAX_BUCKETS = 100_000
+
+
 def with_hash(df: DataFrame, seed: int = 42, cols: list[str] | None = None, name: str = "_h") -> DataFrame:
     """Add a uniform [0, 1) number drawn from the seed and the row content."""
     return df.withColumn(name, stable_hash01(*(cols or df.columns), seed=seed))
@@ -51,15 +56,20 @@ def distributed_rank(
     df: DataFrame,
     order_cols: list[str],
     partition_cols: list[str] | None = None,
-    buckets: int = 512,
+    buckets: int | None = None,
     uniform: bool = False,
     name: str = "_rank",
 ) -> DataFrame:
     """0-based rank of each row by ``order_cols`` within ``partition_cols``.
 
     The first order column decides the bucket: directly when it is uniform on
-    [0, 1) (a hash), else through approximate quantile cut points per group.
+    [0, 1) (a hash), else through approximate quantile cut points. Every
+    bucket is sorted by one task, so the bucket count grows with the rows
+    (about ``ROWS_PER_BUCKET`` each, at least 64).
     """
+    if buckets is None:
+        n = df.count()
+        buckets = int(min(MAX_BUCKETS, max(64, math.ceil(n / ROWS_PER_BUCKET))))
     parts = list(partition_cols or [])
     key = order_cols[0]
     if uniform:

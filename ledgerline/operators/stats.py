@@ -33,15 +33,25 @@ def present(c) -> F.Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], buckets: int = 1000) -> DataFrame:
+# Rows a target bucket may hold before the bucket count grows with the data.
+ROWS_PER_BUCKET = 200_000
+MAX_BUCKETS = 100_000
+
+
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], buckets: int | None = None) -> DataFrame:
     """Exact linear-interpolation quantiles of each column (nulls and NaN
     ignored), as ``(column_name, p, q)``.
 
     For each wanted probability p the two order statistics around
     ``p * (n - 1)`` are located through bucket counts; only rows of the
-    buckets that hold them are sorted, so no task holds a whole column.
+    buckets that hold them are sorted, so no task holds a whole column. The
+    number of buckets grows with the row count (about ``ROWS_PER_BUCKET``
+    rows per bucket, at least 1,000).
     """
     probs = list(probs)
+    if buckets is None:
+        n_max = df.select(F.count(F.lit(1)).alias("n")).first()["n"] or 0
+        buckets = int(min(MAX_BUCKETS, max(1000, math.ceil(n_max / ROWS_PER_BUCKET))))
     cuts = [i / buckets for i in range(1, buckets)]
     # Per column at most ``buckets - 1`` cut values come back to the driver.
     found = {
@@ -114,7 +124,7 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], buckets:
     )
 
 
-def quantile_columns(df: DataFrame, cols: list[str], probs: dict[str, float], buckets: int = 1000) -> DataFrame:
+def quantile_columns(df: DataFrame, cols: list[str], probs: dict[str, float], buckets: int | None = None) -> DataFrame:
     """Exact quantiles pivoted to one column per name: ``{"q25": 0.25, ...}``."""
     q = exact_quantiles(df, cols, list(probs.values()), buckets)
     return q.groupBy("column_name").agg(
