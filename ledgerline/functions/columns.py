@@ -23,6 +23,10 @@ def pad_key(c, width: int = 11) -> Column:
     return F.substring(F.concat(F.lit("0" * width), s), -width, width)
 
 
+# Serial of 9999-12-31, the last day that a sheet can hold.
+LAST_EXCEL_DAY = 2958465
+
+
 def norm_code(c) -> Column:
     """Codes compared case- and padding-insensitively: trimmed, upper-cased."""
     return F.upper(F.trim(col(c)))
@@ -32,8 +36,8 @@ def excel_serial_to_date(c) -> Column:
     """Excel day serial as text ('43889' or '43889.0') -> date; anything else -> null."""
     s = F.trim(col(c))
     ok = s.rlike(r"^[0-9]+(\.0+)?$")
-    days = F.regexp_extract(s, r"^([0-9]+)", 1)
-    return F.when(ok, F.date_add(F.lit(EXCEL_EPOCH).cast("date"), days.cast("int")))
+    days = F.regexp_extract(s, r"^([0-9]+)", 1).try_cast("int")
+    return F.when(ok & (days <= LAST_EXCEL_DAY), F.date_add(F.lit(EXCEL_EPOCH).cast("date"), days))
 
 
 def whole_number(c) -> Column:

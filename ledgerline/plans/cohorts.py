@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ..functions.columns import created_date, norm_code, round_half_even
-from ..session import materialize, output_dir
-from ..sources.history import write_history, write_report_tsv
+from ..session import input_key, materialize, output_dir
+from ..sources.history import replace_periods, write_report_tsv
 from ..sources.tables import read_table
 from .calendar import CohortWindow, cohort_window
 from .xref import TYPED_XREF_CTE, typed_xref
@@ -706,7 +706,7 @@ def store_unit_report_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3, store_all
     t, cc = _setup(spark, data_dir, as_of, n)
     snapshot = cc.windows[0].cohort.snapshot_date
     report = materialize(unit_report(holding_flags(t, cc), snapshot, store_allow))
-    root = out_root or output_dir(spark, "unit_reports")
+    root = out_root or output_dir(spark, "unit_reports", input_key(data_dir))
     for level in ("store", "associate"):
         write_report_tsv(report.where(F.col("level") == level), root, snapshot, f"{level}_report")
     return report
@@ -722,7 +722,7 @@ def cohort_reconciliation_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3, out_r
         (F.col("snapshot_date") == _lit_date(w.cohort.snapshot_date)) & (norm_code("new_this_month") == "Y")
     )
     recon = reconcile(actual, expected)
-    root = out_root or output_dir(spark, "reconciliation")
+    root = out_root or output_dir(spark, "reconciliation", input_key(data_dir))
     reconciliation_summary(recon).withColumn("cohort_month", _lit_date(w.cohort.first_day)).write.mode(
         "overwrite"
     ).parquet(f"{root}/{w.cohort.first_day.isoformat()}")
@@ -738,27 +738,25 @@ def new_relationship_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     cross-sell and penetration tables, and the store and associate files.
     Returns the stored history rows of the three cohort months.
     """
-    root = out_root or output_dir(spark, "new_relationships")
+    root = out_root or output_dir(spark, "new_relationships", input_key(data_dir))
     cc = cohorts_for(as_of, (3, 2, 1))
     t = with_xref_slice(bank_tables(spark, data_dir), cc)
     report = holding_flags(t, cc)
-    write_history(report, f"{root}/households", ["cohort_month"])
+    first_days = [w.cohort.first_day for w in cc.windows]
+    replace_periods(report, f"{root}/households", "cohort_month", first_days)
     stored = spark.read.schema(report.schema).parquet(f"{root}/households")
-    months = [_lit_date(w.cohort.first_day) for w in cc.windows]
+    months = [_lit_date(day) for day in first_days]
     result = stored.where(F.col("cohort_month").isin(*months)).select(*FLAG_COLUMNS)
 
     m3 = cc.windows[0]
     m3_flags = result.where(F.col("cohort_month") == months[0])
     accounts = m3_flags.select("cohort_month", "household_id", "customer_id", "account_id", "cost_center_id", "associate_id")
-    write_history(accounts, f"{root}/accounts", ["cohort_month"])
-    write_history(
-        cross_sell_ratio(m3_flags, m3.cohort.snapshot_date).withColumn("cohort_month", months[0]),
-        f"{root}/cross_sell_ratio",
-        ["cohort_month"],
-    )
-    write_history(
-        product_penetration(m3_flags).withColumn("cohort_month", months[0]), f"{root}/product_penetration", ["cohort_month"]
-    )
+    replace_periods(accounts, f"{root}/accounts", "cohort_month", first_days[:1])
+    for name, table in (
+        ("cross_sell_ratio", cross_sell_ratio(m3_flags, m3.cohort.snapshot_date)),
+        ("product_penetration", product_penetration(m3_flags)),
+    ):
+        replace_periods(table.withColumn("cohort_month", months[0]), f"{root}/{name}", "cohort_month", first_days[:1])
     units = unit_report(m3_flags, m3.cohort.snapshot_date)
     for level in ("store", "associate"):
         write_report_tsv(units.where(F.col("level") == level), f"{root}/files", m3.cohort.snapshot_date, f"{level}_report")

@@ -3,14 +3,13 @@ the balanced training corpus, vocabulary and fixed-length id sequences."""
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import char_count, word_count
 from ..operators import sampling, stats, text
-from ..session import output_dir
+from ..session import input_key, output_dir
 from ..streaming import posts as stream
 
 SEED = 42
@@ -25,7 +24,7 @@ NEGATION_FACTOR = -0.5
 
 
 def _root(spark: SparkSession, data_dir: str, out_root: str | None) -> str:
-    return out_root or output_dir(spark, "posts", os.path.basename(data_dir.rstrip("/")))
+    return out_root or output_dir(spark, "posts", input_key(data_dir))
 
 
 def ingested_posts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -46,8 +45,9 @@ def post_keyword_tracking(spark: SparkSession, data_dir: str, keywords=("lumen",
     root = _root(spark, data_dir, out_root)
     posts_path, _ = stream.ingest(spark, data_dir, root)
     matches = stream.keyword_matches(stream.post_stream(spark, posts_path), keywords, languages)
-    path = f"{root}/keyword_matches"
-    stream.append_stream(matches, path, f"{root}/_checkpoints/keyword_matches").awaitTermination()
+    name = input_key("keyword_matches", sorted(keywords), sorted(languages))
+    path = f"{root}/{name}"
+    stream.append_stream(matches, path, f"{root}/_checkpoints/{name}").awaitTermination()
     return spark.read.parquet(path).select("msg_offset", "post_id", "username", "keywords")
 
 

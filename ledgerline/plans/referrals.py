@@ -11,15 +11,14 @@ partition, so rerunning a month pays nobody twice.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from ..functions.columns import norm_code, round_half_even
-from ..session import output_dir
-from ..sources.history import read_history, write_history, write_report_tsv
+from ..session import input_key, output_dir
+from ..sources.history import read_history, replace_periods, write_report_tsv
 from ..sources.tables import read_table
 from .balances import DEPOSIT_SINCE, qualifying_deposits
 
@@ -276,7 +275,7 @@ def _tables(spark: SparkSession, data_dir: str):
 
 
 def _history_root(spark: SparkSession, data_dir: str, out_root: str | None) -> str:
-    return out_root or output_dir(spark, "referrals", os.path.basename(data_dir.rstrip("/")))
+    return out_root or output_dir(spark, "referrals", input_key(data_dir))
 
 
 def qualified_referrals_query(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -305,7 +304,7 @@ def friend_referral_payouts_query(spark, data_dir, as_of=DEFAULT_AS_OF, out_root
     t = _tables(spark, data_dir)
     root = _history_root(spark, data_dir, out_root)
     rows = _friend_rows(spark, t, as_of, root)
-    write_history(rows, f"{root}/friend_payouts", ["as_of"])
+    replace_periods(rows, f"{root}/friend_payouts", "as_of", [_date(as_of)])
     stored = spark.read.schema(rows.schema).parquet(f"{root}/friend_payouts").where(F.col("as_of") == _lit(as_of))
     result = stored.select(
         "customer_id", "account_id", "referrer_customer_id", "code", "product_id", "cost_center_id",
@@ -323,7 +322,7 @@ def referrer_capped_ledger_query(spark, data_dir, as_of=DEFAULT_AS_OF, out_root=
     friends = friend_referral_payouts_query(spark, data_dir, as_of, root)
     history = read_history(spark, f"{root}/referrer_ledger")
     ledger = capped_ledger(friends, t["customers"], history, as_of)
-    write_history(ledger, f"{root}/referrer_ledger", ["as_of"])
+    replace_periods(ledger, f"{root}/referrer_ledger", "as_of", [_date(as_of)])
     stored = spark.read.schema(ledger.schema).parquet(f"{root}/referrer_ledger").where(F.col("as_of") == _lit(as_of))
     return stored.select(
         "referrer_customer_id", "code", "friends_this_month", "paid_friends", "tally", "amount_due", "as_of"

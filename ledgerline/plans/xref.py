@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import excel_serial_to_date, norm_code, pad_key, whole_number
-from ..session import output_dir
+from ..session import input_key, output_dir
 from ..sources.history import load_audit, write_history
 from ..sources.tables import read_table
 
@@ -103,7 +103,7 @@ def xref_workbook_load(spark: SparkSession, data_dir: str, history_path: str | N
     Returns the typed rows of this load.
     """
     typed = load_typed_xref(spark, data_dir)
-    path = history_path or output_dir(spark, "xref")
+    path = history_path or output_dir(spark, "xref", input_key(data_dir))
     write_history(typed, path, ["file_name"])
     load_audit(typed).write.mode("append").parquet(path + "_load_log")
     return typed

@@ -7,6 +7,8 @@ with no such setting gets a fresh scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import tempfile
 
@@ -73,6 +75,13 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def input_key(data_dir: str, *parameters) -> str:
+    """Folder name for what is kept of one input: two inputs, or one input with
+    other parameters, never share it, even if their folders have one name."""
+    told = json.dumps([data_dir.rstrip("/"), *parameters], default=str)
+    return f"{data_dir.rstrip('/').rsplit('/', 1)[-1]}-{hashlib.sha256(told.encode()).hexdigest()[:16]}"
+
+
 def materialize(df):
     """Reliable checkpoint into the shared checkpoint folder, computing the
     rows once: they are persisted for the checkpoint write and released

@@ -1,8 +1,8 @@
 """History tables and report files.
 
 History tables are Parquet folders partitioned by their period column. A run
-overwrites only the partitions it produces (dynamic partition overwrite), so
-rerunning a period replaces its rows instead of appending duplicates.
+overwrites the periods it stands for, so rerunning a period replaces its rows
+instead of appending duplicates, also when the rerun has no rows.
 """
 
 from __future__ import annotations
@@ -11,9 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..session import materialize
+
+
+def replace_periods(df: DataFrame, path: str, period_col: str, periods: list) -> None:
+    """Replace the given periods of the history table at ``path`` by the rows of
+    ``df``; a period without rows becomes empty. The rows are computed first,
+    as they may depend on the table's other periods."""
+    rows = materialize(df)
+    for period in periods:
+        of_period = rows.where(F.col(period_col) == F.lit(period)).drop(period_col)
+        of_period.write.mode("overwrite").parquet(f"{path}/{period_col}={period}")
+
 
 def write_history(df: DataFrame, path: str, period_cols: list[str]) -> None:
-    """Write ``df`` into the history table at ``path``, replacing only its periods."""
+    """Write ``df`` into the history table at ``path``, replacing the periods that it has rows of."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

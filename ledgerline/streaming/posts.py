@@ -71,14 +71,13 @@ def parse_posts(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return posts, rejects
 
 
-def message_stream(spark: SparkSession, folder: str, table: str = "post_messages", files_per_batch: int = 1) -> DataFrame:
-    """Raw messages landed as Parquet files named ``<table>*.parquet`` in a folder."""
-    return (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def message_stream(spark: SparkSession, folder: str, table: str = "post_messages", files_per_batch: int | None = None) -> DataFrame:
+    """Raw messages landed as Parquet files named ``<table>*.parquet`` in a folder,
+    all that have landed in one batch unless ``files_per_batch`` limits it."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, name: str | None = None):
