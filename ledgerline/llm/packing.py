@@ -38,7 +38,7 @@ class WordIds(dict):
     ``most`` entries, when the frequent words are in them.
     """
 
-    def __init__(self, tokenizer, most: int = 600_000):
+    def __init__(self, tokenizer, most: int = 300_000):
         super().__init__()
         self.tokenizer, self.most, self.stems = tokenizer, most, {}
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,7 @@ def blocks(text: str | None) -> list[bytes]:
     return [octets[at : at + BLOCK_BYTES] for at in range(0, len(octets), BLOCK_BYTES)]
 
 
-@cache
+@lru_cache(maxsize=4)
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     data = zstandard.ZstdCompressionDict(dictionary)
     return zstandard.ZstdCompressor(level=3, dict_data=data, write_content_size=False, write_dict_id=False)

@@ -120,7 +120,7 @@ def test_knapsack_finds_the_nearest_sum():
 
 def test_mix_comes_near_its_targets(docs):
     mixed = mixing.mix_sources(docs).select("row.source", "size", "source_size", "target", "copies").toPandas()
-    taken = [mixing.mix_sources(d).select("row.doc_id", "copies").toPandas().value_counts().to_dict() for d in (docs, docs.repartition(7))]
+    taken = [mixing.mix_sources(d).select("row.doc_id", "copies").fillna(-1).toPandas().value_counts().to_dict() for d in (docs, docs.repartition(7))]
     assert taken[0] == taken[1]
     assert mixed.copies.between(0, 3).all()
     for _, own in mixed.groupby("source", dropna=False):
