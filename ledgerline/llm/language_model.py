@@ -29,7 +29,7 @@ STATES = 6
 #: Kind 0 is the end of a text.
 KINDS = 256
 ROUNDS = 5
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 4_000_000
 #: Training cuts texts into pieces of so many tokens; scoring doesn't.
 PIECE_TOKENS = 128
 PIECES_AT_ONCE = 8192

@@ -3,7 +3,7 @@
 The documents of a source are counted by exact length. A source whose target
 exceeds its size is repeated whole; what remains of the target is a subset-sum
 problem over the length counts. A proportional draw from every length brings
-the remainder down to a few thousand words, and a bounded-knapsack dynamic
+the remainder down to a bounded number of words, and a bounded-knapsack dynamic
 program over the documents left closes it. Which documents of a length are
 taken follows a seeded order.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import documents, stored, words_of
 
 #: Words that the dynamic program settles; the proportional draw covers the rest.
-PROGRAM_WORDS = 8192
+PROGRAM_WORDS = 65_536
 #: Documents of one source and length that one task puts in order.
 ROWS_PER_TASK = 200_000
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerline.llm.common import documents, stored
 
@@ -67,19 +68,6 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
-_WORD_IDS: dict[int, WordIds] = {}
-
-
-def word_ids(tokenizer_json: str) -> WordIds:
-    """The worker's table for a tokenizer, kept for the tasks that follow."""
-    key = hash(tokenizer_json)
-    if key not in _WORD_IDS:
-        from tokenizers import Tokenizer
-
-        _WORD_IDS[key] = WordIds(Tokenizer.from_str(tokenizer_json))
-    return _WORD_IDS[key]
-
-
 class Packer:
     """Bounded-space best-fit packing of pieces (doc_id, start, length, doc_tokens, ids)."""
 
@@ -186,7 +174,8 @@ def pack_documents(
         tokenizer = spark.sparkContext.broadcast(file.read())
 
     def pack(batches):
-        return _pack(_document_pieces(batches, word_ids(tokenizer.value), size), size, open_sequences, 0)
+        table = WordIds(Tokenizer.from_str(tokenizer.value))  # goes with the task, so that idle workers stay small
+        return _pack(_document_pieces(batches, table, size), size, open_sequences, 0)
 
     packed = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, PIECES))
     done, rest = [packed.where("closed")], packed.where("not closed")

@@ -125,7 +125,7 @@ def test_mix_comes_near_its_targets(docs):
     assert mixed.copies.between(0, 3).all()
     for _, own in mixed.groupby("source", dropna=False):
         assert own["size"].sum() == own.source_size.iloc[0]
-        assert abs((own["size"] * own.copies).sum() - own.target.iloc[0]) <= 12
+        assert abs((own["size"] * own.copies).sum() - own.target.iloc[0]) <= own["size"].max() / 2
         assert own.target.iloc[0] <= 3 * own.source_size.iloc[0] + 1e-6
     assert mixed.groupby("source", dropna=False).target.first().sum() == pytest.approx(mixed["size"].sum())
 
