@@ -1,10 +1,10 @@
 """Seeded splits, folds, balancing and batching with exact sizes.
 
 Exact sizes need ranks, and a window with no (or a two-valued) partition key
-would pull every row into one or two tasks. ``distributed_rank`` instead cuts
-the order key into buckets, ranks rows inside each bucket, and adds the
-bucket's offset from a small table of bucket counts: every task sorts only
-its own bucket.
+would pull every row into one or two tasks. ``distributed_rank`` and
+``running_sums`` instead cut the order into ranges, work inside each range,
+and add the range's offset from a small table of range totals: every task
+sorts only its own range.
 
 Randomness is a hash of the seed and the row's content (``xxhash64``), so the
 choice depends on neither partitioning nor row order, and reruns agree.
@@ -14,17 +14,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pyspark.ml.feature import Bucketizer
-
 from ..functions.columns import stable_hash01
+from ..session import materialize
 
-
-# Rows one task sorts when ranking; the bucket count follows the data.
+# Rows one task sorts when ranking by a hash; the bucket count follows the data.
 ROWS_PER_BUCKET = 500_000
-MAX_BUCKETS = 100_000
 
 
 def with_hash(df: DataFrame, seed: int = 42, cols: list[str] | None = None, name: str = "_h") -> DataFrame:
@@ -32,23 +29,28 @@ def with_hash(df: DataFrame, seed: int = 42, cols: list[str] | None = None, name
     return df.withColumn(name, stable_hash01(*(cols or df.columns), seed=seed))
 
 
-def bucketize(df: DataFrame, cols: list[str], cuts: list[list[float]], outs: list[str]) -> DataFrame:
-    """Bucket index = number of cut values <= x, per column, by a JVM binary
-    search (MLlib ``Bucketizer``) over sorted distinct cut points. Nulls and
-    NaN get their own bucket; callers drop them."""
-    splits = [[float("-inf")] + sorted(set(float(c) for c in cs)) + [float("inf")] for cs in cuts]
-    prepared = df.select(
-        "*", *[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))).alias(f"_in_{i}") for i, c in enumerate(cols)]
-    )
-    b = Bucketizer(
-        splitsArray=splits,
-        inputCols=[f"_in_{i}" for i in range(len(cols))],
-        outputCols=outs,
-        handleInvalid="keep",
+def running_sums(df: DataFrame, order: list[Column], sum_cols: list[str], partition_cols: list[str] | None = None) -> DataFrame:
+    """Add ``cum_<c>``, the inclusive running sum of each ``c`` in ``sum_cols``
+    by ``order`` within ``partition_cols``.
+
+    Spark deals the rows into ranges of the whole order, so a large group, or
+    many rows that tie in the first key, spread over tasks. The ranges are
+    stored before their totals are taken, so that both see the same ones.
+    ``order`` should be unique within ``partition_cols``.
+    """
+    parts = list(partition_cols or [])
+    ranged = materialize(df.repartitionByRange(*[F.col(c) for c in parts], *order).withColumn("_range", F.spark_partition_id()))
+    before = Window.partitionBy(*parts).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(*parts, "_range")
+        .agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+        .select(*parts, "_range", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
     )
-    out = b.transform(prepared)
-    return out.drop(*[f"_in_{i}" for i in range(len(cols))]).select(
-        *[F.col(c) for c in df.columns], *[F.col(o).cast("int").alias(o) for o in outs]
+    within = Window.partitionBy(*parts, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select("*", *[F.sum(c).over(within).alias(f"_l_{c}") for c in sum_cols])
+    # One row per range (and group): as many as there are shuffle partitions.
+    return local.join(F.broadcast(offsets), [*parts, "_range"]).select(
+        *df.columns, *[(F.col(f"_o_{c}") + F.col(f"_l_{c}")).alias(f"cum_{c}") for c in sum_cols]
     )
 
 
@@ -56,33 +58,23 @@ def distributed_rank(
     df: DataFrame,
     order_cols: list[str],
     partition_cols: list[str] | None = None,
-    buckets: int | None = None,
     uniform: bool = False,
     name: str = "_rank",
 ) -> DataFrame:
     """0-based rank of each row by ``order_cols`` within ``partition_cols``.
 
-    The first order column decides the bucket: directly when it is uniform on
-    [0, 1) (a hash), else through approximate quantile cut points. Every
-    bucket is sorted by one task, so the bucket count grows with the rows
-    (about ``ROWS_PER_BUCKET`` each, at least 64).
+    A first order column that is uniform on [0, 1) (a hash) gives each row's
+    bucket directly, about ``ROWS_PER_BUCKET`` rows each; other orders are cut
+    into ranges.
     """
-    if buckets is None:
-        n = df.count()
-        buckets = int(min(MAX_BUCKETS, max(64, math.ceil(n / ROWS_PER_BUCKET))))
     parts = list(partition_cols or [])
-    key = order_cols[0]
-    if uniform:
-        bucketed = df.withColumn("_bucket", F.least(F.floor(F.col(key) * buckets), F.lit(buckets - 1)).cast("int"))
-    elif parts:
-        raise ValueError("ranks within groups need a uniform order key (a hash)")
-    else:
-        # At most ``buckets - 1`` cut values come back to the driver.
-        probs = [i / buckets for i in range(1, buckets)]
-        found = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10 * buckets).alias("c")).first()["c"] or []
-        bucketed = bucketize(df, [key], [found], ["_bucket"])
+    if not uniform:
+        summed = running_sums(df.withColumn("_one", F.lit(1)), [F.col(c) for c in order_cols], ["_one"], parts)
+        return summed.withColumn(name, (F.col("cum__one") - 1).cast("long")).drop("_one", "cum__one")
+    buckets = max(64, math.ceil(df.count() / ROWS_PER_BUCKET))
+    bucketed = df.withColumn("_bucket", F.least(F.floor(F.col(order_cols[0]) * buckets), F.lit(buckets - 1)).cast("int"))
     counts = bucketed.groupBy(*parts, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1) if parts else Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")
     within = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
     return (

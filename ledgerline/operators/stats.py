@@ -3,9 +3,8 @@
 All statistics are one or a few grouped aggregates over a long
 ``(column_name, value)`` view of the input, so any number of columns costs
 one scan and one small shuffle. Exact quantiles avoid gathering a column into
-one task: approximate quantiles cut the values into buckets, bucket counts
-give every bucket's rank offset, and only the few buckets holding a wanted
-rank are ranked exactly.
+one task: equal values are counted first, and running counts over ranges of
+the distinct values tell which of them hold the wanted ranks.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .sampling import bucketize
+from .sampling import running_sums
 
 
 def long_values(df: DataFrame, cols: list[str], value: str = "value") -> DataFrame:
@@ -33,100 +32,40 @@ def present(c) -> F.Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-# Rows a target bucket may hold before the bucket count grows with the data.
-ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 100_000
-
-
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], buckets: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
     """Exact linear-interpolation quantiles of each column (nulls and NaN
     ignored), as ``(column_name, p, q)``.
 
-    For each wanted probability p the two order statistics around
-    ``p * (n - 1)`` are located through bucket counts; only rows of the
-    buckets that hold them are sorted, so no task holds a whole column. The
-    number of buckets grows with the row count (about ``ROWS_PER_BUCKET``
-    rows per bucket, at least 1,000).
+    Each probability p needs the values at the two ranks around
+    ``p * (n - 1)``. A value that many rows share is one row of the counts, so
+    frequent values cost no task more than others.
     """
-    probs = list(probs)
-    if buckets is None:
-        n_max = df.select(F.count(F.lit(1)).alias("n")).first()["n"] or 0
-        buckets = int(min(MAX_BUCKETS, max(1000, math.ceil(n_max / ROWS_PER_BUCKET))))
-    cuts = [i / buckets for i in range(1, buckets)]
-    # Per column at most ``buckets - 1`` cut values come back to the driver.
-    found = {
-        r["column_name"]: r
-        for r in long_values(df, cols)
-        .where(present("value"))
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("value", cuts, 10 * buckets).alias("cuts"))
-        .collect()
-    }
-    if not found:
-        return df.sparkSession.createDataFrame([], "column_name string, p double, q double")
-    present_cols = [c for c in cols if c in found]
-    outs = [f"_b{i}" for i in range(len(present_cols))]
-    wide = bucketize(df.select(*present_cols), present_cols, [found[c]["cuts"] or [] for c in present_cols], outs)
-    bucketed = (
-        wide.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(c).alias("column_name"),
-                            F.col(c).cast("double").alias("value"),
-                            F.col(o).alias("bucket"),
-                            F.lit(found[c]["n"]).alias("n"),
-                        )
-                        for c, o in zip(present_cols, outs)
-                    ]
-                )
-            ).alias("_kv")
-        )
-        .select("_kv.*")
-        .where(present("value"))
-    )
-    counts = bucketed.groupBy("column_name", "bucket").agg(F.count(F.lit(1)).alias("cnt"), F.first("n").alias("n"))
-    running = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("offset", F.coalesce(F.sum("cnt").over(running), F.lit(0)))
-    # Ranks (0-based) needed for each probability: floor and ceil of p*(n-1).
+    counts = long_values(df, cols).where(present("value")).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    placed = running_sums(counts, [F.col("value")], ["n"], ["column_name"])
+    # One row per column and probability: a bounded, broadcastable side.
     wanted = (
-        offsets.select("column_name", "n")
-        .distinct()
-        .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-        .withColumn("pos", F.col("p") * (F.col("n") - 1))
-        .withColumn("lo_rank", F.floor("pos").cast("long"))
-        .withColumn("hi_rank", F.ceil("pos").cast("long"))
-    )
-    ranks = wanted.select("column_name", "p", F.explode(F.array("lo_rank", "hi_rank")).alias("rank")).distinct()
-    located = ranks.join(
-        offsets, ["column_name"]
-    ).where((F.col("rank") >= F.col("offset")) & (F.col("rank") < F.col("offset") + F.col("cnt")))
-    target_buckets = located.select("column_name", "bucket").distinct()
-    in_bucket = Window.partitionBy("column_name", "bucket").orderBy("value")
-    ranked = (
-        bucketed.join(target_buckets, ["column_name", "bucket"], "left_semi")
-        .withColumn("local", F.row_number().over(in_bucket) - 1)
-        .join(offsets.select("column_name", "bucket", "offset"), ["column_name", "bucket"])
-        .select("column_name", (F.col("offset") + F.col("local")).alias("rank"), "value")
+        placed.groupBy("column_name")
+        .agg(F.max("cum_n").alias("rows"))
+        .select("column_name", "rows", F.explode(F.array(*[F.lit(float(p)) for p in dict.fromkeys(probs)])).alias("p"))
+        .select("column_name", "p", (F.col("p") * (F.col("rows") - 1)).alias("pos"))
     )
-    picked = ranks.join(ranked, ["column_name", "rank"])
-    lo = picked.join(wanted.select("column_name", "p", F.col("lo_rank").alias("rank"), "pos"), ["column_name", "p", "rank"]).select(
-        "column_name", "p", "pos", F.col("rank").alias("lo_rank"), F.col("value").alias("lo_value")
-    )
-    hi = picked.join(wanted.select("column_name", "p", F.col("hi_rank").alias("rank")), ["column_name", "p", "rank"]).select(
-        "column_name", "p", F.col("value").alias("hi_value")
-    )
-    return lo.join(hi, ["column_name", "p"]).select(
-        "column_name",
-        "p",
-        (F.col("lo_value") + (F.col("pos") - F.col("lo_rank")) * (F.col("hi_value") - F.col("lo_value"))).alias("q"),
+
+    def at(rank: F.Column) -> F.Column:
+        return (rank >= F.col("cum_n") - F.col("n")) & (rank < F.col("cum_n"))
+
+    low, high = at(F.floor("pos")), at(F.ceil("pos"))
+    found = (
+        placed.join(F.broadcast(wanted), "column_name")
+        .where(low | high)
+        .groupBy("column_name", "p", "pos")
+        .agg(F.max(F.when(low, F.col("value"))).alias("lo"), F.max(F.when(high, F.col("value"))).alias("hi"))
     )
+    return found.select("column_name", "p", (F.col("lo") + (F.col("pos") - F.floor("pos")) * (F.col("hi") - F.col("lo"))).alias("q"))
 
 
-def quantile_columns(df: DataFrame, cols: list[str], probs: dict[str, float], buckets: int | None = None) -> DataFrame:
+def quantile_columns(df: DataFrame, cols: list[str], probs: dict[str, float]) -> DataFrame:
     """Exact quantiles pivoted to one column per name: ``{"q25": 0.25, ...}``."""
-    q = exact_quantiles(df, cols, list(probs.values()), buckets)
+    q = exact_quantiles(df, cols, list(probs.values()))
     return q.groupBy("column_name").agg(
         *[F.max(F.when(F.abs(F.col("p") - p) < 1e-12, F.col("q"))).alias(name) for name, p in probs.items()]
     )
@@ -277,8 +216,8 @@ def profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def kde(df: DataFrame, value: str, grid: list[float], by: str | None = None) -> DataFrame:
     """Gaussian kernel density on ``grid`` with Scott's bandwidth s * n^(-1/5).
 
-    The grid is a fixed parameter list; each row meets every grid point and
-    the densities are averaged per group (map-side partial sums).
+    Equal values are counted first, so only distinct values meet the grid
+    points, a fixed parameter list.
     """
     keys = [by] if by else ["_all"]
     x = df.select(*([by] if by else [F.lit(0).alias("_all")]), F.col(value).cast("double").alias("x")).where(present("x"))
@@ -287,10 +226,11 @@ def kde(df: DataFrame, value: str, grid: list[float], by: str | None = None) ->
     ).withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
     grid_col = F.array(*[F.lit(float(g)) for g in grid])
     # One row per group: a bounded, broadcastable side.
-    rows = x.join(F.broadcast(bw), keys)
+    rows = x.groupBy(*keys, "x").agg(F.count(F.lit(1)).alias("copies")).join(F.broadcast(bw), keys)
     z = (F.col("g") - F.col("x")) / F.col("h")
     dens = F.exp(-0.5 * z * z) / (F.col("h") * math.sqrt(2 * math.pi))
-    out = rows.select(*keys, "x", "h", F.explode(grid_col).alias("g")).groupBy(*keys, "g").agg(F.avg(dens).alias("density"))
+    met = rows.select(*keys, "x", "h", "n", "copies", F.explode(grid_col).alias("g"))
+    out = met.groupBy(*keys, "g").agg(F.sum(dens * F.col("copies") / F.col("n")).alias("density"))
     return out if by else out.drop("_all")
 
 

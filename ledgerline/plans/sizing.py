@@ -11,14 +11,14 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..functions.columns import band_label
 from ..operators import cleaning, linear, stats
 from ..operators.sampling import with_hash
-from ..session import output_dir
+from ..session import materialize, output_dir
 from ..sources.tables import read_table
 
 # Columns that describe the measuring session rather than the body.
@@ -135,12 +135,52 @@ def shirt_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shirt size band per subject from chest circumference by sex."""
     clean, _ = clean_measurements(read_table(spark, data_dir, "measurements"), keep_sex=True)
     rows = clean.where(F.col(TARGET) >= SIZING_MIN_CHEST).select("subject_id", "sex", TARGET).distinct()
-    band = (
-        F.when(F.col("sex") == 1, band_label(TARGET, MEN_BANDS))
-        .when(F.col("sex") == 2, band_label(TARGET, WOMEN_BANDS))
+    return rows.select(
+        "subject_id", F.col("sex").cast("int").alias("sex"), F.col(TARGET).cast("int").alias(TARGET), size_band(TARGET).alias("size_band")
+    )
+
+
+def shirt_size_prediction(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = SEED) -> DataFrame:
+    """Shirt size of each subject as the other body measures predict it, beside
+    the size that the measured chest gives.
+
+    The subjects are dealt into folds by a hash of their id; those of a fold
+    are predicted by a linear model of all others. A lone subject, whom no
+    other can predict, gets a chest of 0.
+    """
+    clean, kept = clean_measurements(read_table(spark, data_dir, "measurements"), keep_sex=True)
+    feats = model_features(kept)
+    rows = clean.where(F.col(TARGET) >= SIZING_MIN_CHEST).dropDuplicates(["subject_id"])
+    # Scaling doesn't change what a linear model predicts; it only keeps the sums small.
+    scaled = cleaning.standardize(rows.select("subject_id", "sex", TARGET, *feats), feats)
+    folded = with_hash(scaled, seed, ["subject_id"]).withColumn("_fold", F.floor(F.col("_h") * folds).cast("int"))
+    per_fold = linear.moments(folded, feats, TARGET, group="_fold")
+    predicted = F.lit(0.0)
+    for fold in per_fold:
+        others = [m for f, m in per_fold.items() if f != fold]
+        if others:
+            w, b = linear.fit_ridge(sum(others[1:], others[0]))
+            predicted = F.when(F.col("_fold") == fold, linear_prediction(feats, w, b)).otherwise(predicted)
+    return folded.select(
+        "subject_id",
+        F.col("sex").cast("int").alias("sex"),
+        F.col(TARGET).cast("int").alias(TARGET),
+        size_band(TARGET).alias("size_band"),
+        predicted.alias("predicted_chest"),
+    ).select("*", size_band("predicted_chest").alias("predicted_band")).withColumn("hit", F.col("predicted_band") == F.col("size_band"))
+
+
+def size_band(chest: str) -> Column:
+    """Shirt size for a chest in mm by the bands of the subject's sex."""
+    return (
+        F.when(F.col("sex") == 1, band_label(chest, MEN_BANDS))
+        .when(F.col("sex") == 2, band_label(chest, WOMEN_BANDS))
         .otherwise(F.lit("Other"))
     )
-    return rows.select("subject_id", F.col("sex").cast("int").alias("sex"), F.col(TARGET).cast("int").alias(TARGET), band.alias("size_band"))
+
+
+def linear_prediction(feats: list[str], w: np.ndarray, b: float) -> Column:
+    return sum((F.col(f) * F.lit(float(v)) for f, v in zip(feats, w)), F.lit(float(b)))
 
 
 def principal_components(m: linear.Moments) -> tuple[np.ndarray, np.ndarray]:
@@ -191,6 +231,24 @@ def measurement_pca(spark: SparkSession, data_dir: str, k: int = 10, out_path: s
     return spark.createDataFrame(rows, schema)
 
 
+def measurement_pca_scores(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Scores of every subject on the first ``k`` components, one row each.
+
+    A component's sign is free; it is chosen so that the score furthest from 0
+    is positive.
+    """
+    scaled, feats = _standardized_features(spark, data_dir)
+    _, vecs = principal_components(linear.moments(scaled, feats, None)[None])
+    k = min(k, len(feats))
+    names = [f"pc{i + 1}" for i in range(k)]
+    scores = project(scaled, feats, vecs, k, ["subject_id"])
+    ends = scores.agg(*[F.min(c).alias(f"lo_{c}") for c in names], *[F.max(c).alias(f"hi_{c}") for c in names]).first()
+    signed = [F.col(c) * (-1.0 if -ends[f"lo_{c}"] > ends[f"hi_{c}"] else 1.0) for c in names]
+    return scores.dropDuplicates(["subject_id"]).select("subject_id", F.posexplode(F.array(*signed)).alias("at", "score")).select(
+        "subject_id", (F.col("at") + 1).alias("component"), "score"
+    )
+
+
 def _coef_frame(spark, feats, w, b=None, intercept_name="intercept"):
     rows = [(f, float(v)) for f, v in zip(feats, w)]
     if b is not None:
@@ -334,14 +392,8 @@ def _r2_frame(df: DataFrame) -> float:
     return 1.0 - r["sse"] / sst if sst > 0 else float("nan")
 
 
-def sizing_regression_comparison(spark: SparkSession, data_dir: str, seed: int = SEED, folds: int = 10) -> DataFrame:
-    """Train and test R² on a seeded 75/25 hold-out and mean 10-fold R² of
-    OLS on 10 components, OLS on variance-selected features, lasso (0.1),
-    ridge (60) and a 200-tree forest."""
-    scaled, feats = sizing_input(spark, data_dir)
-    split = _holdout(scaled, seed)
-    by_split = linear.moments(split, feats, TARGET, group="_split")
-    per_fold = _fold_moments(scaled, feats, folds, seed)
+def _linear_fits(per_fold: dict, feats: list[str]) -> dict:
+    """The linear models of chest circumference by name: functions from moments to (weights, intercept)."""
     everything = None
     for m in per_fold.values():
         everything = m if everything is None else everything + m
@@ -364,12 +416,23 @@ def sizing_regression_comparison(spark: SparkSession, data_dir: str, seed: int =
         full[idx] = w
         return full, b
 
-    fits = {
+    return {
         "ols_pca10": pcs(lambda m: linear.fit_ridge(m, 0.0)),
         "ols_selected": masked,
         "lasso": lambda m: linear.fit_lasso(m, 0.1),
         "ridge": lambda m: linear.fit_ridge(m, 60.0),
     }
+
+
+def sizing_regression_comparison(spark: SparkSession, data_dir: str, seed: int = SEED, folds: int = 10) -> DataFrame:
+    """Train and test R² on a seeded 75/25 hold-out and mean 10-fold R² of
+    OLS on 10 components, OLS on variance-selected features, lasso (0.1),
+    ridge (60) and a 200-tree forest."""
+    scaled, feats = sizing_input(spark, data_dir)
+    split = _holdout(scaled, seed)
+    by_split = linear.moments(split, feats, TARGET, group="_split")
+    per_fold = _fold_moments(scaled, feats, folds, seed)
+    fits = _linear_fits(per_fold, feats)
     rows = []
     for name, fit in fits.items():
         w, b = fit(by_split["train"])
@@ -400,3 +463,42 @@ def sizing_regression_comparison(spark: SparkSession, data_dir: str, seed: int =
         ]
     )
     return spark.createDataFrame([(n, float(a), float(b), float(c)) for n, a, b, c in rows], schema)
+
+
+def chest_residual_histogram(spark: SparkSession, data_dir: str, seed: int = SEED, folds: int = 10, bins: int = 10) -> DataFrame:
+    """How the errors (actual minus predicted) of each compared regression
+    spread over the hold-out rows: ``bins`` equal bins per model, empty ones
+    included; the last bin also holds the largest error."""
+    scaled, feats = sizing_input(spark, data_dir)
+    split = _holdout(scaled, seed)
+    train = linear.moments(split, feats, TARGET, group="_split")["train"]
+    assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(split).withColumn(
+        TARGET, F.col(TARGET).cast("double")
+    )
+    forest = _forest(feats, 200, seed).fit(assembled.where(F.col("_split") == "train"))
+    predicted = {name: linear_prediction(feats, *fit(train)) for name, fit in _linear_fits(_fold_moments(scaled, feats, folds, seed), feats).items()}
+    predicted["random_forest"] = F.col("prediction")
+    residuals = materialize(
+        forest.transform(assembled.where(F.col("_split") == "test")).select(*[(F.col(TARGET) - p).alias(name) for name, p in predicted.items()])
+    )
+    ends = residuals.agg(*[F.min(c).alias(f"lo_{c}") for c in predicted], *[F.max(c).alias(f"hi_{c}") for c in predicted]).first()
+    if ends[0] is None:
+        return spark.createDataFrame([], "model string, bin int, bin_lo double, bin_hi double, n long")
+    edges = {c: np.linspace(ends[f"lo_{c}"], ends[f"hi_{c}"], bins + 1).tolist() for c in predicted}
+    binned = residuals.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("model"), sum(((F.col(c) >= e).cast("int") for e in edges[c][1:-1]), F.lit(0)).alias("bin"))
+                    for c in predicted
+                ]
+            )
+        ).alias("at")
+    )
+    counts = binned.groupBy("at.model", "at.bin").agg(F.count(F.lit(1)).alias("n"))
+    grid = [(c, i, edges[c][i], edges[c][i + 1]) for c in predicted for i in range(bins)]
+    return (
+        spark.createDataFrame(grid, "model string, bin int, bin_lo double, bin_hi double")
+        .join(counts, ["model", "bin"], "left")
+        .withColumn("n", F.coalesce("n", F.lit(0)))
+    )
