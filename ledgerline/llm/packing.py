@@ -10,6 +10,7 @@ merge the rest.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,25 +30,37 @@ END_ID = 1
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long, closed boolean, task int"
 
 
+#: The vocabulary spells bytes as characters: printable Latin-1 ones as
+#: themselves, the others as those from U+0100 on, in order.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
+AFTER_LATIN = "\u0250"
+
+
+def packed_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """Token ids of words as little-endian unsigned 32-bit integers, computed on demand.
 
     The tokenizer splits at white space and every word stands for itself, so a
     text's ids are those of its words in a row. Words share stems that differ
-    in punctuation only; an ASCII stem goes to the tokenizer's model directly,
-    as normalizing it means lower-casing alone. Both tables stop growing at
+    in punctuation only; a stem of Latin letters goes to the tokenizer's model
+    directly, as normalizing it means lower-casing alone. Both tables stop growing at
     ``most`` entries, when the frequent words are in them.
     """
 
     def __init__(self, tokenizer, most: int = 300_000):
         super().__init__()
-        self.tokenizer, self.most, self.stems = tokenizer, most, {}
+        self.tokenizer, self.model, self.most, self.stems = tokenizer, tokenizer.model, most, {}
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         stem = text.rstrip(".,;:!?|")
-        if stem.isascii() and stem.isalpha():
-            ids = self.stem_ids(stem.lower())
+        plain = stem.lower()
+        if plain.isalpha() and (stem.isascii() or max(stem) < AFTER_LATIN):
+            ids = self.stem_ids(plain)
             if len(stem) < len(text):
                 ids += self.stem_ids(text[len(stem) :])
         else:
@@ -59,13 +72,13 @@ class WordIds(dict):
     def stem_ids(self, stem: str) -> bytes:
         ids = self.stems.get(stem)
         if ids is None:
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(stem)], dtype="<u4").tobytes()
+            ids = packed_ids([t.id for t in self.model.tokenize(stem.encode().decode("latin-1").translate(BYTE_LETTERS))])
             if len(self.stems) < self.most:
                 self.stems[stem] = ids
         return ids
 
     def encoded(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return packed_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 class Packer:
@@ -124,7 +137,7 @@ def _pack(pieces: Iterator[tuple], size: int, open_sequences: int, first_task: i
 
 
 def _document_pieces(batches: Iterator[pa.RecordBatch], table: WordIds, size: int) -> Iterator[tuple]:
-    end = np.array([END_ID], dtype="<u4").tobytes()
+    end = packed_ids([END_ID])
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1)):
             words = (text.as_py() or "").encode("utf-8", "replace").split()
