@@ -37,6 +37,9 @@ BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if
 AFTER_LATIN = "\u0250"
 
 
+ENDINGS = b".,;:!?|"
+
+
 def packed_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -45,40 +48,38 @@ class WordIds(dict):
     """Token ids of words as little-endian unsigned 32-bit integers, computed on demand.
 
     The tokenizer splits at white space and every word stands for itself, so a
-    text's ids are those of its words in a row. Words share stems that differ
-    in punctuation only; a stem of Latin letters goes to the tokenizer's model
-    directly, as normalizing it means lower-casing alone. Both tables stop growing at
-    ``most`` entries, when the frequent words are in them.
+    text's ids are those of its words in a row. A word of Latin letters goes to
+    the tokenizer's model directly, apart from the punctuation that ends it, as
+    normalizing it means lower-casing alone. The table stops growing at ``most``
+    entries, when the frequent words are in it.
     """
 
-    def __init__(self, tokenizer, most: int = 300_000):
+    def __init__(self, tokenizer: Tokenizer, most: int = 600_000):
         super().__init__()
-        self.tokenizer, self.model, self.most, self.stems = tokenizer, tokenizer.model, most, {}
+        self.tokenizer, self.model, self.most = tokenizer, tokenizer.model, most
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        stem = text.rstrip(".,;:!?|")
-        plain = stem.lower()
-        if plain.isalpha() and (stem.isascii() or max(stem) < AFTER_LATIN):
-            ids = self.stem_ids(plain)
-            if len(stem) < len(text):
-                ids += self.stem_ids(text[len(stem) :])
+        stem = word.rstrip(ENDINGS)
+        letters = latin_letters(stem)
+        if letters:
+            ids = packed_ids([token.id for token in self.model.tokenize(letters)])
+            if len(stem) < len(word):
+                ids += self[word[len(stem) :]]
         else:
-            ids = self.encoded(text)
+            ids = packed_ids(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
         if len(self) < self.most:
             self[word] = ids
         return ids
 
-    def stem_ids(self, stem: str) -> bytes:
-        ids = self.stems.get(stem)
-        if ids is None:
-            ids = packed_ids([t.id for t in self.model.tokenize(stem.encode().decode("latin-1").translate(BYTE_LETTERS))])
-            if len(self.stems) < self.most:
-                self.stems[stem] = ids
-        return ids
 
-    def encoded(self, text: str) -> bytes:
-        return packed_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+def latin_letters(stem: bytes) -> str | None:
+    """A word in lower case as the vocabulary spells it, or None if it isn't of Latin letters alone."""
+    if stem.isalpha():
+        return stem.lower().decode()
+    text = stem.decode("utf-8", "replace")
+    if text.isalpha() and max(text) < AFTER_LATIN and text.lower().isalpha():
+        return text.lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+    return None
 
 
 class Packer:
