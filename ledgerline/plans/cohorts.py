@@ -641,8 +641,7 @@ def _setup(spark: SparkSession, data_dir: str, as_of, n: int):
 
 
 def base_households_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, cc = _setup(spark, data_dir, as_of, n)
-    return base_households(t, cc)
+    return base_households(bank_tables(spark, data_dir), cohorts_for(as_of, (n,)))
 
 
 def qualifying_checking_accounts_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
@@ -661,8 +660,7 @@ def household_role_conflicts_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
 
 
 def lapsed_or_active_households_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):
-    t, cc = _setup(spark, data_dir, as_of, n)
-    return lapsed_or_active(t, cc)
+    return lapsed_or_active(bank_tables(spark, data_dir), cohorts_for(as_of, (n,)))
 
 
 def new_relationship_cohort_query(spark, data_dir, as_of=DEFAULT_AS_OF, n=3):

@@ -15,14 +15,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ",") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ",", multi_line: bool = True
+) -> DataFrame:
     """Headered CSV; quoted fields may span lines.
 
+    One task then reads each file whole. Where no field spans lines, turn
+    ``multi_line`` off, and large files are split among tasks.
+
     A leading unnamed column (an index written by a data-frame library) is
     dropped. Without a schema the types are inferred, which costs one extra
     pass over the files; pass a schema for large inputs.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("sep", sep)
+    reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"').option("sep", sep)
     if schema is not None:
         df = reader.schema(schema).csv(path)
     else:
@@ -33,9 +38,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, s
     return df
 
 
-def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Tab-separated export with a header row."""
-    return read_csv(spark, path, schema=schema, sep="\t")
+    return read_csv(spark, path, schema=schema, sep="\t", multi_line=multi_line)
 
 
 def read_jdbc(

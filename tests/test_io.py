@@ -105,3 +105,9 @@ def test_relational_helpers(spark):
     assert [r["v"] for r in latest] == ["c"]
     jittered = relational.jitter(spark.createDataFrame([(1.0,)] * 5, "x double"), ["x"], 0.3, 1)
     assert jittered.where((F.col("x") < 0.7) | (F.col("x") > 1.3)).count() == 0
+
+
+def test_tab_separated_export_in_splits(spark, tmp_path):
+    (tmp_path / "accounts.tsv").write_text("\tid\tname\n0\t1\tann\n1\t2\t\n")
+    rows = tables.read_tsv(spark, str(tmp_path), multi_line=False).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, "ann"), (2, None)]
