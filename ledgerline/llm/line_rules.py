@@ -4,9 +4,8 @@ A line that many documents of one host carry is boilerplate: a menu, a notice,
 a footer. Such lines are removed, and documents that consist of little else
 are rejected. Lines are compared by a hash of their words in lower case.
 
-Copies of one document must not make its lines look like boilerplate. So a
-line counts once for all documents whose other lines begin, in hash order, with
-the same one.
+Copies of one document must not make its lines look like boilerplate. So
+documents of a host with the same lines in the same order count as one.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ MIN_WORDS = 10
 #: Highest share of words, in percent, that may lie in repeated windows of ``WINDOW_WORDS`` words.
 MAX_REPEATED = 20
 WINDOW_WORDS = 5
-#: A line is removed if more documents of its host have it than this share of them, and than this number.
+#: A line is removed if more different documents of its host have it than this share of them, and than this number.
 MAX_LINE_SHARE = 0.01
 MIN_LINE_DOCUMENTS = 5
 #: Documents keep at least this share of their words, or are rejected.
@@ -78,12 +77,11 @@ def line_hash(line: Column) -> Column:
 
 
 def common_lines(measured: DataFrame) -> DataFrame:
-    """``host`` and ``line`` of the lines that too many documents of the host have."""
-    ordered = F.array_sort(F.array_distinct("lines.line"))
-    each = measured.select("host", F.explode(F.array_distinct("lines.line")).alias("line"), F.get(ordered, F.lit(0)).alias("first"), F.get(ordered, F.lit(1)).alias("second"))
-    other = F.coalesce(F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first")), F.lit(0))
-    counts = each.groupBy("host", "line", other.alias("other")).agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("one").alias("n"))
-    hosts = measured.groupBy("host").agg(F.count("*").alias("documents"))
+    """``host`` and ``line`` of the lines that too many different documents of the host have."""
+    copy = F.xxhash64("lines.line").alias("copy")
+    each = measured.select("host", copy, F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
+    counts = each.groupBy("host", "line").agg(F.count("*").alias("n"))
+    hosts = measured.select("host", copy).distinct().groupBy("host").agg(F.count("*").alias("documents"))
     return (
         counts.where(F.col("n") > MIN_LINE_DOCUMENTS).alias("c")
         .join(hosts.alias("h"), F.expr("c.host <=> h.host"))

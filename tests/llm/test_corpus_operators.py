@@ -195,6 +195,16 @@ def test_common_lines_go_and_copies_stay(spark):
     assert kept[3] == own[3] and kept[100] == copies[0][1] and kept[200] == empty[0][1]
 
 
+def test_every_menu_line_of_a_small_host_is_common(spark):
+    menu = [f"menu entry {i}" for i in range(20)]
+    pages = [(i, "\n".join([*menu, f"page {i} has a line of its own"]), "host") for i in range(30)]
+    lines = "array<struct<line: long, words: long>>"
+    measured = spark.createDataFrame([(host, line_rules.measure(text)[5]) for _, text, host in pages], f"host string, lines {lines}")
+    found = {r.line for r in line_rules.common_lines(measured).collect()}
+    assert found == {line_rules.measure(line)[5][0][0] for line in menu}
+    assert not any(r.kept for r in line_rules.judge_documents(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect())
+
+
 # Sketches
 
 
