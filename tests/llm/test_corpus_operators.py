@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+import re
 from collections import Counter
 from zlib import crc32
 
@@ -264,6 +265,42 @@ def test_notices_are_found_with_small_changes(spark, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_variant_and_version_name_the_license():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    expected = {
+        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "Our tool is distributed under the terms of the GNU Affero General Public License v3.": "AGPL-3.0",
+        "Available under the Mozilla Public License 2.0.": "MPL-2.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Released under the ISC License.": "ISC",
+        "Released under GPLv3.": "GPL-3.0",
+        "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "Some text. All rights reserved.": "All-rights-reserved",
+        "Licensed under the terms of the sun.": None,
+        license_scan.TEMPLATES["LGPL-3.0-text"]: "LGPL-3.0-text",
+        license_scan.TEMPLATES["GPL-2.0-text"]: "GPL-2.0-text",
+    }
+    assert {text: next((m[0] for m in index.matches(text)), None) for text in expected} == expected
+    assert all(len(list(index.matches(text))) == (name is not None) for text, name in expected.items())
+
+
+def test_whole_licenses_are_found_as_such():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    whole = {name: text for name, text in license_scan.TEMPLATES.items() if name.endswith("-full")}
+    assert {"Apache-2.0-full", "GPL-2.0-full", "GPL-3.0-full", "MPL-2.0-full"} <= set(whole)
+    for name, text in whole.items():
+        changed = re.sub(r"(\w+ software) ", r"\1 now ", text)
+        assert [m[0] for m in index.matches(f"Some words before. {changed} And after.")] == [name]
+    affero = whole["GPL-3.0-full"].replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE", 1)
+    assert "GPL-3.0-full" not in [m[0] for m in index.matches(affero)]
+
+
 # Language model
 
 
