@@ -1,19 +1,22 @@
 """A hidden Markov language model trained over a whole corpus.
 
-Latent states follow one another through a text and emit the kinds of its
-words: hashed word endings. Baum-Welch counts of all partitions are summed in
-each training round. Within its kind, a word is as likely as its corpus count
-says. So the model gives every text, unknown words included, an exact
-probability, which the scaled forward recursion computes over the whole text.
-
-Documents are handled in blocks with a vocabulary each. Corpus counts are asked
-for once per block and word, not per token.
+Latent states follow one another through a text and emit its words. Expected
+counts of every word in every state are kept in a table, which each Baum-Welch
+round sums anew over all texts. Each word also counts as seen once more, in the
+states that words with its ending are in; that is all there is to go by for
+unknown words. So the model gives every text an exact probability, which the
+scaled forward recursion computes over the whole text.
+
+Documents are handled in blocks with a vocabulary each. Counts are asked for
+once per block and word, not per token. Blocks are stored in buckets, so that
+only counts move between machines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
@@ -24,9 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import documents, stored
+from ledgerline.session import ensure_checkpoint_dir
 
 STATES = 6
-#: Kind 0 is the end of a text.
+#: Words are of one kind if their endings have the same hash; kind 0 is the end of a text.
 KINDS = 256
 ROUNDS = 5
 BLOCK_TOKENS = 4_000_000
@@ -37,7 +41,7 @@ PIECES_AT_ONCE = 8192
 END = b"\n"
 
 BLOCKS = (
-    "block long, doc_id long, learn boolean, tokens binary, kinds binary, "
+    "block long, doc_id long, learn boolean, tokens binary, "
     "words array<long>, word_kinds array<int>, seen array<int>"
 )
 
@@ -49,7 +53,7 @@ def word_kind(word: bytes) -> int:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Encodes texts by the positions of their words in the block's vocabulary, which follows them."""
     schema = pa.schema([
-        ("block", pa.int64()), ("doc_id", pa.int64()), ("learn", pa.bool_()), ("tokens", pa.binary()), ("kinds", pa.binary()),
+        ("block", pa.int64()), ("doc_id", pa.int64()), ("learn", pa.bool_()), ("tokens", pa.binary()),
         ("words", pa.list_(pa.int64())), ("word_kinds", pa.list_(pa.int32())), ("seen", pa.list_(pa.int32())),
     ])
     block = TaskContext.get().partitionId() << 32
@@ -73,7 +77,6 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([r[0] for r in rows] + [None], pa.int64()),
                 pa.array([r[1] for r in rows] + [None], pa.bool_()),
                 pa.array([r[2].tobytes() for r in rows] + [None], pa.binary()),
-                pa.array([kinds[r[2]].tobytes() for r in rows] + [None], pa.binary()),
                 pa.array([None] * n + [words], pa.list_(pa.int64())),
                 pa.array([None] * n + [kinds.astype(np.int32)], pa.list_(pa.int32())),
                 pa.array([None] * n + [seen], pa.list_(pa.int32())),
@@ -98,7 +101,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class HiddenMarkovModel:
-    """Probabilities of first states, next states (row: from) and kinds (row: state)."""
+    """Probabilities of first states, next states (row: from) and kinds of token (row: state)."""
 
     first: np.ndarray
     following: np.ndarray
@@ -175,37 +178,126 @@ def pieces_of(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """Texts cut into rows of ``PIECE_TOKENS``, longest first, with their sizes and whether they begin a text."""
     cut = [(t[at : at + PIECE_TOKENS], at == 0) for t in texts for at in range(0, len(t), PIECE_TOKENS)]
     cut.sort(key=lambda c: -len(c[0]))
-    rows = np.zeros((len(cut), PIECE_TOKENS), dtype=np.uint8)
+    rows = np.zeros((len(cut), PIECE_TOKENS), dtype=np.int32)
     for row, (piece, _) in zip(rows, cut):
         row[: len(piece)] = piece
     return rows, np.array([len(c[0]) for c in cut]), np.array([c[1] for c in cut])
 
 
-def train(texts: DataFrame, kind_counts: np.ndarray, rounds: int = ROUNDS) -> HiddenMarkovModel:
-    """Baum-Welch over all sequences in the column ``kinds`` (binary, one byte a token)."""
-    model = HiddenMarkovModel.start(kind_counts)
-    width = STATES + STATES * STATES + STATES * KINDS
+@dataclass
+class WordStates:
+    """What all blocks share: first and next states, the states of each kind (row: state), and all counts of each state."""
+
+    first: np.ndarray
+    following: np.ndarray
+    leaning: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, model: HiddenMarkovModel, by_kind: np.ndarray, types: np.ndarray) -> WordStates:
+        """``by_kind`` has the expected counts of each state's kinds, ``types`` the number of words of each kind."""
+        leaning = (by_kind + 0.01) / (by_kind + 0.01).sum(0)
+        return cls(model.first, model.following, leaning, by_kind.sum(1) + leaning @ (types + 1))  # one unknown word of each kind
+
+    def over(self, kinds: np.ndarray, expected: np.ndarray) -> HiddenMarkovModel:
+        """The model over a vocabulary, given its words' kinds and expected counts (row: word)."""
+        return HiddenMarkovModel(self.first, self.following, (expected.T + self.leaning[:, kinds]) / self.totals[:, None])
+
+
+IN_STATES = [f"in_{s}" for s in range(STATES)]
+COUNTS = "word long, kind int, n long, " + ", ".join(f"{c} double" for c in IN_STATES)
+
+
+def _in_buckets(blocks: DataFrame) -> DataFrame:
+    """Stores blocks so that grouping them moves no rows; each block comes from one task."""
+    spark = blocks.sparkSession
+    name = f"blocks_{uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks.write.format("parquet").bucketBy(buckets, "block").option("path", path).saveAsTable(name)
+    found = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # forgets the name; the files stay
+    return found
+
+
+def _vocabulary(rows: pa.Table, known: pa.Table) -> tuple[pa.Table, dict, np.ndarray, np.ndarray]:
+    """A block's texts, its vocabulary's row, and corpus and expected counts of the vocabulary."""
+    is_text = rows.column("tokens").is_valid()
+    own = {c: rows.filter(rows.column("words").is_valid()).column(c).combine_chunks().flatten().to_numpy() for c in ("words", "word_kinds", "seen")}
+    n, expected = np.zeros(len(own["words"])), np.zeros((len(own["words"]), STATES))
+    at = known.column("at").to_numpy()
+    n[at] = known.column("n").to_numpy()
+    for s, column in enumerate(IN_STATES):
+        expected[at, s] = known.column(column).to_numpy()
+    return rows.filter(is_text), own, n, expected
+
+
+def _tokens(rows: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(t.as_py(), dtype=np.int32) for t in rows.column("tokens")]
+
+
+def train(blocks: DataFrame, asked: DataFrame, counts: DataFrame, rounds: int = ROUNDS) -> tuple[WordStates, DataFrame]:
+    """Baum-Welch over the texts to learn from: what blocks share, and the table of expected counts.
+
+    ``asked`` has ``block``, ``at`` and ``word`` of each vocabulary; ``counts``
+    has ``word``, ``kind`` and ``n``.
+    """
+    tokens, types = np.zeros(KINDS), np.zeros(KINDS)
+    for row in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
+        tokens[row["kind"]], types[row["kind"]] = row["n"], row["types"]
+    model = HiddenMarkovModel.start(tokens)
+    shares = model.kinds / model.kinds.sum(0)
+    states = WordStates.of(model, tokens * shares, types)
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dealt = batch.column(2).to_numpy() * shares[:, batch.column(1).to_numpy()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, dealt)], names=["word", "kind", "n", *IN_STATES])
+
+    expected = counts.select("word", "kind", "n").mapInArrow(start, COUNTS)
     for _ in range(rounds):
 
-        def count(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
-            total, waiting, size = np.zeros(width), [], 0
-            for batch in batches:
-                for kinds in batch.column(0):
-                    waiting.append(np.frombuffer(kinds.as_py(), dtype=np.uint8))
-                    size += len(waiting[-1])
-                    if size >= PIECES_AT_ONCE * PIECE_TOKENS:
-                        total += model.expected_counts(*pieces_of(waiting))
-                        waiting, size = [], 0
+        def count(rows: pa.Table, known: pa.Table) -> pa.Table:
+            rows, own, _, before = _vocabulary(rows, known)
+            model = states.over(own["word_kinds"], before)
+            total, waiting, size = np.zeros(STATES * (1 + STATES + len(before))), [], 0
+            for text in _tokens(rows.filter(rows.column("learn"))):
+                waiting.append(text)
+                size += len(text)
+                if size >= PIECES_AT_ONCE * PIECE_TOKENS:
+                    total += model.expected_counts(*pieces_of(waiting))
+                    waiting, size = [], 0
             if waiting:
                 total += model.expected_counts(*pieces_of(waiting))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(width)), pa.array(total)], names=["at", "n"])
-
-        summed = texts.select("kinds").mapInArrow(count, "at long, n double").groupBy("at").agg(F.sum("n").alias("n"))
-        counts = np.zeros(width)
-        for row in summed.collect():  # one number for each parameter of the model
-            counts[row["at"]] = row["n"]
-        model = HiddenMarkovModel.from_counts(counts, STATES, KINDS)
-    return model
+            seen = own["seen"] > 0
+            moves, by_word = np.split(total, [STATES * (1 + STATES)])
+            found = np.concatenate([moves.reshape(-1, STATES), by_word.reshape(STATES, -1).T[seen]])
+            # First and next states go along as rows without a word.
+            return pa.table({
+                "word": pa.array([None] * (1 + STATES) + own["words"][seen].tolist(), pa.int64()),
+                "kind": pa.array(np.r_[: 1 + STATES, own["word_kinds"][seen]], pa.int32()),
+                "n": pa.array(np.r_[[0] * (1 + STATES), own["seen"][seen]], pa.int64()),
+                **{c: found[:, s] for s, c in enumerate(IN_STATES)},
+            })
+
+        summed = with_counts(blocks, asked, expected).applyInArrow(count, COUNTS)
+        expected = stored(summed.groupBy("word", "kind").agg(*(F.sum(c).alias(c) for c in ("n", *IN_STATES))))
+        moves, by_kind = np.zeros((1 + STATES, STATES)), np.zeros((STATES, KINDS))
+        sums = expected.groupBy(F.col("word").isNull().alias("move"), "kind").agg(*(F.sum(c).alias(c) for c in IN_STATES))
+        for row in sums.collect():  # a row for each state and kind
+            if row["move"]:
+                moves[row["kind"]] = [row[c] for c in IN_STATES]
+            else:
+                by_kind[:, row["kind"]] = [row[c] for c in IN_STATES]
+        model = HiddenMarkovModel.from_counts(np.concatenate([moves.ravel(), by_kind.ravel()]), STATES, KINDS)
+        states = WordStates.of(model, by_kind, types)
+    return states, expected
+
+
+def with_counts(blocks: DataFrame, asked: DataFrame, expected: DataFrame):
+    """Each block together with the counts of its vocabulary."""
+    known = asked.join(expected.drop("kind"), "word").select(F.col("block").alias("of_block"), "at", "n", *IN_STATES)
+    return blocks.groupBy("block").cogroup(known.groupBy("of_block"))
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -219,47 +311,32 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     one by one; an empty table gives no rows.
     """
     slim = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("string"))
-    blocks = stored(slim.mapInArrow(_blocks, BLOCKS))
-    asked = blocks.where("words is not null").select(
-        "block", F.posexplode(F.arrays_zip("words", "word_kinds", "seen")).alias("at", "w")
-    ).select("block", "at", F.col("w.words").alias("word"), F.col("w.word_kinds").alias("kind"), F.col("w.seen").alias("seen"))
+    blocks = _in_buckets(slim.mapInArrow(_blocks, BLOCKS))
+    vocabularies = blocks.where("words is not null").select("block", F.posexplode(F.arrays_zip("words", "word_kinds", "seen")).alias("at", "w"))
+    asked = vocabularies.select("block", "at", F.col("w.words").alias("word"))
     counts = stored(
-        asked.where("seen > 0").groupBy("word").agg(F.sum("seen").alias("n"), F.first("kind").alias("kind"))
+        vocabularies.where("w.seen > 0").groupBy(F.col("w.words").alias("word")).agg(F.first("w.word_kinds").alias("kind"), F.sum("w.seen").alias("n"))
     )
-    tokens, types = np.zeros(KINDS), np.zeros(KINDS)
-    for row in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
-        tokens[row["kind"]], types[row["kind"]] = row["n"], row["types"]
-    texts = blocks.where("tokens is not null")
-    model = train(texts.where("learn"), tokens)
-    within = np.log10(tokens + types + 1)
-    all_tokens = int(tokens.sum())
-    base = np.log10(tokens.sum() + types.sum() + 1)
+    states, expected = train(blocks, asked, counts)
+    all_tokens, all_types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    base = np.log10(all_tokens + all_types + 1)
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        words = np.zeros(1 + max((known.column("at").to_numpy().max(initial=0), *(np.frombuffer(t.as_py(), np.int32).max() for t in rows.column("tokens")))))
-        words[known.column("at").to_numpy()] = known.column("n").to_numpy()
-        gains = np.log10(words + 1)
-        encoded = [np.frombuffer(t.as_py(), dtype=np.int32) for t in rows.column("tokens")]
-        kinds = [np.frombuffer(k.as_py(), dtype=np.uint8) for k in rows.column("kinds")]
-        gained = np.array([gains[t].sum() for t in encoded])
-        sizes = np.array([len(t) for t in encoded])
-        drawn = np.array([within[k].sum() for k in kinds])
+        rows, own, n, counted = _vocabulary(rows, known)
+        gains, texts = np.log10(n + 1), _tokens(rows)
+        sizes = np.array([len(t) for t in texts])
         return pa.table({
             "doc_id": rows.column("doc_id"),
             "learn": rows.column("learn"),
             "n_tokens": pa.array(sizes, pa.int64()),
-            "n_known": pa.array([int((words[t] > 0).sum()) for t in encoded], pa.int64()),
+            "n_known": pa.array([int((n[t] > 0).sum()) for t in texts], pa.int64()),
             "train_tokens": pa.array([all_tokens] * len(sizes), pa.int64()),
-            "base_score": gained - sizes * base,
-            "score": model.log_likelihoods(kinds) / np.log(10) + gained - drawn,
+            "base_score": np.array([gains[t].sum() for t in texts]) - sizes * base,
+            "score": states.over(own["word_kinds"], counted).log_likelihoods(texts) / np.log(10),
         })
 
-    known = asked.select("block", "at", "word").join(counts.select("word", "n"), "word").select(F.col("block").alias("of_block"), "at", "n")
-    return (
-        texts.select("block", "doc_id", "learn", "tokens", "kinds")
-        .groupBy("block")
-        .cogroup(known.groupBy("of_block"))
-        .applyInArrow(score, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return with_counts(blocks, asked, expected).applyInArrow(
+        score, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 

@@ -347,6 +347,18 @@ def test_base_scores_match_counts(docs, nothing):
     assert language_model.score_texts(nothing, learn).count() == 0
 
 
+def test_states_learn_words_of_one_ending_apart(spark):
+    # Two topics whose words all end alike, so that only whole words tell them apart.
+    draw = random.Random(3)
+    topics = [[f"{letter}{i}ing" for i in range(30)] for letter in "ab"]
+    texts = [(i, " ".join(draw.choices(topics[i % 2], k=60))) for i in range(300)]
+    mixed = [(1000 + i, " ".join(draw.choices(topics[0] + topics[1], k=60))) for i in range(30)]
+    docs = spark.createDataFrame(texts + mixed, "doc_id long, text string")
+    found = language_model.score_texts(docs, F.col("doc_id") < 250).toPandas().set_index("doc_id")
+    gain = (found.score - found.base_score) / found.n_tokens
+    assert gain[range(250, 300)].mean() > 0.1 > gain[range(1000, 1030)].mean()
+
+
 # Chat
 
 
