@@ -29,8 +29,6 @@ ROUNDS = 30
 ROUNDS_PER_TABLE = 5
 #: Rounds end once scores change by less than this share of all seeds.
 TOLERANCE = 1e-4
-#: A host is blocked if at least this share of its trust and distrust together is distrust.
-BLOCKED_SHARE = 0.8
 
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'>\s]+)"""
 
@@ -102,8 +100,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) of each page.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``. Pages without a fitting
-    rule get their host's verdict: block if distrust makes up
-    ``BLOCKED_SHARE`` of its scores. A host without scores, and a page without
+    rule get their host's verdict: block if its distrust exceeds its trust. A host without scores, and a page without
     host, is allowed. Repeated pages weigh double as seeds and are judged one
     by one; an empty table gives no rows.
     """
@@ -115,8 +112,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
         links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n", F.lit("block").alias("side"))
     )
     scores = propagate(seeds, sided)
-    blocked = F.sum(F.when(F.col("side") == "block", F.col("score")).otherwise(0.0))
-    hosts = stored(scores.groupBy("host").agg((blocked >= BLOCKED_SHARE * F.sum("score")).alias("blocked")))
+    excess = F.sum(F.when(F.col("side") == "block", F.col("score")).otherwise(-F.col("score")))
+    hosts = stored(scores.groupBy("host").agg((excess > 0).alias("blocked")))
     by_host = F.when(F.col("blocked"), "block").otherwise("allow")
     return judged.join(hosts, "host", "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", by_host).alias("verdict")

@@ -225,6 +225,13 @@ def test_sketches_estimate_containment_and_merge(spark):
 # URLs
 
 
+def test_the_larger_of_trust_and_distrust_decides(spark):
+    paths = {"worse.com": ["de", "de", "de", "fr", "fr", "x"], "better.com": ["de", "de", "fr", "fr", "fr", "x"], "even.com": ["de", "fr", "x"]}
+    pages = [(i, f"http://{host}/{path}/", "") for host, own in paths.items() for i, path in enumerate(own)]
+    judged = url_trust.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.host: r.verdict for r in judged.where("rule is null").collect()} == {"worse.com": "block", "better.com": "allow", "even.com": "allow"}
+
+
 def test_trust_and_distrust_follow_links(spark):
     def page(i, url, *links):
         return i, url, " ".join(f'<a class=x href="{link}">x</a>' for link in links)
