@@ -69,3 +69,15 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def in_buckets(df: DataFrame, key: str) -> DataFrame:
+    """Stores a table in buckets of a key, so that grouping by the key moves no rows; the rows of a key come from one task."""
+    spark = df.sparkSession
+    name = f"buckets_{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    found = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # forgets the name; the files stay
+    return found

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
@@ -26,8 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import documents, stored
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.llm.common import documents, in_buckets, stored
 
 STATES = 6
 #: Words are of one kind if their endings have the same hash; kind 0 is the end of a text.
@@ -208,18 +206,6 @@ IN_STATES = [f"in_{s}" for s in range(STATES)]
 COUNTS = "word long, kind int, n long, " + ", ".join(f"{c} double" for c in IN_STATES)
 
 
-def _in_buckets(blocks: DataFrame) -> DataFrame:
-    """Stores blocks so that grouping them moves no rows; each block comes from one task."""
-    spark = blocks.sparkSession
-    name = f"blocks_{uuid4().hex}"
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks.write.format("parquet").bucketBy(buckets, "block").option("path", path).saveAsTable(name)
-    found = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # forgets the name; the files stay
-    return found
-
-
 def _vocabulary(rows: pa.Table, known: pa.Table) -> tuple[pa.Table, dict, np.ndarray, np.ndarray]:
     """A block's texts, its vocabulary's row, and corpus and expected counts of the vocabulary."""
     is_text = rows.column("tokens").is_valid()
@@ -311,7 +297,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     one by one; an empty table gives no rows.
     """
     slim = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("string"))
-    blocks = _in_buckets(slim.mapInArrow(_blocks, BLOCKS))
+    blocks = in_buckets(slim.mapInArrow(_blocks, BLOCKS), "block")
     vocabularies = blocks.where("words is not null").select("block", F.posexplode(F.arrays_zip("words", "word_kinds", "seen")).alias("at", "w"))
     asked = vocabularies.select("block", "at", F.col("w.words").alias("word"))
     counts = stored(
