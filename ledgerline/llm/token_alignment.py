@@ -21,6 +21,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,10 +30,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerline.llm.common import documents, in_buckets
-from ledgerline.llm.packing import BYTE_LETTERS, PRINTABLE
+from ledgerline.llm.packing import AFTER_LATIN, BYTE_LETTERS, PRINTABLE
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-BLOCK_WORDS = 4_000_000
+#: How the byte-level vocabulary parts a text before merging.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Text with white space beside a space, or a space at an end. The pattern's \\s means ASCII white space only.
+NEAR_SPACE = r"(?:^|[\s\x0b\x1c-\x1f\x{85}\p{Z}]) | (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
+BLOCK_BYTES = 24_000_000
+ROWS_OF_WORDS = 500_000
 SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 #: Documents with their words as positions in the block's word list; a last row has each word's pairs.
 BLOCKS = pa.schema([
@@ -57,15 +64,15 @@ def coalesced(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return group
 
 
-def counted(*keys: np.ndarray, weights: np.ndarray | None = None) -> list[np.ndarray]:
-    """The different rows of some columns in order, and how often each occurs (or its sum of weights)."""
-    order = np.lexsort(keys[::-1])
-    columns = [k[order] for k in keys]
-    first = np.ones(len(order), dtype=bool)
-    first[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
-    at = np.flatnonzero(first)
-    each = np.ones(len(order), dtype=np.int64) if weights is None else weights[order]
-    return [*(c[at] for c in columns), np.add.reduceat(each, at) if len(at) else each]
+def different(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)]]
+
+
+def counted(group: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids of each group, and how often each occurs there."""
+    keys, times = np.unique(group << 32 | token, return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, times
 
 
 def gathered(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -75,120 +82,175 @@ def gathered(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class TokenizerPair:
-    """A byte-level tokenizer (A) and a piece tokenizer that puts a space before texts (B), with the bytes of their tokens."""
+    """A byte-level tokenizer (A) and a piece tokenizer that puts a space before texts (B), with the bytes of their tokens.
+
+    Words of Latin letters go to a faster encoder with A's merges and word
+    pattern. Others don't, as libraries may know different Unicode versions.
+    """
 
     def __init__(self, a_file: str, b_file: str):
         self.a, self.b = Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
         self.a.encode_special_tokens = True
         byte_of = {chr(b): b for b in PRINTABLE} | {chr(c): b for b, c in BYTE_LETTERS.items()}
-        self.a_bytes = {i: bytes(map(byte_of.__getitem__, t)) for t, i in self.a.get_vocab().items()}
+        a_bytes = {bytes(map(byte_of.__getitem__, t)): i for t, i in self.a.get_vocab(with_added_tokens=False).items()}
+        special = {t.content for t in self.a.get_added_tokens_decoder().values()}
+        merged = {t: i for t, i in a_bytes.items() if t.decode("utf-8", "replace") not in special}  # ids are in the order of merges
+        self.latin = tiktoken.Encoding("a", pat_str=WORD_PATTERN, mergeable_ranks=merged, special_tokens={})
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.b_bytes = {i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces}
-
-    def ids(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of each word with a space before it; none where a tokenizer doesn't keep the word's bytes."""
-        of_a = [self.a.encode(" " + w, add_special_tokens=False).ids for w in words]
-        of_b = self.b.encode(words, num_threads=1)
-        for i, word in enumerate(words):
-            whole = b" " + word.encode()
-            if b"".join(map(self.a_bytes.get, of_a[i])) != whole or b"".join(map(self.b_bytes.get, of_b[i])) != whole:
-                of_a[i] = of_b[i] = []
-        return of_a, of_b
+        b_bytes = {i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces}
+        self.bytes = [{i: t for t, i in a_bytes.items()}, b_bytes]
+
+    def ids(self, words: list[str]) -> list[list[list[int]]]:
+        """Ids of A and of B for each word with a space before it."""
+        of_a = [
+            self.latin.encode_ordinary(" " + w) if w.isascii() or max(w) < AFTER_LATIN else self.a.encode(" " + w, add_special_tokens=False).ids
+            for w in words
+        ]
+        return [of_a, self.b.encode(words, num_threads=1)]
 
 
 class WordAlignments:
     """Alignments of the different words of a block: sizes, groups as text, and linked id pairs."""
 
     def __init__(self, words: list[str], tokenizers: TokenizerPair):
+        n = len(words)
         ids = tokenizers.ids(words)
         tokens = [np.fromiter(chain.from_iterable(side), dtype=np.int64) for side in ids]
-        counts = [np.fromiter(map(len, side), dtype=np.int64, count=len(words)) for side in ids]
-        word = [np.repeat(np.arange(len(words)), n) for n in counts]
-        lengths = [
-            np.fromiter(map(len, map(b.__getitem__, t.tolist())), dtype=np.int64, count=len(t))
-            for b, t in zip((tokenizers.a_bytes, tokenizers.b_bytes), tokens)
-        ]
-        ends = [np.cumsum(n) for n in lengths]  # both tokenizers cover the same bytes, word by word
-        group = coalesced(np.concatenate([e - n for e, n in zip(ends, lengths)]), np.concatenate(ends))
+        counts = [np.fromiter(map(len, side), dtype=np.int64, count=n) for side in ids]
+        spelt = [list(map(b.__getitem__, t.tolist())) for b, t in zip(tokenizers.bytes, tokens)]
+        lengths = [np.fromiter(map(len, s), dtype=np.int64, count=len(s)) for s in spelt]
+        word = [np.repeat(np.arange(n), c) for c in counts]
+
+        # A word that a tokenizer spells otherwise than it stands has no tokens.
+        whole = [b" " + w.encode() for w in words]
+        size = np.fromiter(map(len, whole), dtype=np.int64, count=n)
+        self.kept = np.logical_and.reduce([np.bincount(w, weights=x, minlength=n) == size for w, x in zip(word, lengths)])
+        if not self.kept.all() or any(b"".join(s) != b"".join(whole) for s in spelt):
+            cuts = [np.cumsum(c) - c for c in counts]
+            for i in np.flatnonzero(self.kept):
+                self.kept[i] = all(b"".join(s[at[i] : at[i] + c[i]]) == whole[i] for s, at, c in zip(spelt, cuts, counts))
+            stays = [self.kept[w] for w in word]
+            tokens, lengths, word = ([x[s] for x, s in zip(column, stays)] for column in (tokens, lengths, word))
+            counts = [c * self.kept for c in counts]
+
+        ends = [np.cumsum(x) for x in lengths]  # both tokenizers cover the same bytes, word by word
+        group = coalesced(np.concatenate([e - x for e, x in zip(ends, lengths)]), np.concatenate(ends))
         groups = [group[: len(tokens[0])], group[len(tokens[0]) :]]
-        n_groups = int(group.max()) + 1 if len(group) else 0
+        n_groups = int(group.max(initial=-1)) + 1
         sizes = [np.bincount(g, minlength=n_groups) for g in groups]
         of_group = np.zeros(n_groups, dtype=np.int64)
         of_group[groups[0]] = word[0]
-        self.kept = counts[0] > 0
-        self.sizes = np.stack([
-            *counts,
-            np.bincount(of_group, minlength=len(words)),
-            np.bincount(of_group, weights=sizes[0] * sizes[1], minlength=len(words)).astype(np.int64),
-        ])
-
-        texts = [list(map(str, t.tolist())) for t in tokens]
-        cuts = [[0, *np.cumsum(n).tolist()] for n in sizes]
-        told = [
-            f"{','.join(texts[0][a:a_end])}|{','.join(texts[1][b:b_end])}"
-            for a, a_end, b, b_end in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])
-        ]
-        at = [0, *np.cumsum(self.sizes[2]).tolist()]
-        self.groups = [";".join(told[start:end]) for start, end in zip(at, at[1:])]
+        links = np.bincount(of_group, weights=sizes[0] * sizes[1], minlength=n).astype(np.int64)
+        self.sizes = np.stack([*counts, np.bincount(of_group, minlength=n), links])
+        self.groups = self._told(tokens, groups, of_group, n)
 
         # Repeated ids of a group count together, so a long run of one character makes few pairs.
-        (a_group, a, a_times), (b_group, b, b_times) = (counted(g, t) for g, t in zip(groups, tokens))
-        different = np.bincount(b_group, minlength=n_groups)
-        partners = different[a_group]
-        b_at = gathered((np.cumsum(different) - different)[a_group], partners)
-        self.of_word, pair, self.pair_links = counted(
-            np.repeat(of_group[a_group], partners),
-            np.repeat(a, partners) << 32 | b[b_at],
-            weights=np.repeat(a_times, partners) * b_times[b_at],
-        )
-        self.pairs, self.pair_at = np.unique(pair, return_inverse=True)
-        self.n_pairs = np.bincount(self.of_word, minlength=len(words))
+        (a_group, a, a_times), (b_group, b, b_times) = map(counted, groups, tokens)
+        of_b = np.bincount(b_group, minlength=n_groups)
+        partners = of_b[a_group]
+        b_at = gathered((np.cumsum(of_b) - of_b)[a_group], partners)
+        self.pairs, pair_at = np.unique(np.repeat(a, partners) << 32 | b[b_at], return_inverse=True)
+        # A word may have a pair in several groups; the entries then simply add up.
+        self.of_word, self.pair_at = np.repeat(of_group[a_group], partners), pair_at
+        self.pair_links = np.repeat(a_times, partners) * b_times[b_at]
+        self.n_pairs = np.bincount(self.of_word, minlength=n)
         self.first_pair = np.cumsum(self.n_pairs) - self.n_pairs
 
-    def pairs_of(self, words: np.ndarray) -> np.ndarray:
-        """Positions of the different pairs that some words have."""
-        return np.unique(self.pair_at[gathered(self.first_pair[words], self.n_pairs[words])])
+    def _told(self, tokens: list[np.ndarray], groups: list[np.ndarray], of_group: np.ndarray, n: int) -> list[str]:
+        """Each word's groups as text, joined in one go: every id is followed by the sign that fits its place."""
+        group, side = np.concatenate(groups), np.repeat([0, 1], [len(t) for t in tokens])
+        order = np.argsort(2 * group + side, kind="stable")
+        group, side = group[order], side[order]
+        last = np.ones(len(order), dtype=bool)
+        last[:-1] = 2 * group[1:] + side[1:] != 2 * group[:-1] + side[:-1]
+        ends_word = np.ones(len(order), dtype=bool)
+        ends_word[:-1] = of_group[group[1:]] != of_group[group[:-1]]
+        parts = np.empty(2 * len(order), dtype=object)
+        parts[::2] = list(map(str, np.concatenate(tokens)[order].tolist()))
+        parts[1::2] = np.array([",", "|", ";", "\n"], dtype=object)[last * (1 + side) + ends_word]
+        told = np.full(n, "", dtype=object)
+        told[self.kept] = "".join(parts.tolist()).split("\n")[:-1]
+        return told.tolist()
+
+
+def words_of(texts: pa.Array) -> pa.ListArray:
+    """Texts cut at single spaces between words."""
+    cut = pc.split_pattern(texts, " ")
+    uneven = pc.match_substring_regex(texts, NEAR_SPACE).to_numpy(zero_copy_only=False)
+    if not uneven.any():
+        return cut
+    anew = pa.array([BETWEEN_WORDS.split(t) for t in texts.filter(pa.array(uneven)).to_pylist()], cut.type)
+    at = np.arange(len(texts))
+    at[uneven] = len(texts) + np.arange(len(anew))
+    return pa.concat_arrays([cut, anew]).take(pa.array(at))
+
+
+def lists(sizes: np.ndarray, values) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), values)
+
+
+def block_rows(block: int, **columns) -> pa.RecordBatch:
+    """Rows of a block; columns that aren't given are null."""
+    n = len(next(iter(columns.values())))
+    columns["block"] = np.full(n, block)
+    return pa.RecordBatch.from_arrays(
+        [c.cast(f.type) if isinstance(c := columns.get(f.name, pa.nulls(n)), pa.Array) else pa.array(c, f.type) for f in BLOCKS], schema=BLOCKS
+    )
+
+
+def aligned_block(block: int, docs: pa.Table, tokenizers: TokenizerPair, digest: bool) -> Iterator[pa.RecordBatch]:
+    n = len(docs)
+    texts = pc.fill_null(docs.column(1), "").combine_chunks()
+    cut = words_of(texts)
+    sizes, coded = cut.value_lengths().to_numpy(), cut.flatten().dictionary_encode()
+    found = WordAlignments(coded.dictionary.to_pylist(), tokenizers)
+    word, doc = coded.indices.to_numpy(), np.repeat(np.arange(n), sizes)
+    whole = (np.bincount(doc, weights=~found.kept[word], minlength=n) == 0) & (pc.binary_length(texts).to_numpy() > 0)
+    word, doc, sizes = word[whole[doc]], doc[whole[doc]], sizes * whole
+
+    keys, times = np.unique(doc << 32 | word, return_counts=True)
+    of_doc, held = keys >> 32, keys & 0xFFFFFFFF
+    totals = {c: np.bincount(of_doc, weights=x[held] * times, minlength=n).astype(np.int64) for c, x in zip(SIZES, found.sizes)}
+    pairs = found.pair_at[gathered(found.first_pair[held], found.n_pairs[held])]
+    pair_docs = np.bincount(different(np.repeat(of_doc, found.n_pairs[held]) << 32 | pairs) & 0xFFFFFFFF, minlength=len(found.pairs))
+
+    told, starts, of_docs = pa.array(found.groups, pa.string()), np.cumsum(sizes) - sizes, np.bincount(of_doc, minlength=n)
+    held_from = np.cumsum(of_docs) - of_docs
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, len(word) + 1, ROWS_OF_WORDS)))
+    for first, end in zip(cuts, [*cuts[1:], n]):
+        at = slice(starts[first], starts[first] + sizes[first:end].sum())
+        groups = pc.binary_join(lists(sizes[first:end], told.take(pa.array(word[at]))), ";")
+        if digest:
+            groups = pa.array([sha256(g.encode()).hexdigest() if g else "" for g in groups.to_pylist()], pa.string())
+        at = slice(held_from[first], held_from[first] + of_docs[first:end].sum())
+        yield block_rows(
+            block,
+            doc_id=docs.column(0).slice(first, end - first).combine_chunks(),
+            **{c: x[first:end] for c, x in totals.items()},
+            groups=groups,
+            words=lists(of_docs[first:end], held[at]),
+            times=lists(of_docs[first:end], times[at]),
+        )
+    of_pairs = {"pairs": found.pairs, "pair_docs": pair_docs, "of_word": found.of_word, "pair_at": found.pair_at, "pair_links": found.pair_links}
+    yield block_rows(block, **{c: lists([len(x)], x) for c, x in of_pairs.items()})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], tokenizers: TokenizerPair, digest: bool) -> Iterator[pa.RecordBatch]:
-    block = TaskContext.get().partitionId() << 32
-
-    class Positions(dict):
-        def __missing__(self, word):
-            self[word] = len(self)
-            return len(self) - 1
-
-    def finished() -> Iterator[pa.RecordBatch]:
-        found = WordAlignments(list(positions), tokenizers)
-        pair_docs = np.zeros(len(found.pairs), dtype=np.int32)
-        out = []
-        for doc_id, at in rows:
-            whole = len(at) and found.kept[at].all()
-            words, times = np.unique(at if whole else at[:0], return_counts=True)
-            pair_docs[found.pairs_of(words)] += 1
-            groups = ";".join(map(found.groups.__getitem__, at)) if whole else ""
-            if digest and whole:
-                groups = sha256(groups.encode()).hexdigest()
-            sizes = dict(zip(SIZES, (found.sizes[:, words] * times).sum(1).tolist()))
-            out.append({"block": block, "doc_id": doc_id, **sizes, "groups": groups, "words": words, "times": times})
-            if len(out) == 1000:
-                yield pa.RecordBatch.from_pylist(out, schema=BLOCKS)
-                out = []
-        last = {"pairs": found.pairs, "pair_docs": pair_docs, "of_word": found.of_word, "pair_at": found.pair_at, "pair_links": found.pair_links}
-        yield pa.RecordBatch.from_pylist([*out, {"block": block, **last}], schema=BLOCKS)
-
-    positions, rows, size = Positions(), [], 0
+    block, waiting, size = TaskContext.get().partitionId() << 32, [], 0
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1)):
-            words = BETWEEN_WORDS.split(text.as_py() or "")
-            at = np.fromiter(map(positions.__getitem__, words), dtype=np.int32, count=len(words)) if words != [""] else np.zeros(0, dtype=np.int32)
-            rows.append((doc_id.as_py(), at))
-            size += len(words)
-            if size >= BLOCK_WORDS:
-                yield from finished()
-                positions, rows, size, block = Positions(), [], 0, block + 1
-    if rows:
-        yield from finished()
+        # A batch may hold more than a block of long texts.
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < len(ends):
+            taken = (ends[first - 1] if first else 0) - size
+            end = min(int(np.searchsorted(ends, taken + BLOCK_BYTES)) + 1, len(ends))
+            waiting.append(batch.slice(first, end - first))
+            size, first = int(ends[end - 1] - taken), end
+            if size >= BLOCK_BYTES:
+                yield from aligned_block(block, pa.Table.from_batches(waiting), tokenizers, digest)
+                block, waiting, size = block + 1, [], 0
+    if waiting:
+        yield from aligned_block(block, pa.Table.from_batches(waiting), tokenizers, digest)
 
 
 def align_tokens(docs: DataFrame, a_file: str, b_file: str, digest: bool = False) -> DataFrame:
