@@ -37,8 +37,9 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Text with white space beside a space, or a space at an end. The pattern's \\s means ASCII white space only.
 NEAR_SPACE = r"(?:^|[\s\x0b\x1c-\x1f\x{85}\p{Z}]) | (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
-BLOCK_BYTES = 24_000_000
-ROWS_OF_WORDS = 500_000
+BLOCK_BYTES = 12_000_000
+WORDS_AT_ONCE = 250_000
+WORDS_ALIGNED = 50_000
 SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 #: Documents with their words as positions in the block's word list; a last row has each word's pairs.
 BLOCKS = pa.schema([
@@ -112,6 +113,22 @@ class TokenizerPair:
 class WordAlignments:
     """Alignments of the different words of a block: sizes, groups as text, and linked id pairs."""
 
+    def __init__(self, words: pa.Array, tokenizers: TokenizerPair):
+        some = [SomeWords(words[at : at + WORDS_ALIGNED].to_pylist(), tokenizers) for at in range(0, len(words), WORDS_ALIGNED)]
+        self.kept = np.concatenate([x.kept for x in some])
+        self.sizes = np.concatenate([x.sizes for x in some], axis=1)
+        self.groups = pa.concat_arrays([x.groups for x in some])
+        # A word may have a pair in several groups; the entries then simply add up.
+        self.of_word = np.concatenate([x.of_word + i * WORDS_ALIGNED for i, x in enumerate(some)])
+        self.pair_links = np.concatenate([x.pair_links for x in some])
+        self.pairs, self.pair_at = np.unique(np.concatenate([x.pairs for x in some]), return_inverse=True)
+        self.n_pairs = np.bincount(self.of_word, minlength=len(words))
+        self.first_pair = np.cumsum(self.n_pairs) - self.n_pairs
+
+
+class SomeWords:
+    """Alignments of so few words that all their tokens can be handled at once."""
+
     def __init__(self, words: list[str], tokenizers: TokenizerPair):
         n = len(words)
         ids = tokenizers.ids(words)
@@ -149,14 +166,10 @@ class WordAlignments:
         of_b = np.bincount(b_group, minlength=n_groups)
         partners = of_b[a_group]
         b_at = gathered((np.cumsum(of_b) - of_b)[a_group], partners)
-        self.pairs, pair_at = np.unique(np.repeat(a, partners) << 32 | b[b_at], return_inverse=True)
-        # A word may have a pair in several groups; the entries then simply add up.
-        self.of_word, self.pair_at = np.repeat(of_group[a_group], partners), pair_at
-        self.pair_links = np.repeat(a_times, partners) * b_times[b_at]
-        self.n_pairs = np.bincount(self.of_word, minlength=n)
-        self.first_pair = np.cumsum(self.n_pairs) - self.n_pairs
+        self.pairs = np.repeat(a, partners) << 32 | b[b_at]
+        self.of_word, self.pair_links = np.repeat(of_group[a_group], partners), np.repeat(a_times, partners) * b_times[b_at]
 
-    def _told(self, tokens: list[np.ndarray], groups: list[np.ndarray], of_group: np.ndarray, n: int) -> list[str]:
+    def _told(self, tokens: list[np.ndarray], groups: list[np.ndarray], of_group: np.ndarray, n: int) -> pa.Array:
         """Each word's groups as text, joined in one go: every id is followed by the sign that fits its place."""
         group, side = np.concatenate(groups), np.repeat([0, 1], [len(t) for t in tokens])
         order = np.argsort(2 * group + side, kind="stable")
@@ -170,7 +183,7 @@ class WordAlignments:
         parts[1::2] = np.array([",", "|", ";", "\n"], dtype=object)[last * (1 + side) + ends_word]
         told = np.full(n, "", dtype=object)
         told[self.kept] = "".join(parts.tolist()).split("\n")[:-1]
-        return told.tolist()
+        return pa.array(told, pa.string())
 
 
 def words_of(texts: pa.Array) -> pa.ListArray:
@@ -199,37 +212,37 @@ def block_rows(block: int, **columns) -> pa.RecordBatch:
 
 
 def aligned_block(block: int, docs: pa.Table, tokenizers: TokenizerPair, digest: bool) -> Iterator[pa.RecordBatch]:
-    n = len(docs)
     texts = pc.fill_null(docs.column(1), "").combine_chunks()
     cut = words_of(texts)
     sizes, coded = cut.value_lengths().to_numpy(), cut.flatten().dictionary_encode()
-    found = WordAlignments(coded.dictionary.to_pylist(), tokenizers)
-    word, doc = coded.indices.to_numpy(), np.repeat(np.arange(n), sizes)
-    whole = (np.bincount(doc, weights=~found.kept[word], minlength=n) == 0) & (pc.binary_length(texts).to_numpy() > 0)
-    word, doc, sizes = word[whole[doc]], doc[whole[doc]], sizes * whole
-
-    keys, times = np.unique(doc << 32 | word, return_counts=True)
-    of_doc, held = keys >> 32, keys & 0xFFFFFFFF
-    totals = {c: np.bincount(of_doc, weights=x[held] * times, minlength=n).astype(np.int64) for c, x in zip(SIZES, found.sizes)}
-    pairs = found.pair_at[gathered(found.first_pair[held], found.n_pairs[held])]
-    pair_docs = np.bincount(different(np.repeat(of_doc, found.n_pairs[held]) << 32 | pairs) & 0xFFFFFFFF, minlength=len(found.pairs))
-
-    told, starts, of_docs = pa.array(found.groups, pa.string()), np.cumsum(sizes) - sizes, np.bincount(of_doc, minlength=n)
-    held_from = np.cumsum(of_docs) - of_docs
-    cuts = np.unique(np.searchsorted(starts, np.arange(0, len(word) + 1, ROWS_OF_WORDS)))
-    for first, end in zip(cuts, [*cuts[1:], n]):
-        at = slice(starts[first], starts[first] + sizes[first:end].sum())
-        groups = pc.binary_join(lists(sizes[first:end], told.take(pa.array(word[at]))), ";")
+    del cut
+    found = WordAlignments(coded.dictionary, tokenizers)
+    pair_docs = np.zeros(len(found.pairs), dtype=np.int64)
+    starts = np.cumsum(sizes) - sizes
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, len(coded), WORDS_AT_ONCE)))
+    for first, end in zip(cuts, [*cuts[1:], len(docs)]):
+        n, size = end - first, sizes[first:end]
+        word, doc = coded.indices[starts[first] : starts[first] + size.sum()].to_numpy(), np.repeat(np.arange(n), size)
+        whole = np.bincount(doc, weights=~found.kept[word], minlength=n) == 0  # an empty text has an empty word, which isn't kept
+        word, doc, size = word[whole[doc]], doc[whole[doc]], size * whole
+
+        keys, times = np.unique(doc << 32 | word, return_counts=True)
+        of_doc, held = keys >> 32, keys & 0xFFFFFFFF
+        pairs = found.pair_at[gathered(found.first_pair[held], found.n_pairs[held])]
+        in_docs = different(np.repeat(of_doc, found.n_pairs[held]) << 32 | pairs)
+        pair_docs += np.bincount(in_docs & 0xFFFFFFFF, minlength=len(pair_docs))
+
+        groups = pc.binary_join(lists(size, found.groups.take(pa.array(word))), ";")
         if digest:
             groups = pa.array([sha256(g.encode()).hexdigest() if g else "" for g in groups.to_pylist()], pa.string())
-        at = slice(held_from[first], held_from[first] + of_docs[first:end].sum())
+        each = np.bincount(of_doc, minlength=n)
         yield block_rows(
             block,
-            doc_id=docs.column(0).slice(first, end - first).combine_chunks(),
-            **{c: x[first:end] for c, x in totals.items()},
+            doc_id=docs.column(0).slice(first, n).combine_chunks(),
+            **{c: np.bincount(of_doc, weights=x[held] * times, minlength=n).astype(np.int64) for c, x in zip(SIZES, found.sizes)},
             groups=groups,
-            words=lists(of_docs[first:end], held[at]),
-            times=lists(of_docs[first:end], times[at]),
+            words=lists(each, held),
+            times=lists(each, times),
         )
     of_pairs = {"pairs": found.pairs, "pair_docs": pair_docs, "of_word": found.of_word, "pair_at": found.pair_at, "pair_links": found.pair_links}
     yield block_rows(block, **{c: lists([len(x)], x) for c, x in of_pairs.items()})
