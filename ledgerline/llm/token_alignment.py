@@ -37,9 +37,9 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Text with white space beside a space, or a space at an end. The pattern's \\s means ASCII white space only.
 NEAR_SPACE = r"(?:^|[\s\x0b\x1c-\x1f\x{85}\p{Z}]) | (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
-BLOCK_BYTES = 12_000_000
-WORDS_AT_ONCE = 250_000
-WORDS_ALIGNED = 50_000
+BLOCK_BYTES = 8_000_000
+WORDS_AT_ONCE = 100_000
+WORDS_ALIGNED = 20_000
 SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 #: Documents with their words as positions in the block's word list; a last row has each word's pairs.
 BLOCKS = pa.schema([
@@ -89,8 +89,9 @@ class TokenizerPair:
     pattern. Others don't, as libraries may know different Unicode versions.
     """
 
-    def __init__(self, a_file: str, b_file: str):
-        self.a, self.b = Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
+    def __init__(self, a: str, b: bytes):
+        """Takes what the two vocabularies' files hold."""
+        self.a, self.b = Tokenizer.from_str(a), SentencePieceProcessor(model_proto=b)
         self.a.encode_special_tokens = True
         byte_of = {chr(b): b for b in PRINTABLE} | {chr(c): b for b, c in BYTE_LETTERS.items()}
         a_bytes = {bytes(map(byte_of.__getitem__, t)): i for t, i in self.a.get_vocab(with_added_tokens=False).items()}
@@ -270,7 +271,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, digest: bool = False
     """Aligns the tokens of two vocabularies over every whole text.
 
     ``docs`` needs ``doc_id`` and ``text``; ``a_file`` holds a byte-level and
-    ``b_file`` a piece vocabulary, on every executor. Returns ``doc_id``; the
+    ``b_file`` a piece vocabulary. Returns ``doc_id``; the
     numbers of tokens ``n_a`` and ``n_b``, of ``n_groups`` and of ``n_links``;
     ``groups`` as text like ``a1,a2|b1;a3|b2,b3`` (with ``digest`` its SHA-256);
     ``n_best``, the links that no other partner of their A id beats by number
@@ -280,9 +281,11 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, digest: bool = False
     no tokens: zeros and an empty ``groups``. Repeated rows are documents of
     their own; an empty table gives no rows.
     """
+    with open(a_file, encoding="utf-8") as a, open(b_file, "rb") as b:
+        vocabularies = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
 
     def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _blocks(batches, TokenizerPair(a_file, b_file), digest)
+        yield from _blocks(batches, TokenizerPair(*vocabularies.value), digest)
 
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     blocks = in_buckets(slim.mapInArrow(blocks_of, BLOCKS_DDL), "block")
