@@ -39,7 +39,7 @@ class QueryBatch:
         done, bound = 0, np.zeros(len(rows))
         for ids, vectors in matrices(rows.column("id").combine_chunks(), rows.column("vector").combine_chunks()):
             at = np.arange(done, done := done + len(ids))
-            self.ids[at], bound[at] = ids, np.abs(vectors).sum(1) * largest
+            self.ids[at], bound[at] = ids.to_numpy(), np.abs(vectors).sum(1) * largest
             self.at.append(at)
             self.vectors.append(vectors)
         if bound.max(initial=0) >= 2**53:
@@ -48,7 +48,7 @@ class QueryBatch:
         self.width = 2 * bound.astype(np.int64) + 1
         self.above = np.zeros(len(rows), dtype=np.int64)
 
-    def scores(self, ids: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def scores(self, ids: pa.Array, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Positions of queries, scores (a row for each) and whether each candidate counts for the query."""
         for at, queries in zip(self.at, self.vectors):
             if queries.shape[1] != vectors.shape[1]:
@@ -56,7 +56,7 @@ class QueryBatch:
             step = max(1, SCORES_AT_ONCE // len(ids))
             for first in range(0, len(at), step):
                 part = at[first : first + step]
-                yield part, (queries[first : first + step] @ vectors.T).astype(np.int64), self.ids[part][:, None] != ids
+                yield part, (queries[first : first + step] @ vectors.T).astype(np.int64), self.ids[part][:, None] != ids.to_numpy()
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How many of a task's scores lie in each bin of each query's range."""
@@ -99,7 +99,7 @@ class QueryBatch:
                 found = [kept]
                 for at, scores, other in self.scores(ids, vectors):
                     query, candidate = np.nonzero(other & (scores >= self.low[at][:, None]))
-                    found.append([at[query], scores[query, candidate], ids[candidate]])
+                    found.append([at[query], scores[query, candidate], ids.to_numpy()[candidate]])
                 query, score, of = (np.concatenate(c) for c in zip(*found))
                 order = np.lexsort((of, -score, query))
                 query, score, of = query[order], score[order], of[order]
@@ -112,7 +112,7 @@ def top_matches(candidates: DataFrame, queries: DataFrame, k: int = TOP) -> Data
     """The ``k`` candidates of highest inner product for each query, exactly.
 
     Both tables need ``id`` and ``vector`` of whole numbers without nulls (see
-    ``whole_vectors``). Returns ``query_id``, ``rank`` from 1, ``match_id`` and
+    ``whole_vectors``), whose products stay below 2^53. Returns ``query_id``, ``rank`` from 1, ``match_id`` and
     ``score``; ties go to the smaller id. A query has no rows with its own id
     or without an id as matches, only vectors of its own length, and fewer than
     ``k`` rows if there are no more. Repeated candidates count one by one; equal

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,11 +23,10 @@ def whole_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Dat
     return vectors.where(usable(vector)).select(F.col(id_column).cast("long").alias("id"), scaled.alias("vector"))
 
 
-def matrices(ids: pa.Array, vectors: pa.ListArray):
-    """Yields ids and matrix (a row each) of the vectors of each length."""
+def matrices(ids: pa.Array, vectors: pa.ListArray) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Ids and matrix (a row each) of the vectors of each length."""
     sizes, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    ids, starts = ids.to_numpy(), np.cumsum(sizes) - sizes
+    starts = np.cumsum(sizes) - sizes
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
-        whole = values.reshape(-1, size) if len(rows) == len(sizes) else values[starts[rows][:, None] + np.arange(size)]
-        yield ids[rows], whole
+        yield ids.take(pa.array(rows)), values[starts[rows][:, None] + np.arange(size)]

@@ -164,7 +164,7 @@ def whitened(vectors: DataFrame, count: int = COMPONENTS) -> DataFrame:
                 k, many = len(values), len(rows)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.repeat(ids, k)),
+                        ids.take(pa.array(np.repeat(np.arange(many), k))),
                         pa.array(np.tile(np.arange(1, k + 1, dtype=np.int32), many)),
                         pa.array(np.full(k * many, n)),
                         pa.array(np.repeat((apart**2).sum(1), k), mask=np.repeat(~fits, k)),
