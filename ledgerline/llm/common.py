@@ -58,15 +58,26 @@ def shingle_hashes(words: Column, size: int) -> Column:
     return let(words, hashes)
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Writes a table to the shared checkpoint folder and reads it back.
+def new_path(spark: SparkSession) -> str:
+    """A path in the shared checkpoint folder that nothing has used yet."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+
+
+def remove_stored(spark: SparkSession, path: str) -> None:
+    """Deletes a table that this run stored at a ``new_path`` and doesn't read any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Writes a table to the shared checkpoint folder (or a new path in it) and reads it back.
 
     Later steps then start from compressed files that every executor can read,
     whatever becomes of the executors that computed them, and the planner knows
     the table's size.
     """
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    path = path or new_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -7,9 +7,11 @@ states that words with its ending are in; that is all there is to go by for
 unknown words. So the model gives every text an exact probability, which the
 scaled forward recursion computes over the whole text.
 
-Documents are handled in blocks with a vocabulary each. Counts are asked for
-once per block and word, not per token. Blocks are stored in buckets, so that
-only counts move between machines.
+Documents are handled in blocks with a vocabulary each. Words are dealt into
+shards by hash. In every round a block tells each shard how its words' places
+are shared among the states, and each shard answers with the shares over all
+blocks. Such a message is one row of 16-bit fractions; blocks and shards are
+stored in buckets, so that nothing else moves between machines.
 """
 
 from __future__ import annotations
@@ -25,18 +27,21 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import documents, in_buckets, stored
+from ledgerline.llm.common import documents, in_buckets, new_path, remove_stored, stored
 
 STATES = 6
 #: Words are of one kind if their endings have the same hash; kind 0 is the end of a text.
 KINDS = 256
 ROUNDS = 5
 BLOCK_TOKENS = 4_000_000
-#: Training cuts texts into pieces of so many tokens; scoring doesn't.
-PIECE_TOKENS = 128
-PIECES_AT_ONCE = 8192
+#: Training keeps the states of so many tokens of a text at a time, and takes so many tokens of all texts at a time.
+SPAN = 256
+TOKENS_AT_ONCE = 1_000_000
+#: Words of a shard, counted once for each block.
+SHARD_WORDS = 1_000_000
 #: Stands for the end of a text in vocabularies; no word is white space.
 END = b"\n"
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 BLOCKS = (
     "block long, doc_id long, learn boolean, tokens binary, "
@@ -137,49 +142,68 @@ class HiddenMarkovModel:
         out[order] = total
         return out
 
-    def expected_counts(self, pieces: np.ndarray, sizes: np.ndarray, opening: np.ndarray) -> np.ndarray:
-        """Baum-Welch counts of first states, next states and kinds.
+    def expected_counts(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Baum-Welch counts of first states, next states and kinds over whole texts.
 
-        ``pieces`` holds one sequence of kinds a row, longest first, of which
-        ``sizes`` entries count; ``opening`` marks those that begin a text.
+        A first run keeps the states ahead of each span; spans are then run
+        again from the last to the first, with all their states at hand.
         """
         states, n_kinds = self.kinds.shape
+        texts = sorted(texts, key=len, reverse=True)
+        sizes = np.array([len(t) for t in texts])
+        tokens, starts = np.concatenate(texts), np.cumsum(sizes) - sizes
+        active = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")  # texts longer than t
         emit = np.ascontiguousarray(self.kinds.T, dtype=np.float32)
         following = self.following.astype(np.float32)
-        active = [int(np.searchsorted(-sizes, -t, side="left")) for t in range(int(sizes[0]))]  # longer than t
-        forward, scales, emitted = [], [], []
-        ahead = np.tile(self.first.astype(np.float32), (len(pieces), 1))
-        for t, n in enumerate(active):
-            emitted.append(emit[pieces[:n, t]])
-            now = ahead[:n] * emitted[t]
-            scales.append(now.sum(1, keepdims=True))
-            forward.append(now / scales[t])
-            ahead = forward[t] @ following
-        moves = np.zeros((states, states))
-        weights, back = [], np.ones((len(pieces), states), dtype=np.float32)
-        for t in range(len(active) - 1, -1, -1):
-            n = active[t]
-            if t + 1 < len(active):
-                m = active[t + 1]
-                later = emitted[t + 1] * back[:m] / scales[t + 1]
-                moves += forward[t][:m].T @ later
-                back[:m] = later @ following.T
-            weights.append(forward[t] * back[:n])
-        kinds = np.concatenate([pieces[:n, t] for t, n in reversed(list(enumerate(active)))])
-        weights = np.concatenate(weights)
-        by_kind = [np.bincount(kinds, weights[:, s], minlength=n_kinds) for s in range(states)]
-        first = weights[-active[0] :][opening].sum(0)
-        return np.concatenate([first, (moves * self.following).ravel(), *by_kind])
-
-
-def pieces_of(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts cut into rows of ``PIECE_TOKENS``, longest first, with their sizes and whether they begin a text."""
-    cut = [(t[at : at + PIECE_TOKENS], at == 0) for t in texts for at in range(0, len(t), PIECE_TOKENS)]
-    cut.sort(key=lambda c: -len(c[0]))
-    rows = np.zeros((len(cut), PIECE_TOKENS), dtype=np.int32)
-    for row, (piece, _) in zip(rows, cut):
-        row[: len(piece)] = piece
-    return rows, np.array([len(c[0]) for c in cut]), np.array([c[1] for c in cut])
+
+        def run(ahead: np.ndarray, first: int, end: int, keep: bool) -> tuple[np.ndarray, list]:
+            kept = []
+            for t in range(first, end):
+                n = active[t]
+                seen = tokens[starts[:n] + t]
+                emitted = emit[seen]
+                now = ahead[:n] * emitted
+                scale = now.sum(1, keepdims=True)
+                now /= scale
+                ahead = now @ following
+                if keep:
+                    kept.append((seen, now, emitted / scale))
+            return ahead, kept
+
+        spans = [(at, min(at + SPAN, len(active))) for at in range(0, len(active), SPAN)]
+        ahead = [np.tile(self.first.astype(np.float32), (len(texts), 1))]
+        for span in spans[:-1]:
+            ahead.append(run(ahead[-1], *span, keep=False)[0])
+
+        moves, by_kind = np.zeros((states, states)), np.zeros((states, n_kinds))
+        back, later = np.ones((len(texts), states), dtype=np.float32), None
+        for span in reversed(spans):
+            found = run(ahead.pop(), *span, keep=True)[1]
+            weights = []
+            for seen, now, scaled in reversed(found):
+                if later is not None:
+                    moves += now[: len(later)].T @ later
+                    back[: len(later)] = later @ following.T
+                weights.append(now * back[: len(now)])
+                later = scaled * back[: len(now)]
+            seen = np.concatenate([f[0] for f in reversed(found)])
+            each = np.concatenate(weights)
+            for s in range(states):
+                by_kind[s] += np.bincount(seen, each[:, s], minlength=n_kinds)
+        return np.concatenate([weights[-1].sum(0), (moves * self.following).ravel(), by_kind.ravel()])
+
+
+def by_length(texts: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Texts of similar length together, some ``TOKENS_AT_ONCE`` at a time."""
+    waiting, size = [], 0
+    for text in sorted(texts, key=len, reverse=True):
+        waiting.append(text)
+        size += len(text)
+        if size >= TOKENS_AT_ONCE:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
 
 
 @dataclass
@@ -202,88 +226,160 @@ class WordStates:
         return HiddenMarkovModel(self.first, self.following, (expected.T + self.leaning[:, kinds]) / self.totals[:, None])
 
 
-IN_STATES = [f"in_{s}" for s in range(STATES)]
-COUNTS = "word long, kind int, n long, " + ", ".join(f"{c} double" for c in IN_STATES)
-
-
-def _vocabulary(rows: pa.Table, known: pa.Table) -> tuple[pa.Table, dict, np.ndarray, np.ndarray]:
-    """A block's texts, its vocabulary's row, and corpus and expected counts of the vocabulary."""
-    is_text = rows.column("tokens").is_valid()
-    own = {c: rows.filter(rows.column("words").is_valid()).column(c).combine_chunks().flatten().to_numpy() for c in ("words", "word_kinds", "seen")}
-    n, expected = np.zeros(len(own["words"])), np.zeros((len(own["words"]), STATES))
-    at = known.column("at").to_numpy()
-    n[at] = known.column("n").to_numpy()
-    for s, column in enumerate(IN_STATES):
-        expected[at, s] = known.column(column).to_numpy()
-    return rows.filter(is_text), own, n, expected
-
-
-def _tokens(rows: pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(t.as_py(), dtype=np.int32) for t in rows.column("tokens")]
-
+ASKED = "shard int, block long, words binary, word_kinds binary, seen binary"
+#: From blocks to shards: shares of a block's words. A block's row without a shard has its sums instead.
+TOLD = "shard int, block long, shares binary, sums array<double>"
+#: From shards to blocks: shares of the block's words over all blocks, and how often training texts have them.
+ANSWERED = "of_shard int, of_block long, shares binary, n binary"
+
+
+def packed_shares(expected: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Expected counts of words (rows) by state as 16-bit fractions of their places."""
+    return np.rint(expected / np.maximum(n, 1)[:, None] * 65535).astype(np.uint16)
+
+
+def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+
+
+def by_shard(words: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of words in the order of their shards, the shards there are, and where each begins."""
+    shard = words % shards
+    order = np.argsort(shard, kind="stable")
+    return order, *np.unique(shard[order], return_index=True)
+
+
+def answers(asked: pa.Table, told: pa.Table | None, start: np.ndarray) -> pa.Table:
+    """A shard's answers to all blocks. Before the first round, ``start`` has the shares of each kind (row: state)."""
+    asked = asked.sort_by("block")
+    words, seen = joined(asked.column("words"), np.int64), joined(asked.column("seen"), np.int32)
+    if told is None:
+        shares = start.T[joined(asked.column("word_kinds"), np.uint8)]
+    else:
+        shares = joined(told.sort_by("block").column("shares"), np.uint16).reshape(-1, STATES) / 65535
+    different, at = np.unique(words, return_inverse=True)
+    n = np.bincount(at, weights=seen, minlength=len(different))
+    total = np.stack([np.bincount(at, weights=shares[:, s] * seen, minlength=len(different)) for s in range(STATES)], axis=1)
+    packed, n = packed_shares(total, n)[at], n.astype(np.int64)[at]
+    cuts = np.cumsum([len(w.as_py()) // 8 for w in asked.column("words")])[:-1]
+    return pa.table({
+        "of_shard": asked.column("shard"),
+        "of_block": asked.column("block"),
+        "shares": pa.array([x.tobytes() for x in np.split(packed, cuts)], pa.binary()),
+        "n": pa.array([x.tobytes() for x in np.split(n, cuts)], pa.binary()),
+    })
+
+
+class Block:
+    """A block's texts and vocabulary, with the counts of its words in the whole corpus."""
+
+    def __init__(self, rows: pa.Table, answered: pa.Table, shards: int):
+        own = rows.filter(rows.column("words").is_valid())
+        self.words, self.kinds, self.seen = (own.column(c).combine_chunks().flatten().to_numpy() for c in ("words", "word_kinds", "seen"))
+        self.rows = rows.filter(rows.column("tokens").is_valid())
+        self.order, self.shards, self.cuts = by_shard(self.words, shards)
+        answered = answered.sort_by("of_shard")
+        self.n, self.expected = np.empty(len(self.words), dtype=np.int64), np.empty((len(self.words), STATES))
+        self.n[self.order] = joined(answered.column("n"), np.int64)
+        self.expected[self.order] = joined(answered.column("shares"), np.uint16).reshape(-1, STATES) / 65535
+        self.expected *= self.n[:, None]
+
+    def texts(self, learn: bool = False) -> list[np.ndarray]:
+        rows = self.rows.filter(self.rows.column("learn")) if learn else self.rows
+        return [np.frombuffer(t.as_py(), dtype=np.int32) for t in rows.column("tokens")]
+
+    def count(self, states: WordStates) -> pa.Table:
+        """One round of Baum-Welch over the texts to learn from."""
+        model = states.over(self.kinds, self.expected)
+        total = np.zeros(STATES * (1 + STATES + len(self.words)))
+        for texts in by_length(self.texts(learn=True)):
+            total += model.expected_counts(texts)
+        moves, by_word = np.split(total, [STATES * (1 + STATES)])
+        by_word = by_word.reshape(STATES, -1)
+        by_kind = [np.bincount(self.kinds, w, minlength=KINDS) for w in by_word]
+        shares = np.split(packed_shares(by_word.T, self.seen)[self.order], self.cuts[1:])
+        block = self.rows.column("block")[0].as_py()
+        return pa.table({
+            "shard": pa.array([*self.shards, None], pa.int32()),
+            "block": pa.array([block] * (len(shares) + 1), pa.int64()),
+            "shares": pa.array([*(x.tobytes() for x in shares), None], pa.binary()),
+            "sums": pa.array([None] * len(shares) + [np.concatenate([moves, *by_kind])], pa.list_(pa.float64())),
+        })
 
-def train(blocks: DataFrame, asked: DataFrame, counts: DataFrame, rounds: int = ROUNDS) -> tuple[WordStates, DataFrame]:
-    """Baum-Welch over the texts to learn from: what blocks share, and the table of expected counts.
 
-    ``asked`` has ``block``, ``at`` and ``word`` of each vocabulary; ``counts``
-    has ``word``, ``kind`` and ``n``.
+class Corpus:
+    """Blocks of documents and shards of words, which answer each other."""
+
+    def __init__(self, slim: DataFrame):
+        self.spark = slim.sparkSession
+        self.blocks = in_buckets(slim.mapInArrow(_blocks, BLOCKS), "block")
+        vocabularies = self.blocks.where("words is not null")
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_words = vocabularies.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
+        self.shards = shards = parts * (1 + n_words // (parts * SHARD_WORDS))
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, *vocabulary in zip(*(batch.column(c) for c in ("block", "words", "word_kinds", "seen"))):
+                    words, kinds, seen = (np.array(v.values) for v in vocabulary)
+                    order, found, cuts = by_shard(words, shards)
+                    parts = [[x.tobytes() for x in np.split(v[order], cuts[1:])] for v in (words, kinds.astype(np.uint8), seen)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found, pa.int32()), pa.array([block.as_py()] * len(found), pa.int64()), *(pa.array(p, pa.binary()) for p in parts)],
+                        names=["shard", "block", "words", "word_kinds", "seen"],
+                    )
+
+        self.asked = in_buckets(vocabularies.mapInArrow(ask, ASKED).repartition(parts, "shard"), "shard")
+
+        def count(rows: pa.Table) -> pa.Table:
+            words, first, at = np.unique(joined(rows.column("words"), np.int64), return_index=True, return_inverse=True)
+            kinds, n = joined(rows.column("word_kinds"), np.uint8)[first], np.bincount(at, joined(rows.column("seen"), np.int32))
+            return pa.table({"kind": np.arange(KINDS), "n": np.bincount(kinds, n, KINDS), "types": np.bincount(kinds, n > 0, KINDS)})
+
+        self.tokens, self.types = np.zeros(KINDS), np.zeros(KINDS)
+        counts = self.asked.groupBy("shard").applyInArrow(count, "kind long, n double, types double")
+        for kind, n, types in counts.groupBy("kind").agg(F.sum("n"), F.sum("types")).collect():
+            self.tokens[kind], self.types[kind] = n, types
+
+    def answered(self, told: DataFrame | None, start: np.ndarray) -> DataFrame:
+        asked = self.asked.groupBy("shard")
+        if told is None:
+            return asked.applyInArrow(lambda rows: answers(rows, None, start), ANSWERED)
+        told = told.where("shard is not null").select(F.col("shard").alias("of_shard"), "block", "shares")
+        return asked.cogroup(told.groupBy("of_shard")).applyInArrow(lambda rows, found: answers(rows, found, start), ANSWERED)
+
+    def each_block(self, answered: DataFrame, apply, schema: str) -> DataFrame:
+        """``apply`` to each block with its answers."""
+        shards = self.shards
+        pairs = self.blocks.groupBy("block").cogroup(answered.groupBy("of_block"))
+        return pairs.applyInArrow(lambda rows, found: apply(Block(rows, found, shards)), schema)
+
+
+def train(corpus: Corpus, rounds: int = ROUNDS) -> tuple[WordStates, DataFrame]:
+    """Baum-Welch over the texts to learn from: what blocks share, and the shards' last answers.
+
+    Each round's table replaces the one before, and its shuffle files go when it is stored.
     """
-    tokens, types = np.zeros(KINDS), np.zeros(KINDS)
-    for row in counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
-        tokens[row["kind"]], types[row["kind"]] = row["n"], row["types"]
-    model = HiddenMarkovModel.start(tokens)
-    shares = model.kinds / model.kinds.sum(0)
-    states = WordStates.of(model, tokens * shares, types)
-
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dealt = batch.column(2).to_numpy() * shares[:, batch.column(1).to_numpy()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, dealt)], names=["word", "kind", "n", *IN_STATES])
-
-    expected = counts.select("word", "kind", "n").mapInArrow(start, COUNTS)
-    for _ in range(rounds):
-
-        def count(rows: pa.Table, known: pa.Table) -> pa.Table:
-            rows, own, _, before = _vocabulary(rows, known)
-            model = states.over(own["word_kinds"], before)
-            total, waiting, size = np.zeros(STATES * (1 + STATES + len(before))), [], 0
-            for text in _tokens(rows.filter(rows.column("learn"))):
-                waiting.append(text)
-                size += len(text)
-                if size >= PIECES_AT_ONCE * PIECE_TOKENS:
-                    total += model.expected_counts(*pieces_of(waiting))
-                    waiting, size = [], 0
-            if waiting:
-                total += model.expected_counts(*pieces_of(waiting))
-            seen = own["seen"] > 0
-            moves, by_word = np.split(total, [STATES * (1 + STATES)])
-            found = np.concatenate([moves.reshape(-1, STATES), by_word.reshape(STATES, -1).T[seen]])
-            # First and next states go along as rows without a word.
-            return pa.table({
-                "word": pa.array([None] * (1 + STATES) + own["words"][seen].tolist(), pa.int64()),
-                "kind": pa.array(np.r_[: 1 + STATES, own["word_kinds"][seen]], pa.int32()),
-                "n": pa.array(np.r_[[0] * (1 + STATES), own["seen"][seen]], pa.int64()),
-                **{c: found[:, s] for s, c in enumerate(IN_STATES)},
-            })
-
-        summed = with_counts(blocks, asked, expected).applyInArrow(count, COUNTS)
-        expected = stored(summed.groupBy("word", "kind").agg(*(F.sum(c).alias(c) for c in ("n", *IN_STATES))))
-        moves, by_kind = np.zeros((1 + STATES, STATES)), np.zeros((STATES, KINDS))
-        sums = expected.groupBy(F.col("word").isNull().alias("move"), "kind").agg(*(F.sum(c).alias(c) for c in IN_STATES))
-        for row in sums.collect():  # a row for each state and kind
-            if row["move"]:
-                moves[row["kind"]] = [row[c] for c in IN_STATES]
-            else:
-                by_kind[:, row["kind"]] = [row[c] for c in IN_STATES]
-        model = HiddenMarkovModel.from_counts(np.concatenate([moves.ravel(), by_kind.ravel()]), STATES, KINDS)
-        states = WordStates.of(model, by_kind, types)
-    return states, expected
-
-
-def with_counts(blocks: DataFrame, asked: DataFrame, expected: DataFrame):
-    """Each block together with the counts of its vocabulary."""
-    known = asked.join(expected.drop("kind"), "word").select(F.col("block").alias("of_block"), "at", "n", *IN_STATES)
-    return blocks.groupBy("block").cogroup(known.groupBy("of_block"))
+    spark = corpus.spark
+    model = HiddenMarkovModel.start(corpus.tokens)
+    start = model.kinds / model.kinds.sum(0)
+    states, told, path = WordStates.of(model, corpus.tokens * start, corpus.types), None, None
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        for _ in range(rounds):
+            last, path = path, new_path(spark)
+            told = stored(corpus.each_block(corpus.answered(told, start), lambda block, states=states: block.count(states), TOLD), path)
+            if last:
+                remove_stored(spark, last)
+            sums = np.zeros(STATES * (1 + STATES + KINDS))
+            for at, total in told.select(F.posexplode("sums").alias("at", "x")).groupBy("at").agg(F.sum("x")).collect():
+                sums[at] = total
+            model = HiddenMarkovModel.from_counts(sums, STATES, KINDS)
+            states = WordStates.of(model, sums[STATES * (1 + STATES) :].reshape(STATES, KINDS), corpus.types)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return states, corpus.answered(told, start)
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -297,32 +393,26 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     one by one; an empty table gives no rows.
     """
     slim = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("string"))
-    blocks = in_buckets(slim.mapInArrow(_blocks, BLOCKS), "block")
-    vocabularies = blocks.where("words is not null").select("block", F.posexplode(F.arrays_zip("words", "word_kinds", "seen")).alias("at", "w"))
-    asked = vocabularies.select("block", "at", F.col("w.words").alias("word"))
-    counts = stored(
-        vocabularies.where("w.seen > 0").groupBy(F.col("w.words").alias("word")).agg(F.first("w.word_kinds").alias("kind"), F.sum("w.seen").alias("n"))
-    )
-    states, expected = train(blocks, asked, counts)
-    all_tokens, all_types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    corpus = Corpus(slim)
+    states, answered = train(corpus)
+    all_tokens, all_types = int(corpus.tokens.sum()), int(corpus.types.sum())
     base = np.log10(all_tokens + all_types + 1)
 
-    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        rows, own, n, counted = _vocabulary(rows, known)
-        gains, texts = np.log10(n + 1), _tokens(rows)
+    def score(block: Block) -> pa.Table:
+        gains, texts = np.log10(block.n + 1), block.texts()
         sizes = np.array([len(t) for t in texts])
         return pa.table({
-            "doc_id": rows.column("doc_id"),
-            "learn": rows.column("learn"),
+            "doc_id": block.rows.column("doc_id"),
+            "learn": block.rows.column("learn"),
             "n_tokens": pa.array(sizes, pa.int64()),
-            "n_known": pa.array([int((n[t] > 0).sum()) for t in texts], pa.int64()),
+            "n_known": pa.array([int((block.n[t] > 0).sum()) for t in texts], pa.int64()),
             "train_tokens": pa.array([all_tokens] * len(sizes), pa.int64()),
             "base_score": np.array([gains[t].sum() for t in texts]) - sizes * base,
-            "score": states.over(own["word_kinds"], counted).log_likelihoods(texts) / np.log(10),
+            "score": states.over(block.kinds, block.expected).log_likelihoods(texts) / np.log(10),
         })
 
-    return with_counts(blocks, asked, expected).applyInArrow(
-        score, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return corpus.each_block(
+        answered, score, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 

@@ -332,7 +332,7 @@ def test_training_rounds_raise_the_likelihood():
     model = language_model.HiddenMarkovModel.start(np.bincount(np.concatenate(texts), minlength=256).astype(float))
     before = model.log_likelihoods(texts).sum()
     for _ in range(4):
-        counts = model.expected_counts(*language_model.pieces_of(texts))
+        counts = model.expected_counts(texts)
         assert counts[6 + 36 :].sum() == pytest.approx(sum(map(len, texts)), rel=1e-4)
         model = language_model.HiddenMarkovModel.from_counts(counts, 6, 256)
         after = model.log_likelihoods(texts).sum()
@@ -340,6 +340,28 @@ def test_training_rounds_raise_the_likelihood():
         before = after
 
 
+def test_expected_counts_equal_the_sum_over_all_state_paths(monkeypatch):
+    draw = np.random.default_rng(6)
+    norm = lambda x: x / x.sum(-1, keepdims=True)
+    model = language_model.HiddenMarkovModel(norm(draw.random(2)), norm(draw.random((2, 2))), norm(draw.random((2, 3))))
+    texts = [np.array(t, dtype=np.int32) for t in ([1, 2, 0], [0], [2, 2, 1, 1, 0, 2, 1, 0], [1, 0])]
+    first, moves, kinds = np.zeros(2), np.zeros((2, 2)), np.zeros((2, 3))
+    for text in texts:
+        paths = {}
+        for path in itertools.product(range(2), repeat=len(text)):
+            chances = [model.first[path[0]], *(model.following[a, b] for a, b in zip(path, path[1:])), *model.kinds[list(path), text]]
+            paths[path] = math.prod(chances)
+        for path, chance in paths.items():
+            chance /= sum(paths.values())
+            first[path[0]] += chance
+            np.add.at(moves, (path[:-1], path[1:]), chance)
+            np.add.at(kinds, (path, text), chance)
+    want = np.concatenate([first, moves.ravel(), kinds.ravel()])
+    for span in (1, 3, 256):  # texts of more and of fewer tokens than a span
+        monkeypatch.setattr(language_model, "SPAN", span)
+        assert np.allclose(model.expected_counts(texts), want, atol=1e-5)
+
+
 def test_base_scores_match_counts(docs, nothing):
     learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
     found = language_model.score_texts(docs, learn).toPandas()
