@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,3 +96,21 @@ def in_buckets(df: DataFrame, key: str) -> DataFrame:
     found = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # forgets the name; the files stay
     return found
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    """Rows of a task in blocks of about ``most`` bytes of text, which is the second column."""
+    waiting, size = [], 0
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < len(ends):  # a batch may hold several blocks
+            before = (ends[first - 1] if first else 0) - size
+            end = min(int(np.searchsorted(ends, before + most)) + 1, len(ends))
+            waiting.append(batch.slice(first, end - first))
+            size, first = int(ends[end - 1] - before), end
+            if size >= most:
+                yield pa.Table.from_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)

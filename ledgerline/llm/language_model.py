@@ -22,21 +22,21 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import documents, in_buckets, new_path, remove_stored, stored
+from ledgerline.llm.common import SPACES, documents, in_buckets, new_path, remove_stored, stored, text_blocks
 
 STATES = 6
 #: Words are of one kind if their endings have the same hash; kind 0 is the end of a text.
 KINDS = 256
 ROUNDS = 5
-BLOCK_TOKENS = 4_000_000
-#: Training keeps the states of so many tokens of a text at a time, and takes so many tokens of all texts at a time.
-SPAN = 256
-TOKENS_AT_ONCE = 1_000_000
+BLOCK_BYTES = 24_000_000
+#: Training keeps the states of so many tokens at a time.
+TOKENS_AT_ONCE = 500_000
 #: Words of a shard, counted once for each block.
 SHARD_WORDS = 1_000_000
 #: Stands for the end of a text in vocabularies; no word is white space.
@@ -47,59 +47,52 @@ BLOCKS = (
     "block long, doc_id long, learn boolean, tokens binary, "
     "words array<long>, word_kinds array<int>, seen array<int>"
 )
+BLOCK_ROWS = pa.schema([
+    ("block", pa.int64()), ("doc_id", pa.int64()), ("learn", pa.bool_()), ("tokens", pa.binary()),
+    ("words", pa.list_(pa.int64())), ("word_kinds", pa.list_(pa.int32())), ("seen", pa.list_(pa.int32())),
+])
 
 
 def word_kind(word: bytes) -> int:
     return 0 if word == END else 1 + crc32(word[-3:]) % (KINDS - 1)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def encoded_block(block: int, docs: pa.Table) -> Iterator[pa.RecordBatch]:
     """Encodes texts by the positions of their words in the block's vocabulary, which follows them."""
-    schema = pa.schema([
-        ("block", pa.int64()), ("doc_id", pa.int64()), ("learn", pa.bool_()), ("tokens", pa.binary()),
-        ("words", pa.list_(pa.int64())), ("word_kinds", pa.list_(pa.int32())), ("seen", pa.list_(pa.int32())),
-    ])
-    block = TaskContext.get().partitionId() << 32
-
-    class Vocabulary(dict):
-        def __missing__(self, word):
-            self[word] = len(self)
-            return len(self) - 1
-
-    def finished():
-        kinds = np.fromiter(map(word_kind, vocabulary), dtype=np.uint8, count=len(vocabulary))
-        seen = np.zeros(len(vocabulary), dtype=np.int32)
-        for _, learn, tokens in rows:
-            if learn:
-                np.add.at(seen, tokens, 1)
-        words = np.fromiter(map(xxhash.xxh64_intdigest, vocabulary), dtype=np.uint64, count=len(vocabulary)).view(np.int64)
-        n = len(rows)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([block] * (n + 1), pa.int64()),
-                pa.array([r[0] for r in rows] + [None], pa.int64()),
-                pa.array([r[1] for r in rows] + [None], pa.bool_()),
-                pa.array([r[2].tobytes() for r in rows] + [None], pa.binary()),
-                pa.array([None] * n + [words], pa.list_(pa.int64())),
-                pa.array([None] * n + [kinds.astype(np.int32)], pa.list_(pa.int32())),
-                pa.array([None] * n + [seen], pa.list_(pa.int32())),
-            ],
-            schema=schema,
-        )
-
-    vocabulary, rows, size = Vocabulary(), [], 0
-    for batch in batches:
-        for doc_id, learn, text in zip(*(batch.column(i) for i in range(3))):
-            words = (text.as_py() or "").encode("utf-8", "replace").lower().split()
-            words.append(END)
-            tokens = np.fromiter(map(vocabulary.__getitem__, words), dtype=np.int32, count=len(words))
-            rows.append((doc_id.as_py(), learn.as_py(), tokens))
-            size += len(words)
-            if size >= BLOCK_TOKENS:
-                yield from finished()
-                vocabulary, rows, size, block = Vocabulary(), [], 0, block + 1
-    if rows:
-        yield from finished()
+    n = len(docs)
+    texts = pc.ascii_trim(pc.ascii_lower(pc.fill_null(docs.column(1), "").combine_chunks()), characters=SPACES)
+    texts = texts.filter(has_words := pc.not_equal(texts, ""))
+    cut = pc.ascii_split_whitespace(texts)
+    sizes = np.ones(n, dtype=np.int64)  # with the end
+    sizes[has_words.to_numpy(zero_copy_only=False)] += cut.value_lengths().to_numpy()
+    coded = cut.flatten().dictionary_encode()
+    vocabulary, ends = len(coded.dictionary) + 1, np.cumsum(sizes)
+    tokens = np.full(ends[-1], vocabulary - 1, dtype=np.int32)
+    is_word = np.ones(len(tokens), dtype=bool)
+    is_word[ends - 1] = False
+    tokens[is_word] = coded.indices.to_numpy()
+
+    kinds, words = np.empty(vocabulary, dtype=np.int32), np.empty(vocabulary, dtype=np.uint64)
+    for at in range(0, vocabulary, 20_000):
+        some = coded.dictionary[at : at + 20_000].cast(pa.binary()).to_pylist()
+        some += [END] * (at + 20_000 >= vocabulary)
+        kinds[at : at + 20_000] = list(map(word_kind, some))[: vocabulary - at]
+        words[at : at + 20_000] = list(map(xxhash.xxh64_intdigest, some))[: vocabulary - at]
+    learn = pc.fill_null(docs.column(2), False).combine_chunks()
+    seen = np.bincount(tokens[np.repeat(learn.to_numpy(zero_copy_only=False), sizes)], minlength=vocabulary)
+
+    offsets = pa.py_buffer(np.r_[0, 4 * ends].astype(np.int32))
+    columns = {"doc_id": docs.column(0).combine_chunks(), "learn": learn, "tokens": pa.Array.from_buffers(pa.binary(), n, [None, offsets, pa.py_buffer(tokens)])}
+    own = {"words": [words.view(np.int64)], "word_kinds": [kinds], "seen": [seen.astype(np.int32)]}
+    for rows, size in ((columns, n), (own, 1)):
+        rows["block"] = np.full(size, block)
+        yield pa.RecordBatch.from_arrays([pa.array(rows[f.name], f.type) if f.name in rows else pa.nulls(size, f.type) for f in BLOCK_ROWS], schema=BLOCK_ROWS)
+
+
+def encoded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = TaskContext.get().partitionId() << 32
+    for number, block in enumerate(text_blocks(batches, BLOCK_BYTES)):
+        yield from encoded_block(first + number, block)
 
 
 @dataclass
@@ -145,8 +138,9 @@ class HiddenMarkovModel:
     def expected_counts(self, texts: list[np.ndarray]) -> np.ndarray:
         """Baum-Welch counts of first states, next states and kinds over whole texts.
 
-        A first run keeps the states ahead of each span; spans are then run
-        again from the last to the first, with all their states at hand.
+        Texts too long to keep all states run twice: a first run keeps the
+        states ahead of each span; spans are then run again from the last to
+        the first, with all their states at hand.
         """
         states, n_kinds = self.kinds.shape
         texts = sorted(texts, key=len, reverse=True)
@@ -170,7 +164,8 @@ class HiddenMarkovModel:
                     kept.append((seen, now, emitted / scale))
             return ahead, kept
 
-        spans = [(at, min(at + SPAN, len(active))) for at in range(0, len(active), SPAN)]
+        cuts = np.unique(np.r_[0, np.searchsorted(np.cumsum(active), np.arange(TOKENS_AT_ONCE, sizes.sum() - TOKENS_AT_ONCE // 2, TOKENS_AT_ONCE)), len(active)])
+        spans = list(zip(cuts.tolist(), cuts[1:].tolist()))
         ahead = [np.tile(self.first.astype(np.float32), (len(texts), 1))]
         for span in spans[:-1]:
             ahead.append(run(ahead[-1], *span, keep=False)[0])
@@ -233,6 +228,9 @@ TOLD = "shard int, block long, shares binary, sums array<double>"
 ANSWERED = "of_shard int, of_block long, shares binary, n binary"
 
 
+LEARNT = "learn or words is not null"
+
+
 def packed_shares(expected: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Expected counts of words (rows) by state as 16-bit fractions of their places."""
     return np.rint(expected / np.maximum(n, 1)[:, None] * 65535).astype(np.uint16)
@@ -275,6 +273,7 @@ class Block:
 
     def __init__(self, rows: pa.Table, answered: pa.Table, shards: int):
         own = rows.filter(rows.column("words").is_valid())
+        self.number = own.column("block")[0].as_py()
         self.words, self.kinds, self.seen = (own.column(c).combine_chunks().flatten().to_numpy() for c in ("words", "word_kinds", "seen"))
         self.rows = rows.filter(rows.column("tokens").is_valid())
         self.order, self.shards, self.cuts = by_shard(self.words, shards)
@@ -298,10 +297,9 @@ class Block:
         by_word = by_word.reshape(STATES, -1)
         by_kind = [np.bincount(self.kinds, w, minlength=KINDS) for w in by_word]
         shares = np.split(packed_shares(by_word.T, self.seen)[self.order], self.cuts[1:])
-        block = self.rows.column("block")[0].as_py()
         return pa.table({
             "shard": pa.array([*self.shards, None], pa.int32()),
-            "block": pa.array([block] * (len(shares) + 1), pa.int64()),
+            "block": pa.array([self.number] * (len(shares) + 1), pa.int64()),
             "shares": pa.array([*(x.tobytes() for x in shares), None], pa.binary()),
             "sums": pa.array([None] * len(shares) + [np.concatenate([moves, *by_kind])], pa.list_(pa.float64())),
         })
@@ -312,7 +310,7 @@ class Corpus:
 
     def __init__(self, slim: DataFrame):
         self.spark = slim.sparkSession
-        self.blocks = in_buckets(slim.mapInArrow(_blocks, BLOCKS), "block")
+        self.blocks = in_buckets(slim.mapInArrow(encoded_blocks, BLOCKS), "block")
         vocabularies = self.blocks.where("words is not null")
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         n_words = vocabularies.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
@@ -348,10 +346,10 @@ class Corpus:
         told = told.where("shard is not null").select(F.col("shard").alias("of_shard"), "block", "shares")
         return asked.cogroup(told.groupBy("of_shard")).applyInArrow(lambda rows, found: answers(rows, found, start), ANSWERED)
 
-    def each_block(self, answered: DataFrame, apply, schema: str) -> DataFrame:
+    def each_block(self, answered: DataFrame, apply, schema: str, rows: str = "true") -> DataFrame:
         """``apply`` to each block with its answers."""
         shards = self.shards
-        pairs = self.blocks.groupBy("block").cogroup(answered.groupBy("of_block"))
+        pairs = self.blocks.where(rows).groupBy("block").cogroup(answered.groupBy("of_block"))
         return pairs.applyInArrow(lambda rows, found: apply(Block(rows, found, shards)), schema)
 
 
@@ -369,7 +367,7 @@ def train(corpus: Corpus, rounds: int = ROUNDS) -> tuple[WordStates, DataFrame]:
     try:
         for _ in range(rounds):
             last, path = path, new_path(spark)
-            told = stored(corpus.each_block(corpus.answered(told, start), lambda block, states=states: block.count(states), TOLD), path)
+            told = stored(corpus.each_block(corpus.answered(told, start), lambda block, states=states: block.count(states), TOLD, LEARNT), path)
             if last:
                 remove_stored(spark, last)
             sums = np.zeros(STATES * (1 + STATES + KINDS))
@@ -392,7 +390,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     which only the end is scored. Repeated rows are learnt from, and scored,
     one by one; an empty table gives no rows.
     """
-    slim = docs.select(F.col("doc_id").cast("long"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col("text").cast("string"))
+    slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn, F.lit(False)).alias("learn"))
     corpus = Corpus(slim)
     states, answered = train(corpus)
     all_tokens, all_types = int(corpus.tokens.sum()), int(corpus.types.sum())

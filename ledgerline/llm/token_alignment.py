@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ledgerline.llm.common import documents, in_buckets
+from ledgerline.llm.common import documents, in_buckets, text_blocks
 from ledgerline.llm.packing import AFTER_LATIN, BYTE_LETTERS, PRINTABLE
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -220,8 +220,8 @@ def aligned_block(block: int, docs: pa.Table, tokenizers: TokenizerPair, digest:
     found = WordAlignments(coded.dictionary, tokenizers)
     pair_docs = np.zeros(len(found.pairs), dtype=np.int64)
     starts = np.cumsum(sizes) - sizes
-    cuts = np.unique(np.searchsorted(starts, np.arange(0, len(coded), WORDS_AT_ONCE)))
-    for first, end in zip(cuts, [*cuts[1:], len(docs)]):
+    cuts = np.unique(np.r_[np.searchsorted(starts, np.arange(0, len(coded), WORDS_AT_ONCE)), len(docs)])
+    for first, end in zip(cuts, cuts[1:]):
         n, size = end - first, sizes[first:end]
         word, doc = coded.indices[starts[first] : starts[first] + size.sum()].to_numpy(), np.repeat(np.arange(n), size)
         whole = np.bincount(doc, weights=~found.kept[word], minlength=n) == 0  # an empty text has an empty word, which isn't kept
@@ -249,24 +249,6 @@ def aligned_block(block: int, docs: pa.Table, tokenizers: TokenizerPair, digest:
     yield block_rows(block, **{c: lists([len(x)], x) for c, x in of_pairs.items()})
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], tokenizers: TokenizerPair, digest: bool) -> Iterator[pa.RecordBatch]:
-    block, waiting, size = TaskContext.get().partitionId() << 32, [], 0
-    for batch in batches:
-        # A batch may hold more than a block of long texts.
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
-        first = 0
-        while first < len(ends):
-            taken = (ends[first - 1] if first else 0) - size
-            end = min(int(np.searchsorted(ends, taken + BLOCK_BYTES)) + 1, len(ends))
-            waiting.append(batch.slice(first, end - first))
-            size, first = int(ends[end - 1] - taken), end
-            if size >= BLOCK_BYTES:
-                yield from aligned_block(block, pa.Table.from_batches(waiting), tokenizers, digest)
-                block, waiting, size = block + 1, [], 0
-    if waiting:
-        yield from aligned_block(block, pa.Table.from_batches(waiting), tokenizers, digest)
-
-
 def align_tokens(docs: DataFrame, a_file: str, b_file: str, digest: bool = False) -> DataFrame:
     """Aligns the tokens of two vocabularies over every whole text.
 
@@ -285,7 +267,9 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, digest: bool = False
         vocabularies = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
 
     def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _blocks(batches, TokenizerPair(*vocabularies.value), digest)
+        tokenizers, first = TokenizerPair(*vocabularies.value), TaskContext.get().partitionId() << 32
+        for number, block in enumerate(text_blocks(batches, BLOCK_BYTES)):
+            yield from aligned_block(first + number, block, tokenizers, digest)
 
     slim = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     blocks = in_buckets(slim.mapInArrow(blocks_of, BLOCKS_DDL), "block")

@@ -357,8 +357,8 @@ def test_expected_counts_equal_the_sum_over_all_state_paths(monkeypatch):
             np.add.at(moves, (path[:-1], path[1:]), chance)
             np.add.at(kinds, (path, text), chance)
     want = np.concatenate([first, moves.ravel(), kinds.ravel()])
-    for span in (1, 3, 256):  # texts of more and of fewer tokens than a span
-        monkeypatch.setattr(language_model, "SPAN", span)
+    for size in (2, 5, 500):  # some texts run in spans, or none
+        monkeypatch.setattr(language_model, "TOKENS_AT_ONCE", size)
         assert np.allclose(model.expected_counts(texts), want, atol=1e-5)
 
 

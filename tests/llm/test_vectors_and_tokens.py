@@ -4,6 +4,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,18 @@ def test_alignment_matches_cuts_at_common_ends(spark):
     assert set(map(tuple, short.collect())) == set(map(tuple, found.select("doc_id", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).collect()))
 
 
+def test_long_blocks_are_aligned_in_portions(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as a, open(f"{folder}/piece_bpe_32k.model", "rb") as b:
+        both = token_alignment.TokenizerPair(a.read(), b.read())
+    docs = pa.table({"doc_id": range(len(TEXTS)), "text": TEXTS})
+    whole = pa.Table.from_batches(token_alignment.aligned_block(0, docs, both, False))
+    monkeypatch.setattr(token_alignment, "WORDS_AT_ONCE", 7)
+    monkeypatch.setattr(token_alignment, "WORDS_ALIGNED", 5)
+    columns = ["doc_id", *token_alignment.SIZES, "groups", "words", "times", "pairs", "pair_docs"]
+    assert pa.Table.from_batches(token_alignment.aligned_block(0, docs, both, False)).select(columns) == whole.select(columns)
+
+
 def test_intervals_coalesce_where_none_overlap():
     draw = np.random.default_rng(8)
     starts = draw.integers(0, 300, 80)
