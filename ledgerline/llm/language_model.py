@@ -233,7 +233,7 @@ LEARNT = "learn or words is not null"
 
 def packed_shares(expected: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Expected counts of words (rows) by state as 16-bit fractions of their places."""
-    return np.rint(expected / np.maximum(n, 1)[:, None] * 65535).astype(np.uint16)
+    return np.rint(np.clip(expected / np.maximum(n, 1)[:, None], 0, 1) * 65535).astype(np.uint16)
 
 
 def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:

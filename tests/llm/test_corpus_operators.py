@@ -362,6 +362,12 @@ def test_expected_counts_equal_the_sum_over_all_state_paths(monkeypatch):
         assert np.allclose(model.expected_counts(texts), want, atol=1e-5)
 
 
+def test_shares_survive_their_packing():
+    expected = np.array([[3.0001, 0, 0, 0, 0, 0], [1.5, 0.5, 0, 0, 0, 1.0], [0.0] * 6])  # the first sums to a little over its 3 places
+    packed = language_model.packed_shares(expected, np.array([3, 3, 0]))
+    assert np.allclose(packed / 65535, [[1, 0, 0, 0, 0, 0], [1 / 2, 1 / 6, 0, 0, 0, 1 / 3], [0] * 6], atol=1e-5)
+
+
 def test_base_scores_match_counts(docs, nothing):
     learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 != 2
     found = language_model.score_texts(docs, learn).toPandas()
