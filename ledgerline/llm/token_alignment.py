@@ -37,9 +37,9 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Text with white space beside a space, or a space at an end. The pattern's \\s means ASCII white space only.
 NEAR_SPACE = r"(?:^|[\s\x0b\x1c-\x1f\x{85}\p{Z}]) | (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
-BLOCK_BYTES = 8_000_000
-WORDS_AT_ONCE = 100_000
-WORDS_ALIGNED = 20_000
+BLOCK_BYTES = 4_000_000
+WORDS_AT_ONCE = 50_000
+WORDS_ALIGNED = 5_000
 SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 #: Documents with their words as positions in the block's word list; a last row has each word's pairs.
 BLOCKS = pa.schema([
