@@ -94,6 +94,19 @@ def train_test_split(df: DataFrame, test_size: float = 0.25, seed: int = 42, has
     return ranked.withColumn("split", F.when(F.col("_rank") < m, "test").otherwise("train")).drop("_h", "_rank")
 
 
+def repeated_holdouts(df: DataFrame, times: int, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Each row once for each of ``times`` independent splits (``split`` from 1),
+    with ``test`` true for exactly ceil(n * test_size) rows of every split.
+
+    All splits are drawn in one pass: a row's place in a split's order follows
+    from a hash of the row and the split's number.
+    """
+    m = math.ceil(df.count() * test_size)
+    dealt = df.withColumn("split", F.explode(F.sequence(F.lit(1), F.lit(times))))
+    ranked = distributed_rank(with_hash(dealt, seed), ["_h"], ["split"], uniform=True)
+    return ranked.withColumn("test", F.col("_rank") < m).drop("_h", "_rank")
+
+
 def assign_folds(df: DataFrame, k: int = 5, label: str | None = None, seed: int = 42, hash_cols: list[str] | None = None) -> DataFrame:
     """Add ``fold`` in 0..k-1; with a label, fold sizes within each class differ by at most 1."""
     hashed = with_hash(df, seed, hash_cols)

@@ -96,6 +96,20 @@ def post_sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("msg_offset", sentiment_score("clean_all").alias("score")).withColumn("sa", sentiment_label(F.col("score")))
 
 
+def keyword_sentiment_trend(spark: SparkSession, data_dir: str, keywords=("lumen",), languages=("en",), out_root=None) -> DataFrame:
+    """Positive, neutral and negative posts about tracked keywords by hour of
+    arrival, each post counted once, at its first delivery. The stream goes on
+    where it stopped; changes to past hours are appended to a table."""
+    root = _root(spark, data_dir, out_root)
+    posts_path, _ = stream.ingest(spark, data_dir, root)
+    tracked = stream.tracked_posts(stream.post_stream(spark, posts_path), keywords, languages)
+    labelled = tracked.withColumn("sa", sentiment_label(sentiment_score(text.clean_post("post_text", None))))
+    name = input_key("keyword_trend", sorted(keywords), sorted(languages))
+    path = f"{root}/{name}"
+    stream.append_stream(stream.earliest_deliveries(labelled), path, f"{root}/_checkpoints/{name}").awaitTermination()
+    return stream.hourly_sentiment(spark.read.schema(stream.CHANGES).parquet(path))
+
+
 def labelling_variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crosstab of labels from the two cleaning variants with 'All' margins."""
     cleaned = cleaned_posts(ingested_posts(spark, data_dir))
@@ -113,6 +127,16 @@ def labelling_variant_comparison(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+# DuckDB SQL over the ingested posts with their labels (``labelled``): the same
+# hours from the whole table at once.
+KEYWORD_SENTIMENT_TREND_SQL = """
+SELECT date_trunc('hour', received_at) AS hour, count(*) AS posts, count(*) FILTER (WHERE sa = 1) AS positive,
+       count(*) FILTER (WHERE sa = 0) AS neutral, count(*) FILTER (WHERE sa = -1) AS negative
+FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY msg_offset) AS delivery FROM labelled
+      WHERE lang = 'en' AND regexp_matches(lower(post_text), '(^|[^\\p{L}\\p{N}_])lumen($|[^\\p{L}\\p{N}_])'))
+WHERE post_id IS NULL OR delivery = 1 GROUP BY 1"""
+
+
 def post_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct and null counts per ingested column, and text lengths."""
     posts = ingested_posts(spark, data_dir)

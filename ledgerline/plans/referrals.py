@@ -11,13 +11,14 @@ partition, so rerunning a month pays nobody twice.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from ..functions.columns import norm_code, round_half_even
-from ..session import input_key, output_dir
+from ..session import input_key, materialize, output_dir
 from ..sources.history import read_history, replace_periods, write_report_tsv
 from ..sources.tables import read_table
 from .balances import DEPOSIT_SINCE, qualifying_deposits
@@ -27,6 +28,7 @@ DEFAULT_AS_OF = "2020-04-15"
 CAMPAIGN_PROMOTION_ID = 1
 CAMPAIGN_START = "2019-10-07"
 CAMPAIGN_END = "2019-12-31"
+CAMPAIGN_RUNS = ("2020-01-15", "2020-02-15", "2020-03-15", "2020-04-15", "2020-05-15")
 CAMPAIGN_PRODUCTS = (178, 230, 250, 283)
 QUALIFYING_DAYS = 90
 ADULT_DAYS = 6570
@@ -329,6 +331,36 @@ def referrer_capped_ledger_query(spark, data_dir, as_of=DEFAULT_AS_OF, out_root=
     )
 
 
+def referral_campaign_payments(spark, data_dir, run_dates=CAMPAIGN_RUNS, out_root=None):
+    """Every payment of a whole campaign: its runs one after the other, earliest first.
+
+    The campaign keeps friend payouts and referrer ledger by run date in a
+    folder of its own, apart from those of single runs and of campaigns with
+    other dates. A run sees only what this campaign's earlier dates left, all
+    of which were written anew before it, so a rerun gives the same payments.
+    """
+    dates = sorted({_date(d) for d in run_dates})
+    t = _tables(spark, data_dir)
+    root = f"{out_root or output_dir(spark, 'referral_campaigns')}/{input_key(data_dir, *dates)}"
+    deposits = materialize(qualifying_deposits(t["accounts"], t["transactions"], DEPOSIT_SINCE).select("account_id"))
+    paths = f"{root}/friend_payouts", f"{root}/referrer_ledger"
+    payments = []
+    for as_of in dates:
+        referrals = materialize(qualified_referrals(t["accounts"], t["customers"], t["products"], t["account_months"], as_of))
+        known = preexisting_relationships(t["accounts"], t["products"], referrals, as_of)
+        friends = friend_payouts(referrals, deposits, known, read_history(spark, paths[0]), as_of)
+        replace_periods(friends, paths[0], "as_of", [as_of])
+        paid = spark.read.schema(friends.schema).parquet(paths[0]).where(F.col("as_of") == _lit(as_of))
+        ledger = capped_ledger(paid, t["customers"], read_history(spark, paths[1]), as_of)
+        replace_periods(ledger, paths[1], "as_of", [as_of])
+        owed = spark.read.schema(ledger.schema).parquet(paths[1]).where(F.col("as_of") == _lit(as_of))
+        payments += [
+            paid.select("as_of", F.lit("friend").alias("payee_role"), "customer_id", F.lit(1).alias("friends"), "amount_due"),
+            owed.select("as_of", F.lit("referrer"), "referrer_customer_id", "paid_friends", "amount_due"),
+        ]
+    return reduce(DataFrame.unionAll, payments)
+
+
 def referral_eligibility_report_query(spark, data_dir, as_of=DEFAULT_AS_OF):
     t = _tables(spark, data_dir)
     return eligibility_report(t["accounts"], t["customers"], t["products"], t["account_months"], t["transactions"], as_of)

@@ -10,8 +10,10 @@ tracking, scoring) read the posts table as a stream in turn.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 MESSAGE_SCHEMA = StructType(
@@ -121,16 +123,66 @@ def post_stream(spark: SparkSession, posts_path: str) -> DataFrame:
     return spark.readStream.schema(POST_SCHEMA).parquet(posts_path)
 
 
-def keyword_matches(posts: DataFrame, keywords=("lumen",), languages=("en",)) -> DataFrame:
+def tracked_posts(posts: DataFrame, keywords=("lumen",), languages=("en",)) -> DataFrame:
     """Posts in tracked languages whose text contains a tracked keyword as a
     whole word (a maximal run of letters, digits and underscores), ignoring
     case; with the matched keywords, lower-case, sorted and distinct."""
     wanted = F.array(*[F.lit(k.lower()) for k in keywords])
     words = F.regexp_extract_all(F.lower(F.col("post_text")), F.lit(r"(?U)\w+"), 0)
     matched = F.array_sort(F.array_distinct(F.array_intersect(words, wanted)))
+    return posts.where(F.col("lang").isin(*languages)).withColumn("keywords", matched).where(F.size("keywords") > 0)
+
+
+def keyword_matches(posts: DataFrame, keywords=("lumen",), languages=("en",)) -> DataFrame:
+    return tracked_posts(posts, keywords, languages).select("msg_offset", "post_id", "username", "keywords")
+
+
+def earliest_deliveries(posts: DataFrame) -> DataFrame:
+    """Changes to the number of posts of each hour and label, from a stream of
+    deliveries with ``post_id``, ``msg_offset``, ``received_at`` and ``sa``.
+
+    Only a post's delivery of lowest offset counts. State keeps it by post; if
+    an earlier one arrives later, one change takes the old one back and another
+    adds the new one. The sum of all changes is thus right after every batch,
+    however the stream is cut. Posts without an id all count.
+    """
+
+    def changes(key, batches, state):
+        held = state.get if state.exists else None
+        best = min(row for batch in batches for row in zip(batch["msg_offset"].tolist(), batch["hour"].tolist(), batch["sa"].tolist()))
+        rows = []
+        if held is None or best[0] < held[0]:
+            rows = [(best[1], best[2], 1)] + ([(held[1], held[2], -1)] if held else [])
+            state.update(best)
+        if key[0] is None:
+            state.remove()  # no other delivery can be told to be of this post
+        yield pd.DataFrame(rows, columns=["hour", "sa", "change"])
+
+    hours = F.floor(F.unix_timestamp("received_at") / 3600)
+    alone = F.when(F.col("post_id").isNull(), F.col("msg_offset"))
+    return (
+        posts.select("post_id", alone.alias("alone"), "msg_offset", hours.alias("hour"), F.col("sa").cast("long").alias("sa"))
+        .groupBy("post_id", "alone")
+        .applyInPandasWithState(changes, CHANGES, "msg_offset long, hour long, sa long", "append", GroupStateTimeout.NoTimeout)
+    )
+
+
+CHANGES = "hour long, sa long, change long"
+
+
+def hourly_sentiment(changes: DataFrame) -> DataFrame:
+    """Posts by hour and label, given all changes so far."""
+
+    def counted(condition) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("change"))), F.lit(0))
+
     return (
-        posts.where(F.col("lang").isin(*languages))
-        .withColumn("keywords", matched)
-        .where(F.size("keywords") > 0)
-        .select("msg_offset", "post_id", "username", "keywords")
+        changes.groupBy(F.timestamp_seconds(F.col("hour") * 3600).alias("hour"))
+        .agg(
+            F.sum("change").alias("posts"),
+            counted(F.col("sa") == 1).alias("positive"),
+            counted(F.col("sa") == 0).alias("neutral"),
+            counted(F.col("sa") == -1).alias("negative"),
+        )
+        .where(F.col("posts") > 0)
     )
