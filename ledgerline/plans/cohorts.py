@@ -24,7 +24,7 @@ from ..session import input_key, materialize, output_dir
 from ..sources.history import replace_periods, write_report_tsv
 from ..sources.tables import read_table
 from .calendar import CohortWindow, cohort_window
-from .xref import TYPED_XREF_CTE, typed_xref
+from .xref import TYPED_XREF_CTE, load_typed_xref
 
 DEFAULT_AS_OF = "2020-07-15"
 
@@ -120,7 +120,7 @@ def bank_tables(spark: SparkSession, data_dir: str) -> BankTables:
         products=read_table(spark, data_dir, "products"),
         customers=customers,
         accounts=read_table(spark, data_dir, "accounts"),
-        xref=typed_xref(read_table(spark, data_dir, "xref_sheets"), customers),
+        xref=load_typed_xref(spark, data_dir),
         household_months=read_table(spark, data_dir, "household_months"),
         account_months=read_table(spark, data_dir, "account_months"),
         customer_services=read_table(spark, data_dir, "customer_services"),
@@ -191,16 +191,13 @@ def cohorts_for(as_of, months=(3,)) -> Cohorts:
 
 
 def with_xref_slice(t: BankTables, cohorts: Cohorts) -> BankTables:
-    """The tables with the typed cross-reference cut to what the cohorts read
-    (snapshots from the earliest prior month to the horizon, and credit cards
-    of any snapshot), parsed once and checkpointed: every later step reuses it
-    instead of re-parsing the workbook rows."""
+    """The tables with the typed cross-reference cut to what the cohorts read:
+    snapshots from the earliest prior month to the horizon, and credit cards
+    of any snapshot. Each later step asks for its own snapshots, which are
+    partitions of the store."""
     start = min(w.prior.first_day for w in cohorts.windows)
-    sliced = materialize(
-        t.xref.where(
-            F.col("snapshot_date").between(_lit_date(start), _lit_date(cohorts.horizon))
-            | F.col("product_code").isin(*CREDIT_CARD_CODES)
-        )
+    sliced = t.xref.where(
+        F.col("snapshot_date").between(_lit_date(start), _lit_date(cohorts.horizon)) | F.col("product_code").isin(*CREDIT_CARD_CODES)
     )
     return BankTables(
         products=t.products,

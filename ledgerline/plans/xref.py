@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import excel_serial_to_date, norm_code, pad_key, whole_number
-from ..session import input_key, output_dir
+from ..session import input_key, materialize, output_dir, path_exists
 from ..sources.history import load_audit, write_history
 from ..sources.tables import read_table
+from ..sources.workbooks import read_workbooks
 
 # Cell columns of a cross-reference sheet, in sheet order.
 XREF_CELLS = [
@@ -33,6 +34,9 @@ XREF_CELLS = [
     "snapshot_date",
 ]
 
+#: Files of a snapshot in the store, at most.
+STORE_FILES = 64
+
 XREF_COLUMNS = [
     "file_name",
     "sheet_no",
@@ -62,15 +66,17 @@ def customer_numbers(customers: DataFrame) -> DataFrame:
     )
 
 
+def data_rows(sheets: DataFrame) -> DataFrame:
+    """Sheet rows without the header (sheet 1, row 4) and without blank rows."""
+    filled = F.coalesce(*XREF_CELLS).isNotNull()
+    return sheets.where(~((F.col("sheet_no") == 1) & (F.col("row_no") == 4)) & filled)
+
+
 def typed_xref(sheets: DataFrame, customers: DataFrame) -> DataFrame:
     """Typed cross-reference rows: header row (sheet 1, row 4) and blank rows
     skipped, text trimmed, codes upper-cased, Excel serials turned into dates,
     numbers into longs, and the customer id attached by customer number."""
-    all_null = None
-    for c in XREF_CELLS:
-        cond = F.col(c).isNull()
-        all_null = cond if all_null is None else all_null & cond
-    rows = sheets.where(~((F.col("sheet_no") == 1) & (F.col("row_no") == 4)) & ~all_null)
+    rows = data_rows(sheets)
     typed = rows.select(
         "file_name",
         "sheet_no",
@@ -90,19 +96,50 @@ def typed_xref(sheets: DataFrame, customers: DataFrame) -> DataFrame:
     return typed.join(customer_numbers(customers), "customer_number", "left").select(*XREF_COLUMNS)
 
 
-def load_typed_xref(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_xref(read_table(spark, data_dir, "xref_sheets"), read_table(spark, data_dir, "customers"))
+def table_version(df: DataFrame) -> str:
+    """Changes whenever a table's files do; reads no column."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    each = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(20,0)")
+    return str(tuple(files.agg(F.count("*"), F.sum(each)).first()))
 
 
-def xref_workbook_load(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
-    """Load every cross-reference sheet row into the typed history table.
+def load_typed_xref(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed cross-reference rows of a data folder, read from a store by snapshot.
 
-    The history is partitioned by ``file_name``; each run overwrites the
-    partitions of the files it loads, so a file loaded twice is replaced, not
-    duplicated. A load log (file, rows loaded, load time) is appended beside it.
-    Returns the typed rows of this load.
+    Workbook rows are parsed once, and again only when the workbooks or the
+    customers change. The store is partitioned by snapshot date and sorted by
+    product, so a report reads the snapshots and products that it asks for.
     """
-    typed = load_typed_xref(spark, data_dir)
+    sheets, customers = read_table(spark, data_dir, "xref_sheets"), read_table(spark, data_dir, "customers")
+    path = output_dir(spark, "xref_snapshots", input_key(data_dir, table_version(sheets), table_version(customers)))
+    typed = typed_xref(sheets, customers)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        ordered = typed.repartition("snapshot_date", F.pmod(F.xxhash64("account_key"), F.lit(STORE_FILES)))
+        ordered.sortWithinPartitions("snapshot_date", "product_code").write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
+    return spark.read.schema(typed.schema).parquet(path).select(*XREF_COLUMNS)
+
+
+def xref_workbook_cells(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
+    """Rows of all cross-reference workbooks directly in a folder, every cell as
+    text, without header and blank rows. With ``log_path``, each file's name,
+    number of rows and load time are appended there."""
+    rows = materialize(data_rows(read_workbooks(spark, folder, XREF_CELLS)))
+    if log_path:
+        load_audit(rows).write.mode("append").parquet(log_path)
+    return rows
+
+
+def xref_workbook_load(spark: SparkSession, data_dir: str, history_path: str | None = None, workbook_folder: str | None = None) -> DataFrame:
+    """Load cross-reference workbooks into the typed history table.
+
+    Their rows come from the ``xref_sheets`` table, or from the .xlsx files of
+    ``workbook_folder``, and are parsed once. The history is partitioned by
+    ``file_name``; each run overwrites the partitions of the files it loads, so
+    a file loaded twice is replaced, not duplicated. A load log (file, rows
+    loaded, load time) is appended beside it. Returns the typed rows of this load.
+    """
+    sheets = xref_workbook_cells(spark, workbook_folder) if workbook_folder else read_table(spark, data_dir, "xref_sheets")
+    typed = materialize(typed_xref(sheets, read_table(spark, data_dir, "customers")))
     path = history_path or output_dir(spark, "xref", input_key(data_dir))
     write_history(typed, path, ["file_name"])
     load_audit(typed).write.mode("append").parquet(path + "_load_log")

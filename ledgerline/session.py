@@ -82,6 +82,11 @@ def input_key(data_dir: str, *parameters) -> str:
     return f"{data_dir.rstrip('/').rsplit('/', 1)[-1]}-{hashlib.sha256(told.encode()).hexdigest()[:16]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def materialize(df):
     """Reliable checkpoint into the shared checkpoint folder, computing the
     rows once: they are persisted for the checkpoint write and released

@@ -8,6 +8,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from ledgerline.operators import relational
+from ledgerline.plans import xref
 from ledgerline.plans.xref import XREF_CELLS, typed_xref
 from ledgerline.sources import history, tables, workbooks
 
@@ -111,3 +112,26 @@ def test_tab_separated_export_in_splits(spark, tmp_path):
     (tmp_path / "accounts.tsv").write_text("\tid\tname\n0\t1\tann\n1\t2\t\n")
     rows = tables.read_tsv(spark, str(tmp_path), multi_line=False).orderBy("id").collect()
     assert [tuple(r) for r in rows] == [(1, "ann"), (2, None)]
+
+
+def test_written_workbooks_come_back_unchanged(spark, small, tmp_path):
+    # Made-up cells that files tend to change.
+    texts = ["007", " edge ", "1.0", "Ünï 日本 🙂", "a\r\nb\tc\nd", "\x01 _x0041_ __x", "<&>\"'", "", None, "=1+1", "_x", "0"]
+    rows = [("b.xlsx", 3, 9, *texts), ("b.xlsx", 1, 4, *texts[::-1]), ("a.xlsx", 1, 5, *[None] * 12), ("a.xlsx", 1, 2, *texts)]
+    schema = "file_name string, sheet_no int, row_no int, " + ", ".join(f"{c} string" for c in XREF_CELLS)
+    folder = str(tmp_path / "books")
+    for _ in range(2):  # written again, a file is replaced
+        written = workbooks.write_workbooks(spark.createDataFrame([*rows, rows[0]], schema), folder, XREF_CELLS)
+        assert {tuple(r) for r in written.collect()} == {("a.xlsx", 2), ("b.xlsx", 2)}
+    found = workbooks.read_workbooks(spark, folder, XREF_CELLS).collect()
+    assert {tuple(r) for r in found} == {tuple(x or None for x in r) for r in rows[:2]}
+    history = str(tmp_path / "history")
+    loaded = [xref.xref_workbook_load(spark, small, history, folder) for _ in range(2)][-1]
+    assert loaded.count() == spark.read.parquet(history).count() == 1
+    assert spark.read.parquet(history + "_load_log").where("file_name = 'b.xlsx' and rows_loaded = 1").count() == 2
+
+
+def test_reports_read_only_the_snapshots_they_ask_for(spark, small, capsys):
+    xref.load_typed_xref(spark, small).where("snapshot_date = DATE '2020-03-31'").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(snapshot_date" in plan and "PythonUDF" not in plan
