@@ -25,7 +25,6 @@ RULES = (
 )
 #: Share of what a host has that links pass on in each round; the rest stays with the seeds.
 DAMPING = 0.85
-ROUNDS = 30
 ROUNDS_PER_TABLE = 5
 #: Rounds end once scores change by less than this share of all seeds.
 TOLERANCE = 1e-4
@@ -83,16 +82,15 @@ def propagate(seeds: DataFrame, links: DataFrame) -> DataFrame:
     )
     start = stored(seeds.select("side", "host", ((1 - DAMPING) * F.col("weight")).alias("score")))
     everything = start.agg(F.sum("score")).first()[0] or 0.0
-    scores = start
-    for _ in range(0, ROUNDS, ROUNDS_PER_TABLE):
+    scores, change = start, everything
+    while change > TOLERANCE * everything:  # each round passes on less than the one before, so this ends
         before = scores
         for _ in range(ROUNDS_PER_TABLE):
             passed = scores.join(shares, ["side", "host"]).select("side", F.col("target").alias("host"), (F.col("score") * F.col("share")).alias("score"))
             scores = start.unionByName(passed).groupBy("side", "host").agg(F.sum("score").alias("score"))
         scores = stored(scores)
         both = scores.unionByName(before.withColumn("score", -F.col("score"))).groupBy("side", "host").agg(F.sum("score").alias("change"))
-        if (both.agg(F.sum(F.abs("change"))).first()[0] or 0.0) <= TOLERANCE * everything:
-            break
+        change = both.agg(F.sum(F.abs("change"))).first()[0] or 0.0
     return scores
 
 

@@ -259,6 +259,22 @@ def test_trust_and_distrust_follow_links(spark):
     assert url_trust.judge_urls(pages.where("false")).count() == 0
 
 
+def test_scores_equal_the_solved_equations(spark):
+    # Well-linked hosts, for which some 60 rounds are needed.
+    draw = np.random.default_rng(9)
+    n = draw.integers(0, 4, (12, 12)) * (1 - np.eye(12, dtype=int))
+    links = [("allow", f"h{i}", f"h{j}", int(n[i, j])) for i, j in zip(*np.nonzero(n))]
+    seeds = np.zeros(12)
+    seeds[[0, 5]] = 1, 3
+    given = spark.createDataFrame([("allow", f"h{i}", float(seeds[i])) for i in (0, 5)], "side string, host string, weight double")
+    found = url_trust.propagate(given, spark.createDataFrame(links, "side string, source string, target string, n long"))
+    d = url_trust.DAMPING
+    want = np.linalg.solve(np.eye(12) - d * (n / n.sum(1, keepdims=True)).T, (1 - d) * seeds)
+    scores = {r.host: r.score for r in found.collect()}
+    assert [scores[f"h{i}"] for i in range(12)] == pytest.approx(want, abs=2e-3)
+    assert sum(scores.values()) == pytest.approx(4, rel=1e-3)  # nothing is lost where all hosts have links
+
+
 # Licenses
 
 
