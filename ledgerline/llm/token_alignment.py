@@ -35,7 +35,7 @@ from ledgerline.llm.packing import AFTER_LATIN, BYTE_LETTERS, PRINTABLE
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 #: How the byte-level vocabulary parts a text before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Text with white space beside a space, or a space at an end. The pattern's \\s means ASCII white space only.
+#: Text with white space beside a space, or a space at an end. Here \s means ASCII white space only.
 NEAR_SPACE = r"(?:^|[\s\x0b\x1c-\x1f\x{85}\p{Z}]) | (?:[\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
 BLOCK_BYTES = 4_000_000
 WORDS_AT_ONCE = 50_000
