@@ -137,7 +137,7 @@ def test_stream_scoring_equals_batch_scoring(spark):
     corpus = spark.createDataFrame(
         [(i, "good great day" if i % 2 else "bad awful day", i % 2) for i in range(40)], "post_id long, clean string, label int"
     )
-    model = post_models.text_pipeline().fit(corpus)
+    model, _ = post_models.fit_text_classifier(corpus)
     out = tempfile.mkdtemp(prefix="run-")
     t = dt.datetime(2021, 5, 3)
     posts_rows = [(1, 100, t, None, "a", "A good day!", "en"), (2, 101, t, None, "b", "bad, awful", "en"), (3, 102, t, None, "c", "", "en")]
