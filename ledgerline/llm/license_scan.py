@@ -4,8 +4,9 @@ Winnowing picks fingerprints of each template: of every few neighbouring runs
 of words the one with the smallest hash. An inverted index leads from these
 runs to templates and positions. Where a document has such a run, a banded
 alignment of the whole template tells how many of its words are there, and
-where they begin and end. Whole licenses, in which changes add up to more than
-a band, are compared by their longest common blocks instead.
+where they begin and end. In whole licenses changes add up to more than a
+band: there the longest chain of runs that document and template have in the
+same order leads the band from run to run.
 
 Of templates that fit one place, the best aligned is reported. The words that
 name a license, its variant and version must be the template's own.
@@ -14,9 +15,9 @@ name a license, its variant and version must be the template's own.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from difflib import SequenceMatcher
 from importlib.resources import files
 
 import pyarrow as pa
@@ -136,7 +137,7 @@ WINDOW_RUNS = 2
 #: Words by which a match may shift against the template.
 BAND = 8
 MIN_COVERAGE = 0.8
-#: Templates of more words are compared by common blocks, once this share of their picked runs lies near one shift.
+#: In templates of more words the band follows a chain of runs, once this share of their picked runs lies near one shift.
 LONG_WORDS = 300
 MIN_RUNS = 0.2
 #: A whole license's name stands in its first words.
@@ -216,36 +217,34 @@ class TemplateIndex:
                 if not set(names).issubset(near):
                     continue
                 pairs = align(own, near, at - place - first)
-                if len(pairs) >= MIN_COVERAGE * len(own) and naming(near[pairs[0] : pairs[-1] + 1]) == names:
-                    begin, end = first + pairs[0], first + pairs[-1]
+                if len(pairs) >= MIN_COVERAGE * len(own) and naming(near[pairs[0][1] : pairs[-1][1] + 1]) == names:
+                    begin, end = first + pairs[0][1], first + pairs[-1][1]
                     done[template] = end + 1
                     yield score(len(pairs), len(own), end + 1 - begin), begin, end, template, len(pairs)
 
     def licenses(self, words: list[str], hits: list) -> Iterator[tuple[int, int, int, int, int]]:
         """The same for whole licenses."""
-        shifts: dict[int, Counter] = defaultdict(Counter)
+        shifts: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
         for at, entries in hits:
             for template, place in entries:
                 size = len(self.templates[template][1])
                 if size > LONG_WORDS:
-                    shifts[template][(at - place) // (size // 4)] += 1
-        for template, counts in shifts.items():
+                    shifts[template][(at - place) // (size // 4)].append((place, at))
+        for template, near in shifts.items():
             _, own, names = self.templates[template]
-            step, done = len(own) // 4, 0
-            for shift in sorted(counts):
-                if counts[shift] + counts[shift + 1] < MIN_RUNS * self.picked[template]:
+            done = 0
+            for shift in sorted(near):
+                runs = [r for r in near[shift] + near.get(shift + 1, []) if r[1] >= done]
+                if len(runs) < MIN_RUNS * self.picked[template]:
                     continue
-                first = max(done, shift * step)
-                blocks = SequenceMatcher(None, own, words[first : (shift + 2) * step + len(own)]).get_matching_blocks()
-                blocks = [b for b in blocks if b.size >= RUN_WORDS]
-                n = sum(b.size for b in blocks)
-                if n < MIN_COVERAGE * len(own):
+                pairs = align_along(own, words, chain(runs), done)
+                if len(pairs) < MIN_COVERAGE * len(own):
                     continue
-                begin, end = first + blocks[0].b, first + blocks[-1].b + blocks[-1].size - 1
-                title = words[max(0, begin - blocks[0].a) :][:TITLE_WORDS]
-                if naming(title)[: len(names)] == names:
+                begin, end = pairs[0][1], pairs[-1][1]
+                title_end = max((at + 1 for place, at in pairs[:TITLE_WORDS] if place < TITLE_WORDS), default=0)
+                if naming(words[max(0, begin - pairs[0][0]) : title_end]) == names:
                     done = end + 1
-                    yield score(n, len(own), end + 1 - begin), begin, end, template, n
+                    yield score(len(pairs), len(own), end + 1 - begin), begin, end, template, len(pairs)
 
 
 def score(matched: int, template: int, span: int) -> int:
@@ -253,8 +252,59 @@ def score(matched: int, template: int, span: int) -> int:
     return 3 * matched - template - span
 
 
-def align(template: list[str], words: list[str], shift: int) -> list[int]:
-    """Positions in ``words`` of the most template words that occur in order.
+def chain(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The most pairs of places, in template and document, that go up in both."""
+    runs = sorted(runs, key=lambda r: (r[1], -r[0]))
+    ends: list[int] = []  # template place of the best last run of each length
+    last: list[int] = []
+    before: list[int] = []
+    for k, (place, _) in enumerate(runs):
+        n = bisect_left(ends, place)
+        before.append(last[n - 1] if n else -1)
+        ends[n : n + 1], last[n : n + 1] = [place], [k]
+    found, k = [], last[-1] if last else -1
+    while k >= 0:
+        found.append(runs[k])
+        k = before[k]
+    return found[::-1]
+
+
+def align_along(template: list[str], words: list[str], runs: list[tuple[int, int]], first: int = 0) -> list[tuple[int, int]]:
+    """Matching places in ``template`` and in ``words`` from ``first`` on, through each of the chained ``runs``.
+
+    Between two runs the band keeps to the shift of the one before up to some
+    word, and from there on to the shift of the one after.
+    """
+    place, at = runs[0]
+    start = max(first, at - place - BAND)
+    head = words[start:at]
+    pairs = [(i, start + j) for i, j in align(template[:place], head, len(head) - place)]
+    for (place, at), (next_place, next_at) in zip(runs, [*runs[1:], (len(template), None)]):
+        pairs.append((place, at))
+        own = template[place + 1 : next_place]
+        if not own:
+            continue
+        gap = words[at + 1 : at + 1 + len(own) + BAND if next_at is None else next_at]
+        if own == gap[: len(own)]:
+            found = [(i, i) for i in range(len(own))]
+        else:
+            found = align(own, gap, 0)
+            if next_at is not None and len(gap) != len(own):
+                found = joined(found, align(own, gap, len(gap) - len(own)))
+        pairs += [(place + 1 + i, at + 1 + j) for i, j in found]
+    return pairs
+
+
+def joined(front: list[tuple[int, int]], back: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The most pairs in order that begin as ``front`` and end as ``back``."""
+    places, ats = [i for i, _ in back], [j for _, j in back]
+    rest = [0, *(max(bisect_right(places, i), bisect_right(ats, j)) for i, j in front)]  # pairs of back passed by so many of front
+    kept = max(range(len(rest)), key=lambda k: k - rest[k])
+    return front[:kept] + back[rest[kept] :]
+
+
+def align(template: list[str], words: list[str], shift: int) -> list[tuple[int, int]]:
+    """Places in ``template`` and ``words`` of the most template words that occur in order.
 
     Template word ``i`` may only match within ``BAND`` of position ``i + shift``.
     """
@@ -271,7 +321,7 @@ def align(template: list[str], words: list[str], shift: int) -> list[int]:
     while i < len(template) and j < width:
         at = i + shift - BAND + j
         if j < width - 1 and 0 <= at < len(words) and words[at] == template[i] and best[i][j] == 1 + best[i + 1][j]:
-            pairs.append(at)
+            pairs.append((i, at))
             i += 1
         elif best[i][j] == best[i][j + 1]:
             j += 1

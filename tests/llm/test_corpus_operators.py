@@ -324,6 +324,46 @@ def test_whole_licenses_are_found_as_such():
     assert "GPL-3.0-full" not in [m[0] for m in index.matches(affero)]
 
 
+def longest_common(a, b):
+    """Length of the longest common subsequence, by the full table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        row = list(itertools.accumulate(range(1, len(b) + 1), lambda left, j, old=row, x=x: max(left, old[j], old[j - 1] + (x == b[j - 1])), initial=0))
+    return row[-1]
+
+
+@pytest.mark.parametrize("size", [license_scan.LONG_WORDS - 1, license_scan.LONG_WORDS, license_scan.LONG_WORDS + 1, 900])
+def test_alignment_equals_the_full_table_on_both_sides_of_a_long_template(size):
+    # Made-up words: some are left out, some changed, and a clause longer than the band is put in.
+    rng = random.Random(size)
+    template = ["".join(rng.choices("bcdfgkmnpr", k=3)) for _ in range(size)]
+    changed = [rng.choice([w, "other"]) if rng.random() < 0.1 else w for w in template if rng.random() > 0.02]
+    if size > license_scan.LONG_WORDS:
+        changed[size // 2 : size // 2] = ["new"] * (5 * license_scan.BAND)
+    changed = ["before"] * 3 + changed + ["after"] * 3
+    if size > license_scan.LONG_WORDS:
+        picked = license_scan.winnow(template)
+        at = {run: k for k, run in enumerate(zip(changed, changed[1:], changed[2:]))}
+        pairs = license_scan.align_along(template, changed, license_scan.chain([(k, at[run]) for k, run in picked.items() if run in at]))
+    else:
+        near = changed[: size + license_scan.BAND]
+        pairs = license_scan.align(template, near, 0)
+    assert all(template[i] == changed[j] for i, j in pairs)
+    assert all(a < c and b < d for (a, b), (c, d) in itertools.pairwise(pairs))
+    assert longest_common(template, changed) * 0.99 <= len(pairs) <= longest_common(template, changed)
+    assert [m[0] for m in license_scan.TemplateIndex({"made-up": " ".join(template)}).matches(" ".join(changed))] == ["made-up"]
+
+
+def test_longest_chain_equals_all_subsets():
+    rng = random.Random(3)
+    for _ in range(200):
+        runs = [(rng.randrange(6), rng.randrange(6)) for _ in range(rng.randrange(8))]
+        found = license_scan.chain(runs)
+        ordered = [c for n in range(len(runs) + 1) for c in itertools.combinations(sorted(runs), n) if all(a < x and b < y for (a, b), (x, y) in itertools.pairwise(c))]
+        assert len(found) == max(map(len, ordered)) and set(found) <= set(runs)
+        assert all(a < x and b < y for (a, b), (x, y) in itertools.pairwise(found))
+
+
 # Language model
 
 
