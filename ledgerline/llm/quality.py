@@ -1,7 +1,7 @@
 """Text quality from how well good and bad examples compress a document.
 
-Two zstandard dictionaries are trained, on pieces of good and of bad labelled
-documents. A text is compressed with either, and the difference of the sizes,
+Two zstandard dictionaries are trained, on the whole texts of good and of bad
+labelled documents. A text is compressed with either, and the difference of the sizes,
 as a share of the text, says which examples it resembles. A logistic curve
 over that share and the compression ratio, fitted on labelled documents that
 the dictionaries have not seen, turns it into a probability. The ratio tells a
@@ -27,9 +27,6 @@ LABELLED_PER_CLASS = 4000
 #: Documents are compressed in blocks of so many bytes, so that a long text's own beginning doesn't replace the dictionary.
 BLOCK_BYTES = 4096
 DICTIONARY_BYTES = 112_640
-#: Blocks of each class that train its dictionary, at most, and blocks that one document gives.
-TRAINING_BLOCKS = 4000
-BLOCKS_OF_ONE = 8
 ACCEPTED = 0.3
 
 
@@ -77,12 +74,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.01, steps: int
 
 
 def train_dictionary(texts: list[str]) -> bytes:
-    """A dictionary of up to ``DICTIONARY_BYTES``; few or short texts become one as they are."""
-    pieces = []
-    for text in texts:
-        own = blocks(text)
-        pieces += [own[i * len(own) // BLOCKS_OF_ONE] for i in range(BLOCKS_OF_ONE)] if len(own) > BLOCKS_OF_ONE else own
-    pieces = pieces[:TRAINING_BLOCKS]
+    """A dictionary of up to ``DICTIONARY_BYTES`` from whole texts; few or short ones become one as they are."""
+    pieces = [block for text in texts for block in blocks(text)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces, k=200, d=8).as_bytes()
     except zstandard.ZstdError:  # too little to choose from
@@ -99,13 +92,25 @@ def over_texts(function: Callable, kind: str):
     return apply
 
 
+def train_dictionaries(rows: DataFrame) -> dict[int, bytes]:
+    """A dictionary for each ``quality`` in ``rows``, which a task of its own trains on ``text`` in the order of ``draw``."""
+
+    def train(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        texts = part.assign(text=part.text.fillna("")).sort_values(["draw", "text"]).text
+        return pd.DataFrame({"quality": [key[0]], "dictionary": [train_dictionary(texts.tolist())]})
+
+    trained = rows.select(F.col("quality").cast("int").alias("quality"), "text", "draw").groupBy("quality")
+    return {r.quality: bytes(r.dictionary) for r in trained.applyInPandas(train, "quality int, dictionary binary").collect()}
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, learnable: Column | None = None) -> QualityModel:
     """Fits the model on at most ``LABELLED_PER_CLASS`` documents of either label.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); ``learnable`` is a
     condition on ``doc_id`` that training documents meet. The sample is a hash
-    order of the ids, the same in every run. Without labelled documents every
-    text scores 0.5.
+    order of the ids, the same in every run. A document with both labels is an
+    example of either, and rows that repeat an id are examples each. Without
+    labelled documents every text scores 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     if learnable is not None:
@@ -120,11 +125,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learnable: Column | None = N
         .select("quality", "text", draw.alias("draw"))
     )
 
-    def class_texts(quality: int, first_half: bool) -> list[str]:
-        half = rows.where((F.col("quality") == quality) & ((F.col("draw") % 2 == 0) == F.lit(first_half)))
-        return [r.text or "" for r in half.orderBy("draw").toLocalIterator()]
-
-    model = QualityModel(train_dictionary(class_texts(1, True)), train_dictionary(class_texts(0, True)))
+    trained = train_dictionaries(rows.where("draw % 2 = 0"))
+    model = QualityModel(*(trained.get(quality) or train_dictionary([]) for quality in (1, 0)))
     unseen = rows.where("draw % 2 <> 0")
     points = unseen.select("quality", over_texts(model.features, "array<double>")("text").alias("features")).toPandas()
     if points.empty:
@@ -157,6 +159,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that score at least ``ACCEPTED``."""
+    """The documents that score at least ``ACCEPTED``, with all their columns; repeated rows are judged alike."""
     model = fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), ~_held_out())
     return docs.where(score_column(model) >= ACCEPTED)

@@ -10,6 +10,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
@@ -54,17 +55,18 @@ def nothing(docs):
     return docs.where("false")
 
 
-def stages(folder):
-    return [line_rules.documents_by_rules, simhash.one_of_each_group, mixing.mixed_documents, packing.packed_documents]
+STAGES = [quality.good_documents, line_rules.documents_by_rules, simhash.one_of_each_group, mixing.mixed_documents, packing.packed_documents]
 
 
-@pytest.mark.parametrize("at", range(4))
-def test_stages_take_odd_and_empty_tables(spark, docs, nothing, at):
-    stage = stages(None)[at]
-    out = stage(spark, docs, "")
+@pytest.mark.parametrize("stage", STAGES, ids=lambda s: s.__name__)
+def test_stages_take_odd_and_empty_tables(spark, docs, nothing, tmp_path, stage):
+    # Made-up labels: one document has both, one id is missing, one label is unknown.
+    labels = [(i, i % 2) for i in range(40)] + [(3, 0), (None, 1), (5, None), (7, 9), (9999, 1)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    out = stage(spark, docs, str(tmp_path))
     assert out.count() > 0
-    assert at == 3 or out.columns == docs.columns
-    assert stage(spark, nothing, "").count() == 0
+    assert stage is packing.packed_documents or out.columns == docs.columns
+    assert stage(spark, nothing, str(tmp_path)).count() == 0
 
 
 # Simhash
@@ -173,6 +175,40 @@ def test_compression_tells_held_out_texts_apart(spark):
     assert unlabelled.score("any text") == 0.5
 
 
+@pytest.mark.parametrize("n", [8, 9, 5000])
+def test_dictionaries_see_whole_texts(monkeypatch, n):
+    seen = []
+
+    def refuse(_, pieces, **_options):
+        seen.extend(pieces)
+        raise zstandard.ZstdError("too little")
+
+    monkeypatch.setattr(quality.zstandard, "train_dictionary", refuse)
+    text = "".join(f"{i:06d}" for i in range(n * quality.BLOCK_BYTES // 6))
+    assert quality.train_dictionary([text, "", "é"]) == (text + "é").encode()[-quality.DICTIONARY_BYTES :]
+    assert b"".join(seen) == (text + "é").encode()
+
+
+def test_each_label_has_a_dictionary_of_its_own(spark):
+    rows = spark.createDataFrame([(1, "fine", 5), (0, None, 1), (0, "bad", 2), (1, "more ", 4)], "quality int, text string, draw long")
+    assert quality.train_dictionaries(rows) == {1: b"more fine", 0: b"bad"}
+
+
+def test_score_follows_from_the_compressed_sizes():
+    good, bad = b"a quiet day by the sea " * 9, b"BUY NOW!! CHEAP!! " * 9
+    model = quality.QualityModel(good, bad, (0.2, 1.5, -0.7))
+
+    def size(text, dictionary):
+        octets, data = text.encode(), zstandard.ZstdCompressionDict(dictionary)
+        press = zstandard.ZstdCompressor(level=3, dict_data=data, write_content_size=False, write_dict_id=False)
+        return sum(len(press.compress(octets[at : at + quality.BLOCK_BYTES])) for at in range(0, len(octets), quality.BLOCK_BYTES))
+
+    for text in ("a quiet day by the sea", "BUY NOW!! CHEAP!! " * 3, "é" * 5000, " ".join(made_up_texts(30))):
+        n = len(text.encode())
+        share = max(-1, min(1, 10 * (size(text, bad) - size(text, good)) / n))
+        assert model.score(text) == pytest.approx(1 / (1 + math.exp(-(0.2 + 1.5 * share - 0.7 * min(1, size(text, good) / n)))))
+
+
 # Rules
 
 
