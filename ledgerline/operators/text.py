@@ -123,9 +123,9 @@ def top_k(df: DataFrame, value: str, k: int, tie: str) -> DataFrame:
 
 def lemmatize(docs: DataFrame, doc_id: str, toks: str, lemmas: DataFrame) -> DataFrame:
     """Replace each token by its lemma from a ``(form, lemma)`` table, keeping
-    order; unknown tokens stay. The lemma table is a dictionary parameter."""
+    order; unknown tokens stay. Each form has one lemma."""
     exploded = docs.select(doc_id, F.posexplode(toks).alias("pos", "form"))
-    mapped = exploded.join(F.broadcast(lemmas), "form", "left").select(
+    mapped = exploded.join(lemmas, "form", "left").select(
         doc_id, "pos", F.coalesce("lemma", "form").alias("token")
     )
     return mapped.groupBy(doc_id).agg(
