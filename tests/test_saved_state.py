@@ -43,6 +43,17 @@ def test_posts_of_two_folders_with_one_name_and_other_keywords(spark, small, tmp
     assert lumen.where(F.array_contains("keywords", "lumen")).count() == lumen.count() > 0
 
 
+def test_posts_landed_as_a_table_of_part_files(spark, small, tmp_path):
+    spark.read.parquet(f"{small}/post_messages.parquet").repartition(3).write.parquet(f"{tmp_path}/post_messages.parquet")
+    for query in (posts.post_stream_ingest, posts.post_keyword_tracking):
+        found, whole = (query(spark, folder) for folder in (str(tmp_path), small))
+        assert found.count() == whole.count() > 0 == found.exceptAll(whole).count()
+
+
+def test_keywords_of_a_folder_without_messages(spark, tmp_path):
+    assert posts.post_keyword_tracking(spark, str(tmp_path)).collect() == []
+
+
 def test_oversampling_makes_near_equal_classes_equal(spark):
     rows = spark.range(100).select("id", (F.col("id") < 40).cast("int").alias("label"), F.array(F.col("id") * 1.0, F.col("id") % 7 * 1.0, F.lit(0.0)).alias("features"))
     for grown in (oversample_minority(rows, "label", ["id"]), smote(rows, "id", "features", "label")):
