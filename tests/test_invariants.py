@@ -4,6 +4,7 @@ decompositions, checked against brute force on small inputs."""
 import json
 import os
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -64,6 +65,14 @@ def test_knn_matches_brute_force(spark):
         assert got[i] == order
 
 
+def test_knn_of_many_equal_points_makes_few_pairs(spark):
+    start = time.monotonic()
+    same = spark.range(200_000).select("id", F.array(F.lit(1.0), F.lit(2.0)).alias("vec"))
+    found = {r["id"]: [n["nid"] for n in r["neighbours"]] for r in neighbors.knn(same, "id", "vec", 2).where("id < 3 OR id = 199999").collect()}
+    assert found == {0: [1, 2], 1: [0, 2], 2: [0, 1], 199_999: [0, 1]}
+    assert time.monotonic() - start < 60  # all pairs would be 40 billion
+
+
 def test_smote_rows_lie_on_neighbour_segments(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=3)], 1 if i < 15 else 0) for i in range(60)]
