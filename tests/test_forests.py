@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerline.operators import forests
+from ledgerline.operators import forests, models
 
 
 def made_up_rows(spark, copies: int = 1):
@@ -36,3 +36,9 @@ def test_a_forest_holds_its_smaller_and_lower_forests(spark):
         return dict(map(tuple, found))
 
     assert votes(30, [2, 9]) == votes(10, [2])
+
+
+def test_classes_are_made_equal_within_each_value(spark):
+    rows = [(i, s, int(i < few)) for s, few in ((1, 3), (2, 15)) for i in range(20)]
+    grown = models.oversample_minority(spark.createDataFrame(rows, "id int, split int, label int"), "label", ["id"], by="split")
+    assert sorted(map(tuple, grown.groupBy("split", "label").count().collect())) == [(1, 0, 17), (1, 1, 17), (2, 0, 15), (2, 1, 15)]
