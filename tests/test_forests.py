@@ -42,3 +42,8 @@ def test_classes_are_made_equal_within_each_value(spark):
     rows = [(i, s, int(i < few)) for s, few in ((1, 3), (2, 15)) for i in range(20)]
     grown = models.oversample_minority(spark.createDataFrame(rows, "id int, split int, label int"), "label", ["id"], by="split")
     assert sorted(map(tuple, grown.groupBy("split", "label").count().collect())) == [(1, 0, 17), (1, 1, 17), (2, 0, 15), (2, 1, 15)]
+
+
+def test_training_rows_are_packed_whole(spark):
+    packed = models.packed(spark.range(1000).repartition(50), "id")
+    assert packed.rdd.getNumPartitions() == 1 and packed.count() == 1000
