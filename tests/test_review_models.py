@@ -19,3 +19,20 @@ def test_recommendation_models_learn_from_sparse_counts(spark, sf, tmp_path, mon
     assert found.drop(columns="model").apply(lambda c: c.between(0, 1)).all(axis=None)
     assert (found.f1_minority > 0).all() and (found.auc > 0.5).all()
     assert spark.read.parquet(str(tmp_path / "terms")).count() == 25
+
+
+def test_models_of_a_fold_share_its_training_rows(spark):
+    # Made-up rows: the class follows from the first feature.
+    rows = spark.createDataFrame([(i, i % 3, [float(i % 2), float(i % 7)], i % 2) for i in range(60)], "id int, fold int, features array<double>, label int")
+    built = []
+
+    def noted(train):
+        built.append(train)
+        return models.packed(train, "id")
+
+    makers = {name: lambda name=name: models.make_classifier(name, "label", trees=5) for name in ("random_forest", "logistic_regression")}
+    found = models.cross_val_predictions(rows, "fold", "label", makers, train_transform=noted)
+    assert len(built) == 3 and list(found) == list(makers)
+    for predictions, seconds in found.values():
+        assert sorted(r.id for r in predictions.collect()) == list(range(60)) and seconds > 0
+        assert predictions.where("label = prediction").count() == 60
