@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from ledgerline.plans import review_topics
+from ledgerline.plans import review_topics, reviews
 
 
 @pytest.mark.parametrize("k", [3, 100])
@@ -24,3 +24,9 @@ def test_components_match_numpy(spark, small, k):
 def test_unit_rows_keep_zero_rows(spark):
     rows = spark.createDataFrame([(1, [3.0, 4.0]), (2, [0.0, 0.0])], "review_id long, coords array<double>")
     assert [row.vector for row in review_topics.unit_rows(rows).orderBy("review_id").collect()] == [[0.6, 0.8], [0.0, 0.0]]
+
+
+def test_reviews_are_cleaned_once_for_all_passes(spark, small):
+    documents, n = reviews._documents(spark, small)
+    assert documents.count() == n > 0
+    assert documents.inputFiles() == []  # stored, so no pass reads and cleans the reviews again
