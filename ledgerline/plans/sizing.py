@@ -2,8 +2,8 @@
 components and regressions of chest circumference.
 
 Linear models (OLS, ridge, lasso, OLS on principal components) come from one
-pass of sufficient statistics (``operators.linear``); random forests use
-MLlib. Hold-out and fold membership are seeded hashes of the subject row.
+pass of sufficient statistics (``operators.linear``). A single random forest is
+MLlib's; the many of a cross-validation are ``operators.regression_forests``. Hold-out and fold membership are seeded hashes of the subject row.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..functions.columns import band_label
-from ..operators import cleaning, linear, stats
+from ..operators import cleaning, linear, regression_forests, stats
 from ..operators.sampling import with_hash
 from ..session import materialize, output_dir
 from ..sources.tables import read_table
@@ -288,11 +288,14 @@ def chest_ridge(spark: SparkSession, data_dir: str, alpha: float = 60.0) -> Data
     return _coef_frame(spark, feats, w, b)
 
 
-def _fold_moments(scaled: DataFrame, feats: list[str], k: int, seed: int) -> dict:
-    folded = with_hash(scaled, seed, ["subject_id", TARGET, *feats]).withColumn(
+def _folded(scaled: DataFrame, feats: list[str], k: int, seed: int) -> DataFrame:
+    return with_hash(scaled, seed, ["subject_id", TARGET, *feats]).withColumn(
         "_fold", F.least(F.floor(F.col("_h") * k), F.lit(k - 1)).cast("int")
     )
-    return linear.moments(folded, feats, TARGET, group="_fold")
+
+
+def _fold_moments(scaled: DataFrame, feats: list[str], k: int, seed: int) -> dict:
+    return linear.moments(_folded(scaled, feats, k, seed), feats, TARGET, group="_fold")
 
 
 def _cv_r2(per_fold: dict, fit) -> float:
@@ -381,15 +384,21 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, trees: int = 2
     return spark.createDataFrame(rows, schema)
 
 
-def _r2_frame(df: DataFrame) -> float:
-    r = df.agg(
-        F.sum((F.col("y") - F.col("p")) ** 2).alias("sse"),
-        F.sum(F.col("y") ** 2).alias("syy"),
-        F.sum("y").alias("sy"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    sst = r["syy"] - r["sy"] ** 2 / r["n"]
-    return 1.0 - r["sse"] / sst if sst > 0 else float("nan")
+def _forest_r2(split: DataFrame, feats: list[str], trees: int, folds: int, seed: int) -> tuple[float, float, float]:
+    """Train and test R² of a forest on the hold-out and mean R² of one forest for each fold."""
+    rows = _folded(split, feats, folds, seed).select(
+        "_split", "_fold", F.xxhash64(F.lit(seed), "subject_id", TARGET, *feats).alias("key"),
+        F.array(*[F.col(f).cast("double") for f in feats]).alias("features"), F.col(TARGET).cast("double").alias("y"),
+        F.explode(F.sequence(F.lit(0), F.lit(folds))).alias("forest"),
+    )
+    # Forest 0 is that of the hold-out and scores all rows; each other one scores the fold that it doesn't learn from.
+    holdout, own_fold = F.col("forest") == 0, F.col("_fold") == F.col("forest") - 1
+    rows = rows.withColumn("train", F.when(holdout, F.col("_split") == "train").otherwise(~own_fold)).withColumn("asked", holdout | own_fold)
+    sums = regression_forests.forest_means(rows, trees, seed=seed).groupBy("forest", "train").agg(
+        F.sum((F.col("y") - F.col("prediction")) ** 2).alias("sse"), (F.var_pop("y") * F.count("*")).alias("sst")
+    )
+    r2 = {(r.forest, r.train): 1.0 - r.sse / r.sst if r.sst > 0 else float("nan") for r in sums.collect()}
+    return r2[0, True], r2[0, False], float(np.mean([v for (forest, _), v in r2.items() if forest]))
 
 
 def _linear_fits(per_fold: dict, feats: list[str]) -> dict:
@@ -437,23 +446,7 @@ def sizing_regression_comparison(spark: SparkSession, data_dir: str, seed: int =
     for name, fit in fits.items():
         w, b = fit(by_split["train"])
         rows.append((name, by_split["train"].r2(w, b), by_split["test"].r2(w, b), _cv_r2(per_fold, fit)))
-
-    assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(split).withColumn(
-        TARGET, F.col(TARGET).cast("double")
-    )
-    model = _forest(feats, 200, seed).fit(assembled.where(F.col("_split") == "train"))
-    scored = model.transform(assembled).select(F.col(TARGET).alias("y"), F.col("prediction").alias("p"), "_split")
-    train_r2 = _r2_frame(scored.where(F.col("_split") == "train"))
-    test_r2 = _r2_frame(scored.where(F.col("_split") == "test"))
-    folded = with_hash(assembled, seed, ["subject_id", TARGET, *feats]).withColumn(
-        "_fold", F.least(F.floor(F.col("_h") * folds), F.lit(folds - 1)).cast("int")
-    )
-    cv = []
-    for f in range(folds):
-        fm = _forest(feats, 200, seed).fit(folded.where(F.col("_fold") != f))
-        out = fm.transform(folded.where(F.col("_fold") == f)).select(F.col(TARGET).alias("y"), F.col("prediction").alias("p"))
-        cv.append(_r2_frame(out))
-    rows.append(("random_forest", train_r2, test_r2, float(np.mean(cv))))
+    rows.append(("random_forest", *_forest_r2(split, feats, 200, folds, seed)))
     schema = StructType(
         [
             StructField("model", StringType()),
