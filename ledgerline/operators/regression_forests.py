@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -122,7 +122,9 @@ def forest_means(rows: DataFrame, trees: int = 200, depth: int = 12, seed: int =
     """
     size, count = rows.agg(F.max(F.size("features")), F.count("*")).first()
     parts = max(rows.sparkSession.sparkContext.defaultParallelism, count // NODE_ROWS)
-    rows = materialize(rows.repartitionByRange(parts, "forest", "key").withColumn("row", F.monotonically_increasing_id()))
+    copy = F.row_number().over(Window.partitionBy("forest", "key").orderBy("key"))  # equal rows are drawn each on its own
+    rows = rows.repartitionByRange(parts, "forest", "key").withColumn("key", F.xxhash64("key", copy))
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     shares = [i / (BINS - 1) for i in range(BINS - 1)]
     of_feature = [F.array_distinct(F.percentile_approx(F.get("features", F.lit(i)), shares)) for i in range(size)]
     told = rows.where("train").groupBy("forest").agg(F.count("*"), F.avg("y"), F.array(*of_feature)).collect()

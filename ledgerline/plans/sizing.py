@@ -386,9 +386,9 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, trees: int = 2
 
 def _forest_r2(split: DataFrame, feats: list[str], trees: int, folds: int, seed: int) -> tuple[float, float, float]:
     """Train and test R² of a forest on the hold-out and mean R² of one forest for each fold."""
-    rows = _folded(split, feats, folds, seed).select(
+    rows = _folded(split.withColumn(TARGET, F.col(TARGET).cast("double")), feats, folds, seed).select(
         "_split", "_fold", F.xxhash64(F.lit(seed), "subject_id", TARGET, *feats).alias("key"),
-        F.array(*[F.col(f).cast("double") for f in feats]).alias("features"), F.col(TARGET).cast("double").alias("y"),
+        F.array(*[F.col(f).cast("double") for f in feats]).alias("features"), F.col(TARGET).alias("y"),
         F.explode(F.sequence(F.lit(0), F.lit(folds))).alias("forest"),
     )
     # Forest 0 is that of the hold-out and scores all rows; each other one scores the fold that it doesn't learn from.
